@@ -11,10 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake import DEFAULT_TZ
-from tunelake.operators import clean, enrich, loads, recap, reports, star
+from tunelake.operators import (
+    backfill,
+    clean,
+    constraints,
+    enrich,
+    genre_model,
+    loads,
+    recap,
+    reports,
+    sketches,
+    validate,
+)
+from tunelake.plans import backfill as backfill_plan
+from tunelake.plans import listening
+from tunelake.plans import saved as saved_plan
 from tunelake.plans.stars import ListeningStar, listening_star, saved_star
-from tunelake.sources import catalog, cursor, library, polls
-from tunelake.sources.tables import read_table
+from tunelake.plans.store import TableStore
+from tunelake.schemas import FLAT_PLAYS, TABLES
+from tunelake.session import new_run_folder
+from tunelake.sources import catalog, csv_stage, cursor, library, polls
+from tunelake.sources.tables import read_table, table_path
+from tunelake.streaming import artist_upserts, daily_totals, play_ingest
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -281,3 +299,157 @@ def recap_all_listeners(spark: SparkSession, root: str) -> DataFrame:
     return recap.recap_all_listeners(
         s.fact, _songs(s), reports.listening_overall(s.fact, s.tracks),
         reports.listening_by_day(s.fact, s.tracks), _artists(s))
+
+
+# Loads, checks and backfills: these write new table versions ----------------------------
+
+def _store(spark: SparkSession, root: str, label: str, *tables: str) -> TableStore:
+    """A fresh store for one run, seeded with the stored tables of ``root``."""
+    return TableStore(spark, new_run_folder(spark, label),
+                      bases={t: table_path(root, t) for t in tables}, schemas=TABLES)
+
+
+def _landing(root: str, name: str) -> str:
+    """A file-stream path matching exactly one landed table file."""
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
+def load_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Append new polled plays to the stored play log; return the new log state."""
+    store = _store(spark, root, "load_plays", "play_log")
+    listening.ingest_plays(store, _t(spark, root, "play_polls"))
+    return store.read("play_log")
+
+
+def validate_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine report of poll items that cannot load or conflict with stored plays."""
+    return validate.validate_polls(_t(spark, root, "play_polls"), _t(spark, root, "play_log"))
+
+
+def load_saved(spark: SparkSession, root: str) -> DataFrame:
+    """Replace each listener's saved library with its latest snapshot; return it."""
+    store = _store(spark, root, "load_saved")
+    load = loads.load_saved(_t(spark, root, "library_pages"))
+    store.replace("saved_library", load.state)
+    store.append("saved_quarantine", load.quarantined)
+    return store.read("saved_library")
+
+
+def upsert_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the latest catalog genre of every played artist; return the genre table."""
+    store = _store(spark, root, "upsert_genres", "genre_store")
+    batch = loads.catalog_genre_batch(_t(spark, root, "play_log"), _t(spark, root, "artist_docs"))
+    store.replace("genre_store", loads.upsert_genres(store.read("genre_store"), batch))
+    return store.read("genre_store")
+
+
+def upsert_images(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the latest catalog image of every played artist; return the image table."""
+    store = _store(spark, root, "upsert_images", "image_store")
+    batch = loads.catalog_image_batch(_t(spark, root, "play_log"), _t(spark, root, "artist_docs"))
+    store.replace("image_store", loads.upsert_images(store.read("image_store"), batch))
+    return store.read("image_store")
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Key and not-null violation report over the stored tables."""
+    names = ["play_log", "genre_store", "saved_genre_store", "image_store", "preview_hits"]
+    return constraints.check_constraints({n: _t(spark, root, n) for n in names})
+
+
+def backfill_play_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Add catalog genre rows for played artists missing from the genre table."""
+    store = _store(spark, root, "backfill_play_genres", "genre_store")
+    found = backfill.backfill_genres(store.read("genre_store"), _t(spark, root, "play_log"),
+                                     _t(spark, root, "artist_docs"))
+    store.append("genre_store", found.inserted)
+    return store.read("genre_store")
+
+
+def backfill_saved_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Add catalog genre rows for saved artists missing from the saved-genre table."""
+    store = _store(spark, root, "backfill_saved_genres", "saved_genre_store")
+    found = backfill.backfill_genres(store.read("saved_genre_store"), _saved_library(spark, root),
+                                     _t(spark, root, "artist_docs"))
+    store.append("saved_genre_store", found.inserted)
+    return store.read("saved_genre_store")
+
+
+def backfill_images(spark: SparkSession, root: str) -> DataFrame:
+    """Add usable catalog image rows for played artists missing from the image table."""
+    store = _store(spark, root, "backfill_images", "image_store")
+    found = backfill.backfill_images(store.read("image_store"), _t(spark, root, "play_log"),
+                                     _t(spark, root, "artist_docs"))
+    store.append("image_store", found.inserted)
+    return store.read("image_store")
+
+
+def metadata_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill genres, saved genres and images; one row per inserted row."""
+    store = _store(spark, root, "metadata_backfill", "play_log", "genre_store", "saved_genre_store",
+                   "image_store")
+    return backfill_plan.metadata_backfill(store, _saved_library(spark, root), _t(spark, root, "artist_docs"))
+
+
+def stage_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Stage flattened plays as a headed CSV folder and read them back unchanged."""
+    folder = new_run_folder(spark, "stage_csv")
+    path = csv_stage.write_staged_csv(polls.flatten_plays(_t(spark, root, "play_polls")), f"{folder}/flat_plays")
+    return csv_stage.read_staged_csv(spark, path, FLAT_PLAYS)
+
+
+# End-to-end refreshes ------------------------------------------------------------------
+
+def listening_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled listening refresh; returns top artists with previews."""
+    store = _store(spark, root, "listening_refresh", "play_log", "genre_store", "image_store")
+    return listening.listening_refresh(store, _t(spark, root, "play_polls"), _t(spark, root, "artist_docs"),
+                                       _t(spark, root, "preview_hits"))
+
+
+def saved_library_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Saved-library refresh; returns album diversity over the new saved star."""
+    store = _store(spark, root, "saved_library_refresh", "saved_genre_store")
+    return saved_plan.saved_library_refresh(store, _t(spark, root, "library_pages"),
+                                            _t(spark, root, "artist_docs"))
+
+
+# Streams -------------------------------------------------------------------------------
+
+def stream_play_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed polls into the play log; return the final log state."""
+    store = _store(spark, root, "stream_play_ingest", "play_log")
+    return play_ingest.stream_play_ingest(spark, _landing(root, "play_polls"), store,
+                                          f"{store.root}/_checkpoint")
+
+
+def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed polls into per-listener local-day totals; return the final totals."""
+    store = _store(spark, root, "stream_daily_totals", "play_log")
+    return daily_totals.stream_daily_totals(spark, _landing(root, "play_polls"), store,
+                                            f"{store.root}/_checkpoint")
+
+
+def stream_artist_upserts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream catalog documents into genres and images; return the final genre table."""
+    store = _store(spark, root, "stream_artist_upserts", "genre_store", "image_store")
+    return artist_upserts.stream_artist_upserts(spark, _landing(root, "artist_docs"), store,
+                                                f"{store.root}/_checkpoint")
+
+
+# Approximate and learned --------------------------------------------------------------
+
+def approx_unique_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener, an approximate count of distinct tracks played."""
+    return sketches.approx_unique_songs(_t(spark, root, "play_log"))
+
+
+def approx_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks above 1/1000 of all plays, with approximate play counts."""
+    return sketches.approx_top_tracks(_t(spark, root, "play_log"))
+
+
+def predict_missing_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted genres of played artists whose stored genre is missing or Unknown."""
+    return genre_model.predict_missing_genres(_t(spark, root, "play_log"),
+                                              clean.clean_genres(_t(spark, root, "genre_store")))

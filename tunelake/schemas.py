@@ -78,6 +78,13 @@ PLAY_LOG = T.StructType([
     T.StructField("last_updated_datetime_utc", T.TimestampNTZType()),
 ])
 
+# Flattened poll items: the play log's columns behind the poll id and item position.
+FLAT_PLAYS = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("item_pos", T.IntegerType()),
+    *PLAY_LOG.fields,
+])
+
 GENRE_STORE = T.StructType([
     T.StructField("artist_id", T.StringType()),
     T.StructField("artist_name", T.StringType()),
