@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tunelake.functions.text import trim_spaces
 
 # (table, rule, columns). A rule is "pk" (no NULL key column, no repeated key value),
-# "not_null:<column>", or "trimmed_unique" (no repeated space-trimmed artist id).
+# "not_null:<column>", "trimmed_unique" (no repeated space-trimmed artist id) or
+# "unique:<columns>" (no repeated value, NULLs aside). "rows" counts rows, as a statistic.
 STORED_TABLE_RULES = [
     ("play_log", "pk", ["user_id", "played_at_utc"]),
     ("play_log", "not_null:played_date_utc", ["played_date_utc"]),
@@ -39,8 +40,12 @@ def _repeated(df: DataFrame, keys: list) -> DataFrame:
 
 
 def _violations(df: DataFrame, rule: str, cols: list[str]) -> DataFrame:
+    if rule == "rows":
+        return df.agg(F.count(F.lit(1)).alias("v"))
     if rule.startswith("not_null:"):
         return df.agg(F.count_if(F.col(cols[0]).isNull()).alias("v"))
+    if rule.startswith("unique:"):
+        return _repeated(df.where(F.col(cols[0]).isNotNull()).select(*cols), cols)
     if rule == "trimmed_unique":
         keyed = df.where(F.col(cols[0]).isNotNull()).select(trim_spaces(cols[0]).alias("__k"))
         return _repeated(keyed, ["__k"])
@@ -70,12 +75,15 @@ class ConstraintViolation(RuntimeError):
     pass
 
 
-def gate(report: DataFrame, table: str | None = None) -> None:
-    """Raise before a write when a key or not-null rule of the table is violated."""
-    blocking = report.where((F.col("violations") > 0) & ~F.col("rule").startswith("trimmed_unique"))
-    if table is not None:
-        blocking = blocking.where(F.col("table_name") == table)
-    found = blocking.collect()
+def gate(report, table: str | None = None) -> None:
+    """Raise before a write when a key or not-null rule of the table is violated.
+
+    ``report`` is a report DataFrame or its collected rows.
+    """
+    rows = report.collect() if isinstance(report, DataFrame) else list(report)
+    found = [r for r in rows
+             if r.violations > 0 and (r.rule == "pk" or r.rule.startswith("not_null:"))
+             and (table is None or r.table_name == table)]
     if found:
         detail = ", ".join(f"{r.table_name} {r.rule}: {r.violations}" for r in found)
         raise ConstraintViolation(f"write refused, rules violated: {detail}")

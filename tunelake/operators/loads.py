@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.operators.keys import asc, keep_first
+from tunelake.operators.keys import keep_first
 from tunelake.sources.catalog import genre_rows, image_rows, lookup_latest, played_artist_ids
 from tunelake.sources.library import kept_pages, latest_snapshot_pages, page_items
 from tunelake.sources.polls import PLAY_COLUMNS, loadable, poll_items
@@ -25,21 +25,24 @@ class PlayLoad(NamedTuple):
     quarantined: DataFrame
 
 
-def new_plays(play_log: DataFrame, polls: DataFrame) -> DataFrame:
-    """Loadable poll items whose (listener, instant) is not stored yet, one per key.
+def new_items(play_log: DataFrame, items: DataFrame) -> DataFrame:
+    """Loadable flattened poll items whose (listener, instant) is not stored, one per key.
 
     A stored row always wins, even when the poll shows another track. Among batch items
     that share a new key, the earliest poll wins, then the smaller poll id, then the
     earlier item position.
     """
-    items = loadable(poll_items(polls))
-    stored_keys = play_log.select(*PLAY_KEY)
-    fresh = items.join(stored_keys, PLAY_KEY, "left_anti")
+    fresh = loadable(items).join(play_log.select(*PLAY_KEY), PLAY_KEY, "left_anti")
     first = keep_first(fresh.select(*PLAY_COLUMNS, "polled_at", "poll_id", "item_pos"), PLAY_KEY,
                        [F.col("polled_at"), F.col("poll_id"), F.col("item_pos")])
     return first.select(*PLAY_COLUMNS)
 
 
+def new_plays(play_log: DataFrame, polls: DataFrame) -> DataFrame:
+    """Plays of ``polls`` whose (listener, instant) is new to ``play_log``."""
+    return new_items(play_log, poll_items(polls))
+
+
 def quarantined_items(polls: DataFrame) -> DataFrame:
     """Poll items that cannot be loaded, with the fields needed to inspect them."""
     items = poll_items(polls)
@@ -80,7 +83,7 @@ def load_saved(pages: DataFrame) -> SavedLoad:
     state = keep_first(good.select(*SAVED_COLUMNS, "page_offset", "item_pos"),
                        ["user_id", "track_id"], [F.col("page_offset"), F.col("item_pos")])
     return SavedLoad(state.select(*SAVED_COLUMNS),
-                     items.where(~ok | ok.isNull()).select(
+                     items.where(~ok).select(
                          "user_id", "snapshot_at", "page_offset", "item_pos", "track_id",
                          "track_name", "artist_name"))
 
@@ -136,7 +139,3 @@ def replace_artist_previews(store: DataFrame, batch: DataFrame) -> DataFrame:
     listeners = batch.select("user_id").distinct()
     kept = store.select(*cols).join(listeners, "user_id", "left_anti")
     return kept.unionByName(batch.select(*cols))
-
-
-def keep_ordered(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
-    return keep_first(df, key, asc(order_col))

@@ -12,13 +12,17 @@ REASONS = ["items_missing", "bad_played_at", "no_track", "no_track_name", "no_ar
 
 
 def validate_polls(polls: DataFrame, play_log: DataFrame) -> DataFrame:
+    """Quarantine report of the items of ``polls`` (see ``validate_items``)."""
+    return validate_items(polls, poll_items(polls), play_log)
+
+
+def validate_items(polls: DataFrame, items: DataFrame, play_log: DataFrame) -> DataFrame:
     """One row per problem item of each distinct poll, with the first reason that applies.
 
     A poll without an items list gives one row with a NULL position. An item conflicts
     when its (listener, instant) is stored with another space-trimmed track id, or with
     a NULL track id on exactly one side.
     """
-    items = poll_items(polls)
     stored = play_log.select("user_id", "played_at_utc",
                              trim_spaces("track_id").alias("__stored_track"),
                              F.lit(True).alias("__stored"))

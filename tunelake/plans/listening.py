@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tunelake import DEFAULT_TZ
 from tunelake.operators import clean, enrich, loads, reports, star
 from tunelake.operators.constraints import ARTIST_PREVIEW_RULES, check_constraints, gate
-from tunelake.operators.validate import validate_polls
+from tunelake.operators.validate import validate_items
 from tunelake.plans.store import TableStore
 from tunelake.schemas import PLAY_LOG
 from tunelake.sources.polls import loadable, poll_items
@@ -21,37 +21,55 @@ from tunelake.sources.polls import loadable, poll_items
 GOLD = ["fact_plays", "dim_tracks", "dim_artists", "dim_albums"]
 
 
-def batch_window(polls: DataFrame) -> tuple:
+def batch_window(items: DataFrame) -> tuple:
     """Earliest and latest instant of the loadable items of a batch (one small aggregate)."""
-    items = loadable(poll_items(polls))
-    row = items.agg(F.min("played_at_utc"), F.max("played_at_utc")).first()
+    row = loadable(items).agg(F.min("played_at_utc"), F.max("played_at_utc")).first()
     return row[0], row[1]
 
 
-def ingest_plays(store: TableStore, polls: DataFrame, tag: str | None = None) -> DataFrame:
-    """Append the new plays of ``polls`` to the stored play log; write the quarantine.
+def _append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[str],
+                     tag: str | None) -> None:
+    """Append the rows whose key the table does not hold yet; write nothing otherwise."""
+    if store.exists(table):
+        rows = rows.join(store.read(table).select(*key), key, "left_anti")
+    rows = rows.persist()
+    try:
+        if not rows.isEmpty():
+            store.append(table, rows, tag=tag)
+    finally:
+        rows.unpersist()
 
-    The stored log is only probed in the time range the batch covers: keys outside it
-    cannot collide, and Parquet row-group statistics (and date partitions, when the log
-    is laid out by date) skip the rest of the history. The new rows are checked against
-    the key and not-null rules before they are written. Returns the inserted rows as
-    written; nothing is written when there are none.
+
+def ingest_plays(store: TableStore, polls: DataFrame, tag: str | None = None) -> DataFrame:
+    """Append the new plays of ``polls`` to the stored play log; quarantine bad items.
+
+    The polls are flattened once and kept for the steps below. The stored log is only
+    probed in the time range the batch covers: keys outside it cannot collide, and
+    Parquet row-group statistics (and date partitions, when the log is laid out by date)
+    skip the rest of the history. New rows are checked against the key and not-null rules
+    before they are written. A replayed batch finds all its plays and quarantined items
+    already stored and writes nothing. Returns the inserted rows as written.
     """
-    lo, hi = batch_window(polls)
-    log = store.read("play_log")
-    window = log.where(F.col("played_at_utc").between(lo, hi)) if lo is not None else log.limit(0)
-    quarantine = validate_polls(polls, window)
-    if not quarantine.isEmpty():
-        store.append("play_quarantine", quarantine, tag=tag)
-    batch = loads.new_plays(window, polls).persist()
+    items = poll_items(polls).persist()
     try:
-        if batch.isEmpty():
-            return batch.limit(0)
-        gate(check_constraints({"play_log": batch}, BATCH_RULES), "play_log")
-        path = store.append("play_log", batch, tag=tag)
-        return store.spark.read.schema(PLAY_LOG).parquet(path)
+        lo, hi = batch_window(items)
+        log = store.read("play_log")
+        window = log.where(F.col("played_at_utc").between(lo, hi)) if lo is not None else log.limit(0)
+        quarantine = validate_items(polls, items, window)
+        _append_new_keys(store, "play_quarantine", quarantine, ["poll_id", "item_pos", "reason"], tag)
+        batch = loads.new_items(window, items).persist()
+        try:
+            report = check_constraints({"play_log": batch}, BATCH_RULES + [
+                ("play_log", "rows", ["user_id"])]).collect()
+            if not any(r.rule == "rows" and r.violations > 0 for r in report):
+                return batch.limit(0)
+            gate(report, "play_log")
+            path = store.append("play_log", batch, tag=tag)
+            return store.spark.read.schema(PLAY_LOG).parquet(path)
+        finally:
+            batch.unpersist()
     finally:
-        batch.unpersist()
+        items.unpersist()
 
 
 BATCH_RULES = [
