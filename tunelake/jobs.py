@@ -39,9 +39,14 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _listening(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> ListeningStar:
+# Reports that reach artists through the play and need only each track's length.
+LENGTH_ONLY = ["song_duration_sec"]
+
+
+def _listening(spark: SparkSession, root: str, tz: str = DEFAULT_TZ,
+               track_attributes: list[str] | None = None) -> ListeningStar:
     return listening_star(_t(spark, root, "play_log"), _t(spark, root, "genre_store"),
-                          _t(spark, root, "image_store"), tz)
+                          _t(spark, root, "image_store"), tz, track_attributes)
 
 
 def _saved_library(spark: SparkSession, root: str) -> DataFrame:
@@ -172,30 +177,30 @@ def top_songs(spark: SparkSession, root: str) -> DataFrame:
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
     """Minutes per listener and artist, highest first."""
-    return reports.top_artists_ordered(_artists(_listening(spark, root)))
+    return reports.top_artists_ordered(_artists(_listening(spark, root, track_attributes=LENGTH_ONLY)))
 
 
 def listening_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Plays and minutes per listener and local day."""
-    s = _listening(spark, root)
+    s = _listening(spark, root, track_attributes=LENGTH_ONLY)
     return reports.listening_by_day_ordered(reports.listening_by_day(s.fact, s.tracks))
 
 
 def listening_overall(spark: SparkSession, root: str) -> DataFrame:
     """Total minutes per listener."""
-    s = _listening(spark, root)
+    s = _listening(spark, root, track_attributes=LENGTH_ONLY)
     return reports.listening_overall(s.fact, s.tracks)
 
 
 def monthly_genres(spark: SparkSession, root: str) -> DataFrame:
     """Plays and minutes per listener, local month and genre."""
-    s = _listening(spark, root)
+    s = _listening(spark, root, track_attributes=LENGTH_ONLY)
     return reports.monthly_genres_ordered(reports.monthly_genres(s.fact, s.tracks, s.artists))
 
 
 def monthly_genre_artists(spark: SparkSession, root: str) -> DataFrame:
     """Plays and minutes per listener, local month, genre and artist."""
-    s = _listening(spark, root)
+    s = _listening(spark, root, track_attributes=LENGTH_ONLY)
     return reports.monthly_genre_artists_ordered(reports.monthly_genre_artists(s.fact, s.tracks, s.artists))
 
 
@@ -277,19 +282,19 @@ def recap_top_artists(spark: SparkSession, root: str, limit: int = 5) -> DataFra
 
 def recap_daily_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily series per listener with text dates and double minutes."""
-    s = _listening(spark, root)
+    s = _listening(spark, root, track_attributes=LENGTH_ONLY)
     return recap.recap_daily_series_ordered(recap.recap_daily_series(reports.listening_by_day(s.fact, s.tracks)))
 
 
 def recap_peak_day(spark: SparkSession, root: str) -> DataFrame:
     """Day with the most minutes per listener."""
-    s = _listening(spark, root)
+    s = _listening(spark, root, track_attributes=LENGTH_ONLY)
     return recap.recap_peak_day(reports.listening_by_day(s.fact, s.tracks))
 
 
 def recap_total_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Ceiling of total minutes per listener."""
-    s = _listening(spark, root)
+    s = _listening(spark, root, track_attributes=LENGTH_ONLY)
     return recap.recap_total_minutes(reports.listening_overall(s.fact, s.tracks))
 
 

@@ -35,10 +35,17 @@ def _first_played(silver_plays: DataFrame, key: str, columns: list[str]) -> Data
     return first.select(key, *columns)
 
 
-def dim_tracks(silver_plays: DataFrame) -> DataFrame:
-    """One row per played track id, all attributes from its earliest play."""
-    return _first_played(silver_plays, "track_id",
-                         ["song_name", "artist_id", "album_id", "song_duration_sec"])
+TRACK_ATTRIBUTES = ["song_name", "artist_id", "album_id", "song_duration_sec"]
+
+
+def dim_tracks(silver_plays: DataFrame, attributes: list[str] | None = None) -> DataFrame:
+    """One row per played track id, all attributes from its earliest play.
+
+    ``attributes`` narrows the dimension to the columns a report reads. The survivor is
+    chosen by (earliest play, smaller listener) alone, so each attribute is the same as
+    in the whole dimension, while the scan below reads only the columns asked for.
+    """
+    return _first_played(silver_plays, "track_id", list(attributes or TRACK_ATTRIBUTES))
 
 
 def dim_albums(silver_plays: DataFrame) -> DataFrame:

@@ -25,11 +25,13 @@ class SavedStar(NamedTuple):
 
 
 def listening_star(play_log: DataFrame, genre_store: DataFrame, image_store: DataFrame,
-                   tz: str = DEFAULT_TZ) -> ListeningStar:
+                   tz: str = DEFAULT_TZ, track_attributes: list[str] | None = None) -> ListeningStar:
+    """The listening star as lazy DataFrames; ``track_attributes`` narrows the track
+    dimension to what the caller reads."""
     silver = clean.clean_plays(play_log, tz)
     return ListeningStar(
         star.fact_plays(silver),
-        star.dim_tracks(silver),
+        star.dim_tracks(silver, track_attributes),
         star.dim_artists(clean.clean_genres(genre_store, tz), clean.clean_images(image_store, tz)),
         star.dim_albums(silver),
     )
