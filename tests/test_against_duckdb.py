@@ -34,6 +34,8 @@ CASES = {
     "top_artists": op_sql.TOP_ARTISTS,
     "listening_by_day": op_sql.LISTENING_BY_DAY,
     "listening_overall": op_sql.LISTENING_OVERALL,
+    "listening_by_hour": op_sql.LISTENING_BY_HOUR,
+    "listening_streaks": op_sql.LISTENING_STREAKS,
     "monthly_genres": op_sql.MONTHLY_GENRES,
     "monthly_genre_artists": op_sql.MONTHLY_GENRE_ARTISTS,
     "match_previews": op_sql.MATCH_PREVIEWS,

@@ -186,6 +186,17 @@ def listening_by_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.listening_by_day_ordered(reports.listening_by_day(s.fact, s.tracks))
 
 
+def listening_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and minutes per listener and local hour of day."""
+    s = _listening(spark, root, track_attributes=LENGTH_ONLY)
+    return reports.listening_by_hour_ordered(reports.listening_by_hour(s.fact, s.tracks))
+
+
+def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest run of consecutive local listening days per listener."""
+    return reports.listening_streaks(_listening(spark, root).fact)
+
+
 def listening_overall(spark: SparkSession, root: str) -> DataFrame:
     """Total minutes per listener."""
     s = _listening(spark, root, track_attributes=LENGTH_ONLY)
@@ -327,8 +338,13 @@ def load_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_polls(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine report of poll items that cannot load or conflict with stored plays."""
-    return validate.validate_polls(_t(spark, root, "play_polls"), _t(spark, root, "play_log"))
+    """Quarantine report of poll items that cannot load or conflict with stored plays.
+
+    Only the stored plays inside the time range of the polls' items are probed.
+    """
+    landed = _t(spark, root, "play_polls")
+    items = polls.poll_items(landed)
+    return validate.validate_items(landed, items, listening.plays_in_window(_t(spark, root, "play_log"), items))
 
 
 def load_saved(spark: SparkSession, root: str) -> DataFrame:

@@ -371,3 +371,24 @@ UNION ALL SELECT 'preview_hits', 'pk', CAST((SELECT count(*) FILTER (WHERE track
   coalesce((SELECT sum(c) FROM (SELECT count(*) AS c FROM preview_hits WHERE track_id IS NOT NULL
             GROUP BY track_id HAVING count(*) > 1)), 0) AS BIGINT)
 """
+
+LISTENING_BY_HOUR = with_reports(f"""
+SELECT f.user_id, CAST(hour(f.played_at_local) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS plays,
+       {minutes('t.song_h')} AS total_minutes_listened
+FROM fact f LEFT JOIN dim_tracks t ON f.track_id = t.track_id
+GROUP BY ALL
+""")
+LISTENING_STREAKS = with_reports("""
+SELECT user_id, CAST(len AS INTEGER) AS longest_streak_days, s AS streak_start, e AS streak_end,
+       active_days
+FROM (
+  SELECT user_id, len, s, e,
+         sum(len) OVER (PARTITION BY user_id) AS active_days,
+         row_number() OVER (PARTITION BY user_id ORDER BY len DESC, s) AS rn
+  FROM (
+    SELECT user_id, count(*) AS len, min(d) AS s, max(d) AS e
+    FROM (SELECT user_id, d, d - CAST(row_number() OVER (PARTITION BY user_id ORDER BY d) AS INTEGER) AS grp
+          FROM (SELECT DISTINCT user_id, played_date_local AS d FROM fact))
+    GROUP BY user_id, grp))
+WHERE rn = 1
+""")

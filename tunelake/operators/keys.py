@@ -31,13 +31,14 @@ def desc_number(c: Column | str, nulls_last: bool = True) -> list[Column]:
     return ([col.isNull()] if nulls_last else []) + [-col]
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One whole row per key: the first under ``order`` (ascending, NULLs first).
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+               carry: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the first under ``order`` (ascending, NULLs first).
 
-    ``order`` must make the choice total within a key, otherwise the remaining columns
-    break the tie.
+    ``carry`` names the columns to keep besides the key (default: all others). ``order``
+    must make the choice total within a key, otherwise the carried columns break the tie.
     """
-    others = [c for c in df.columns if c not in keys]
+    others = [c for c in df.columns if c not in keys] if carry is None else list(carry)
     fields = [o.alias(f"__o{i}") for i, o in enumerate(order)] + [F.col(f"`{c}`") for c in others]
     picked = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("__first"))
     return picked.select(*keys, *[F.col("__first")[c].alias(c) for c in others])

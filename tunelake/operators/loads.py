@@ -33,8 +33,8 @@ def new_items(play_log: DataFrame, items: DataFrame) -> DataFrame:
     earlier item position.
     """
     fresh = loadable(items).join(play_log.select(*PLAY_KEY), PLAY_KEY, "left_anti")
-    first = keep_first(fresh.select(*PLAY_COLUMNS, "polled_at", "poll_id", "item_pos"), PLAY_KEY,
-                       [F.col("polled_at"), F.col("poll_id"), F.col("item_pos")])
+    first = keep_first(fresh, PLAY_KEY, [F.col("polled_at"), F.col("poll_id"), F.col("item_pos")],
+                       carry=[c for c in PLAY_COLUMNS if c not in PLAY_KEY])
     return first.select(*PLAY_COLUMNS)
 
 
@@ -80,8 +80,8 @@ def load_saved(pages: DataFrame) -> SavedLoad:
     ok = (F.col("track_id").isNotNull() & F.col("track_name").isNotNull()
           & F.col("artist_name").isNotNull())
     good = items.where(ok)
-    state = keep_first(good.select(*SAVED_COLUMNS, "page_offset", "item_pos"),
-                       ["user_id", "track_id"], [F.col("page_offset"), F.col("item_pos")])
+    state = keep_first(good, ["user_id", "track_id"], [F.col("page_offset"), F.col("item_pos")],
+                       carry=[c for c in SAVED_COLUMNS if c not in ("user_id", "track_id")])
     return SavedLoad(state.select(*SAVED_COLUMNS),
                      items.where(~ok).select(
                          "user_id", "snapshot_at", "page_offset", "item_pos", "track_id",

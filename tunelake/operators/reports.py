@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.measures import minutes_from_seconds
 from tunelake.functions.text import UNKNOWN_GENRE
+from tunelake.operators.keys import keep_first
 
 MINUTES = "total_minutes_listened"
 
@@ -128,6 +129,49 @@ def listening_overall(fact: DataFrame, tracks: DataFrame) -> DataFrame:
     return joined.groupBy(F.col("c.user_id").alias("user_id")).agg(_minutes(F.col("t.song_duration_sec")))
 
 
+def listening_by_hour(fact: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Plays and minutes per listener and local hour of day (0-23), hours with plays only.
+
+    Counted like the daily series: plays without a track row count as plays and add no
+    minutes.
+    """
+    t = tracks.alias("t")
+    hour = F.hour("played_at_local").alias("hour")
+    counts = _counts(fact, hour, "track_id").alias("c")
+    joined = counts.join(t, F.col("c.track_id") == F.col("t.track_id"), "left")
+    return joined.groupBy(F.col("c.user_id").alias("user_id"), F.col("c.hour").alias("hour")).agg(
+        F.sum("__plays").alias("plays"),
+        _minutes(F.col("t.song_duration_sec")),
+    )
+
+
+def listening_by_hour_ordered(df: DataFrame) -> DataFrame:
+    return df.orderBy("user_id", "hour")
+
+
+def listening_streaks(fact: DataFrame) -> DataFrame:
+    """Per listener, the longest run of consecutive local days with plays.
+
+    Gaps and islands: numbering a listener's distinct play days in date order, every day
+    of one run has the same (date - number). A listener has at most one row per day of
+    the covered span, so the window per listener stays small even for the heaviest one.
+    The earliest of equally long runs wins.
+    """
+    days = fact.select("user_id", "played_date_local").distinct()
+    order = Window.partitionBy("user_id").orderBy("played_date_local")
+    islands = days.withColumn("__run", F.date_sub("played_date_local", F.row_number().over(order)))
+    runs = islands.groupBy("user_id", "__run").agg(
+        F.count(F.lit(1)).alias("longest_streak_days"),
+        F.min("played_date_local").alias("streak_start"),
+        F.max("played_date_local").alias("streak_end"))
+    active = days.groupBy("user_id").agg(F.count(F.lit(1)).alias("active_days"))
+    best = keep_first(runs.drop("__run"), ["user_id"],
+                      [-F.col("longest_streak_days"), F.col("streak_start")])
+    return (best.join(active, "user_id")
+            .select("user_id", F.col("longest_streak_days").cast("int").alias("longest_streak_days"),
+                    "streak_start", "streak_end", "active_days"))
+
+
 def _month(c: str) -> Column:
     return F.trunc(F.col(c), "month")
 

@@ -31,8 +31,7 @@ def fact_plays(silver_plays: DataFrame) -> DataFrame:
 
 def _first_played(silver_plays: DataFrame, key: str, columns: list[str]) -> DataFrame:
     rows = silver_plays.where(F.col(key).isNotNull()).select(key, *columns, "played_at_local", "user_id")
-    first = keep_first(rows, [key], [F.col("played_at_local"), F.col("user_id")])
-    return first.select(key, *columns)
+    return keep_first(rows, [key], [F.col("played_at_local"), F.col("user_id")], carry=columns)
 
 
 TRACK_ATTRIBUTES = ["song_name", "artist_id", "album_id", "song_duration_sec"]
@@ -73,8 +72,8 @@ def dim_saved_tracks(silver_saved: DataFrame) -> DataFrame:
     """One row per saved track id, attributes from its earliest save."""
     rows = silver_saved.where(F.col("track_id").isNotNull()).select(
         "track_id", "song_name", "artist_id", "album_id", "song_duration_sec", "added_at_local", "user_id")
-    first = keep_first(rows, ["track_id"], [F.col("added_at_local"), F.col("user_id")])
-    return first.select("track_id", "song_name", "artist_id", "album_id", "song_duration_sec")
+    return keep_first(rows, ["track_id"], [F.col("added_at_local"), F.col("user_id")],
+                      carry=["song_name", "artist_id", "album_id", "song_duration_sec"])
 
 
 def dim_saved_artists(silver_saved_genres: DataFrame) -> DataFrame:
@@ -86,6 +85,5 @@ def dim_saved_albums(silver_saved: DataFrame) -> DataFrame:
     """One row per saved album id, name and art link from its earliest save."""
     rows = silver_saved.where(F.col("album_id").isNotNull()).select(
         "album_id", "album_name", "album_art_link", "added_at_local", "user_id", "track_id")
-    first = keep_first(rows, ["album_id"],
-                       [F.col("added_at_local"), F.col("user_id"), F.col("track_id")])
-    return first.select("album_id", "album_name", "album_art_link")
+    return keep_first(rows, ["album_id"], [F.col("added_at_local"), F.col("user_id"), F.col("track_id")],
+                      carry=["album_name", "album_art_link"])

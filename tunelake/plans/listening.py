@@ -27,6 +27,15 @@ def batch_window(items: DataFrame) -> tuple:
     return row[0], row[1]
 
 
+def plays_in_window(log: DataFrame, items: DataFrame) -> DataFrame:
+    """Stored plays inside the time range of the loadable items, the only ones a batch
+    can collide with."""
+    lo, hi = batch_window(items)
+    if lo is None:
+        return log.limit(0)
+    return log.where(F.col("played_at_utc").between(lo, hi))
+
+
 def _append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[str],
                      tag: str | None) -> None:
     """Append the rows whose key the table does not hold yet; write nothing otherwise."""
@@ -52,9 +61,7 @@ def ingest_plays(store: TableStore, polls: DataFrame, tag: str | None = None) ->
     """
     items = poll_items(polls).persist()
     try:
-        lo, hi = batch_window(items)
-        log = store.read("play_log")
-        window = log.where(F.col("played_at_utc").between(lo, hi)) if lo is not None else log.limit(0)
+        window = plays_in_window(store.read("play_log"), items)
         quarantine = validate_items(polls, items, window)
         _append_new_keys(store, "play_quarantine", quarantine, ["poll_id", "item_pos", "reason"], tag)
         batch = loads.new_items(window, items).persist()

@@ -95,6 +95,24 @@ class TableStore:
         """Add the rows of ``df`` to the table's state."""
         return self._write(name, df, "append", tag)
 
+    def appends_since_full(self, name: str) -> int:
+        versions = self._versions(name)
+        count = 0
+        for v in reversed(versions):
+            if v[1] == "full":
+                break
+            count += 1
+        return count
+
+    def compact(self, name: str, max_appends: int = 64) -> str | None:
+        """Rewrite the state as one ``full`` version once more than ``max_appends``
+        append versions have piled up on top of the last one (a stream adds one per
+        micro-batch). Earlier versions stay where they are; readers switch to the new one
+        once it is committed."""
+        if self.appends_since_full(name) <= max_appends:
+            return None
+        return self.replace(name, self.read(name))
+
     def publish(self, names: list[str], prefix: str = "") -> None:
         """(Re)define a temporary view per table over its current state.
 

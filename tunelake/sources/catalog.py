@@ -11,8 +11,10 @@ from tunelake.operators.keys import desc_time, keep_first
 
 
 def latest_docs(docs: DataFrame) -> DataFrame:
-    """The latest fetched document of each artist id (ids compare exactly)."""
-    return keep_first(docs, ["artist_id"], desc_time("fetched_at"))
+    """The latest fetched document of each artist id (ids compare exactly), with the
+    fields the genre and image tables are built from."""
+    return keep_first(docs, ["artist_id"], desc_time("fetched_at"),
+                      carry=["name", "genres", "images", "fetched_at"])
 
 
 def played_artist_ids(plays: DataFrame) -> DataFrame:

@@ -63,6 +63,7 @@ def totals_batch(store: TableStore, polls: DataFrame, batch_id: int, tz: str) ->
             inserted = store.spark.read.schema(PLAY_LOG).parquet(store.tagged_path("play_log", tag))
         else:
             inserted = ingest_plays(store, polls, tag=tag)
+            store.compact("play_log")
         deltas = day_deltas(inserted, store.read("stream_dim_tracks"), tz)
         store.replace("daily_totals", merge_totals(store.read("daily_totals"), deltas), tag=tag)
     finally:

@@ -24,7 +24,9 @@ def ingest_batch(store: TableStore, polls: DataFrame, batch_id: int) -> DataFram
         return None
     polls = polls.persist()
     try:
-        return ingest_plays(store, polls, tag=tag)
+        inserted = ingest_plays(store, polls, tag=tag)
+        store.compact("play_log")
+        return inserted
     finally:
         polls.unpersist()
 
