@@ -100,3 +100,14 @@ def test_saved_refresh_twice_same_state(spark, scratch):
     genres = spark_rows(store.read("saved_genre_store"))
     assert spark_rows(saved.saved_library_refresh(store, pages, docs)) == first
     assert spark_rows(store.read("saved_genre_store")) == genres
+
+
+def test_publish_to_a_catalog_database(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "s"))
+    store.replace("t", spark.createDataFrame([(1, "a")], "x int, y string"))
+    store.append("t", spark.createDataFrame([(2, "b")], "x int, y string"))
+    store.publish(["t"], database="tunelake_published")
+    assert sorted(tuple(r) for r in spark.table("tunelake_published.t").collect()) == [(1, "a"), (2, "b")]
+    store.replace("t", spark.createDataFrame([(3, "c")], "x int, y string"))
+    store.publish(["t"], database="tunelake_published")
+    assert [tuple(r) for r in spark.table("tunelake_published.t").collect()] == [(3, "c")]

@@ -113,13 +113,30 @@ class TableStore:
             return None
         return self.replace(name, self.read(name))
 
-    def publish(self, names: list[str], prefix: str = "") -> None:
-        """(Re)define a temporary view per table over its current state.
-
-        Call it only after every write of a run has succeeded, so readers switch from the
-        previous state to the new one together. This is weaker than a transaction: a
-        reader that resolves two views while they are being redefined can see both.
+    def publish(self, names: list[str], prefix: str = "", database: str | None = None) -> None:
+        """(Re)define a view per table over its current state.
+
+        Without ``database`` the views are temporary views of this session. With it, the
+        database is created if absent and each view is defined in the catalog over the
+        committed version folders, so other sessions sharing the catalog can query the
+        tables by name. Call it only after every write of a run has succeeded, so readers
+        switch from the previous state to the new one together. This is weaker than a
+        transaction: a reader that resolves two views while they are being redefined can
+        see both states.
         """
-        frames = {n: self.read(n) for n in names}
-        for n, df in frames.items():
-            df.createOrReplaceTempView(prefix + n)
+        if database is None:
+            frames = {n: self.read(n) for n in names}
+            for n, df in frames.items():
+                df.createOrReplaceTempView(prefix + n)
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        statements = {}
+        for n in names:
+            paths = self.state_paths(n)
+            if not paths:
+                raise KeyError(f"table {n} has no committed state under {self.root}")
+            columns = ", ".join(f"`{c}`" for c in self.read(n).columns)
+            union = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`" for p in paths)
+            statements[n] = f"CREATE OR REPLACE VIEW `{database}`.`{prefix}{n}` AS {union}"
+        for statement in statements.values():
+            self.spark.sql(statement)
