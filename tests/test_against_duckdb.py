@@ -9,7 +9,9 @@ from tests.compare import diff, duck, duck_rows, spark_rows
 from tests.conftest import data_dir
 from tunelake import jobs
 from tunelake.operators import duckdb_sql as op_sql
+from tunelake.plans import duckdb_sql as plan_sql
 from tunelake.sources import duckdb_sql as src_sql
+from tunelake.streaming import duckdb_sql as stream_sql
 
 CASES = {
     "flatten_plays": src_sql.FLATTEN_PLAYS,
@@ -66,3 +68,31 @@ def test_job_equals_duckdb(spark, name, folder):
     got = spark_rows(getattr(jobs, name)(spark, root))
     want = duck_rows(duck(root), CASES[name])
     assert got == want, diff(got, want)
+
+WRITING = {
+    "load_plays": src_sql.LOAD_PLAYS,
+    "validate_polls": src_sql.VALIDATE_POLLS,
+    "load_saved": src_sql.LOAD_SAVED,
+    "stage_csv_roundtrip": src_sql.FLATTEN_PLAYS,
+    "check_constraints": op_sql.CHECK_CONSTRAINTS,
+    "upsert_genres": op_sql.UPSERT_GENRES,
+    "upsert_images": op_sql.UPSERT_IMAGES,
+    "backfill_play_genres": op_sql.BACKFILL_PLAY_GENRES,
+    "backfill_saved_genres": op_sql.BACKFILL_SAVED_GENRES,
+    "backfill_images": op_sql.BACKFILL_IMAGES,
+    "metadata_backfill": plan_sql.METADATA_BACKFILL,
+    "listening_refresh": plan_sql.LISTENING_REFRESH,
+    "saved_library_refresh": plan_sql.SAVED_LIBRARY_REFRESH,
+    "stream_play_ingest": src_sql.LOAD_PLAYS,
+    "stream_daily_totals": stream_sql.STREAM_DAILY_TOTALS,
+    "stream_artist_upserts": stream_sql.STREAM_ARTIST_UPSERTS,
+}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(WRITING))
+def test_writing_job_equals_duckdb(spark, name, folder):
+    root = os.path.join(data_dir(), folder)
+    got = spark_rows(getattr(jobs, name)(spark, root))
+    want = duck_rows(duck(root), WRITING[name])
+    assert got == want, diff(got, want)

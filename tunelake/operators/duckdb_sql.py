@@ -239,7 +239,7 @@ LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id
   ON ts.user_id = u.user_id
 """)
 
-SAVED_CTE = SAVED_LIBRARY_CTE + f""",
+SAVED_STAR_CTE = f"""
 silver_saved AS (
   SELECT user_id, {local('added_at')} AS added_at_local,
          CAST({local('added_at')} AS DATE) AS added_date_local,
@@ -268,6 +268,8 @@ saved_diversity AS (
   GROUP BY f.user_id, f.artist_id, d.artist_name)
 """
 
+SAVED_CTE = SAVED_LIBRARY_CTE + "," + SAVED_STAR_CTE
+
 CLEAN_SAVED = "WITH " + SAVED_CTE + f"""
 SELECT user_id, added_at_local, added_date_local, added_time_local, track_id, song_name,
        {seconds('song_h')} AS song_duration_sec, artist_id, artist_name, popularity, album_id,

@@ -165,8 +165,9 @@ UNION ALL
 SELECT DISTINCT poll_id, CAST(NULL AS INTEGER), user_id, 'items_missing' FROM play_polls WHERE items IS NULL
 """
 
-LOAD_PLAYS = f"""
-WITH {POLL_ITEMS_CTE},
+# The play log after loading every distinct poll: stored rows plus new first items.
+LOADED_PLAYS_CTE = f"""
+{POLL_ITEMS_CTE},
 ok AS (
   SELECT * FROM poll_items
   WHERE played_at_utc IS NOT NULL AND NOT track_missing AND song_name IS NOT NULL
@@ -175,15 +176,26 @@ fresh AS (
   SELECT * FROM ok WHERE NOT EXISTS (
     SELECT 1 FROM play_log l WHERE l.user_id = ok.user_id AND l.played_at_utc = ok.played_at_utc)),
 firsts AS (
-  SELECT * FROM (
+  SELECT user_id, played_at_utc, CAST(played_at_utc AS DATE) AS played_date_utc, song_name,
+         artist_name, song_duration_ms, song_link, album_art_link, album_name, album_id, artist_id,
+         track_id, last_updated_datetime_utc
+  FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id, played_at_utc
                                  ORDER BY polled_at, poll_id, item_pos) AS rn
-    FROM fresh) WHERE rn = 1)
-SELECT user_id, played_at_utc, played_date_utc, song_name, artist_name, song_duration_ms, song_link,
-       album_art_link, album_name, album_id, artist_id, track_id, last_updated_datetime_utc
-FROM play_log
-UNION ALL
-SELECT user_id, played_at_utc, CAST(played_at_utc AS DATE), song_name, artist_name, song_duration_ms,
-       song_link, album_art_link, album_name, album_id, artist_id, track_id, last_updated_datetime_utc
-FROM firsts
+    FROM fresh) WHERE rn = 1),
+loaded_play_log AS (
+  SELECT user_id, played_at_utc, played_date_utc, song_name, artist_name, song_duration_ms, song_link,
+         album_art_link, album_name, album_id, artist_id, track_id, last_updated_datetime_utc
+  FROM play_log
+  UNION ALL SELECT * FROM firsts)
 """
+
+LOAD_PLAYS = "WITH " + LOADED_PLAYS_CTE + "\nSELECT * FROM loaded_play_log"
+
+
+def retarget(sql: str, tables: dict[str, str]) -> str:
+    """The same statement reading other relations in place of the named tables."""
+    import re
+    for old, new in tables.items():
+        sql = re.sub(rf"\b(FROM|JOIN)\s+{old}\b", rf"\1 {new}", sql)
+    return sql
