@@ -40,26 +40,30 @@ def top_songs(fact: DataFrame, tracks: DataFrame, artists: DataFrame, albums: Da
 
     Artist and album are reached through the track (left joins). Plays with a NULL track
     id or no track row form one group per listener whose track columns are all NULL.
+
+    A (listener, track) count with a track row is already a whole group, so only the
+    unmatched counts are aggregated again (per listener); the matched ones, nearly all
+    rows, skip a second shuffle. Both branches read the same counted exchange.
     """
     t, a, b = tracks.alias("t"), artists.alias("a"), albums.alias("b")
-    counts = _counts(fact, "track_id").alias("c")
-    joined = (counts
-              .join(t, F.col("c.track_id") == F.col("t.track_id"), "left")
-              .join(a, F.col("t.artist_id") == F.col("a.artist_id"), "left")
-              .join(b, F.col("t.album_id") == F.col("b.album_id"), "left"))
-    return joined.groupBy(
-        F.col("c.user_id").alias("user_id"),
-        F.col("t.track_id").alias("track_id"),
-        F.col("t.song_name").alias("song_name"),
-        F.col("a.artist_name").alias("artist_name"),
-        F.col("t.album_id").alias("album_id"),
-        F.col("b.album_art_link").alias("album_art_link"),
-        F.col("a.artist_image_link").alias("artist_image_link"),
-    ).agg(
-        F.sum("__plays").alias("play_count"),
-        _minutes(F.col("t.song_duration_sec")),
-    ).select("user_id", "track_id", "song_name", "artist_name", "album_id", "album_art_link",
-             "play_count", MINUTES, "artist_image_link")
+    counts = _counts(fact, "track_id")
+    matched = (counts.alias("c")
+               .join(t, F.col("c.track_id") == F.col("t.track_id"), "inner")
+               .join(a, F.col("t.artist_id") == F.col("a.artist_id"), "left")
+               .join(b, F.col("t.album_id") == F.col("b.album_id"), "left")
+               .select(F.col("c.user_id").alias("user_id"), F.col("t.track_id").alias("track_id"),
+                       F.col("t.song_name").alias("song_name"), F.col("a.artist_name").alias("artist_name"),
+                       F.col("t.album_id").alias("album_id"), F.col("b.album_art_link").alias("album_art_link"),
+                       F.col("__plays").alias("play_count"),
+                       minutes_from_seconds(_seconds(F.col("t.song_duration_sec"))).alias(MINUTES),
+                       F.col("a.artist_image_link").alias("artist_image_link")))
+    unmatched = (counts.join(tracks.select("track_id"), "track_id", "left_anti")
+                 .groupBy("user_id").agg(F.sum("__plays").alias("play_count"))
+                 .select("user_id", *[F.lit(None).cast("string").alias(c) for c in
+                                      ("track_id", "song_name", "artist_name", "album_id", "album_art_link")],
+                         "play_count", F.lit(None).cast("decimal(20,2)").alias(MINUTES),
+                         F.lit(None).cast("string").alias("artist_image_link")))
+    return matched.unionByName(unmatched)
 
 
 def top_songs_ordered(df: DataFrame) -> DataFrame:
