@@ -120,3 +120,17 @@ def test_daily_plays_add_up_to_the_log(spark):
     assert spark_rows(by_day) == spark_rows(per_user)
     minutes = [r.total_minutes_listened for r in reports.listening_overall(s.fact, s.tracks).collect()]
     assert all(m is None or isinstance(m, Decimal) for m in minutes)
+
+
+def test_dimension_keys_are_unique(spark):
+    from tunelake.operators import loads as load_ops
+    from tunelake.plans.stars import saved_star
+    root = os.path.join(data_dir(), "odd")
+    s = listening_star(read_table(spark, root, "play_log"), read_table(spark, root, "genre_store"),
+                       read_table(spark, root, "image_store"))
+    saved = saved_star(load_ops.load_saved(read_table(spark, root, "library_pages")).state,
+                       read_table(spark, root, "saved_genre_store"))
+    for df, key in [(s.tracks, "track_id"), (s.artists, "artist_id"), (s.albums, "album_id"),
+                    (saved.tracks, "track_id"), (saved.artists, "artist_id"), (saved.albums, "album_id")]:
+        assert df.count() == df.select(key).distinct().count()
+        assert df.where(F.col(key).isNull()).count() == 0

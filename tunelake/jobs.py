@@ -319,10 +319,15 @@ def recap_all_listeners(spark: SparkSession, root: str) -> DataFrame:
 
 # Loads, checks and backfills: these write new table versions ----------------------------
 
+# File layout of stored tables: the play log is probed by time range on every load.
+CLUSTERING = {"play_log": ["played_at_utc"]}
+
+
 def _store(spark: SparkSession, root: str, label: str, *tables: str) -> TableStore:
     """A fresh store for one run, seeded with the stored tables of ``root``."""
     return TableStore(spark, new_run_folder(spark, label),
-                      bases={t: table_path(root, t) for t in tables}, schemas=TABLES)
+                      bases={t: table_path(root, t) for t in tables}, schemas=TABLES,
+                      clustering=CLUSTERING)
 
 
 def _landing(root: str, name: str) -> str:

@@ -14,6 +14,11 @@ previous state are unaffected by a write in progress. Nothing is ever deleted: r
 of old versions is left to the operator of the folder.
 
 The store assumes one writer per table at a time, as a scheduled job has.
+
+``clustering`` names, per table, the columns its files are laid out by: a full version is
+range-partitioned on them (so each file covers a narrow, disjoint range and Parquet
+min/max statistics prune a range probe to a few files) and an append is sorted by them.
+The play log is clustered by its instant, which is what a load probes.
 """
 
 from __future__ import annotations
@@ -30,11 +35,13 @@ _VERSION = re.compile(r"^(\d{8})-(full|append)(?:-(.+))?$")
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None,
-                 schemas: dict[str, StructType] | None = None):
+                 schemas: dict[str, StructType] | None = None,
+                 clustering: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bases = dict(bases or {})
         self.schemas = dict(schemas or {})
+        self.clustering = dict(clustering or {})
 
     def _versions(self, name: str) -> list[tuple[int, str, str | None, str]]:
         folder = f"{self.root}/{name}"
@@ -89,10 +96,14 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None) -> str:
         """Write ``df`` as the whole new state of the table."""
+        if name in self.clustering:
+            df = df.repartitionByRange(*self.clustering[name])
         return self._write(name, df, "full", tag)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> str:
         """Add the rows of ``df`` to the table's state."""
+        if name in self.clustering:
+            df = df.sortWithinPartitions(*self.clustering[name])
         return self._write(name, df, "append", tag)
 
     def appends_since_full(self, name: str) -> int:
