@@ -36,3 +36,21 @@ def test_scan_reads_only_needed_columns(spark):
     for line in scans:
         schema = line.split("ReadSchema: ")[1]
         assert "song_name" not in schema and "album_art_link" not in schema
+
+
+def _executed(spark, name):
+    root = os.path.join(data_dir(), "sf0.001")
+    return getattr(jobs, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["plays_after_cursor", "enrich_top_songs", "recap_top_songs"])
+def test_per_listener_limits_run_before_the_shuffle(spark, name):
+    text = _executed(spark, name)
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize("name", ["dim_tracks", "dim_albums", "dim_saved_tracks"])
+def test_dimension_survivors_combine_on_the_map_side(spark, name):
+    text = _executed(spark, name)
+    assert "partial_min" in text
+    assert "Window [" not in text
