@@ -38,6 +38,7 @@ CASES = {
     "listening_overall": op_sql.LISTENING_OVERALL,
     "listening_by_hour": op_sql.LISTENING_BY_HOUR,
     "listening_streaks": op_sql.LISTENING_STREAKS,
+    "artist_discoveries": op_sql.ARTIST_DISCOVERIES,
     "monthly_genres": op_sql.MONTHLY_GENRES,
     "monthly_genre_artists": op_sql.MONTHLY_GENRE_ARTISTS,
     "match_previews": op_sql.MATCH_PREVIEWS,

@@ -197,6 +197,11 @@ def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
     return reports.listening_streaks(_listening(spark, root).fact)
 
 
+def artist_discoveries(spark: SparkSession, root: str) -> DataFrame:
+    """Artists played and first played per listener and local month."""
+    return reports.artist_discoveries(_listening(spark, root).fact).orderBy("user_id", "month")
+
+
 def listening_overall(spark: SparkSession, root: str) -> DataFrame:
     """Total minutes per listener."""
     s = _listening(spark, root, track_attributes=LENGTH_ONLY)

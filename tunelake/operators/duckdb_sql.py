@@ -394,3 +394,13 @@ FROM (
     GROUP BY user_id, grp))
 WHERE rn = 1
 """)
+ARTIST_DISCOVERIES = with_reports("""
+SELECT p.user_id, p.month, CAST(count(*) AS BIGINT) AS artists_played,
+       CAST(count(*) FILTER (WHERE p.month = f.first_month) AS BIGINT) AS new_artists
+FROM (SELECT DISTINCT user_id, artist_id, CAST(date_trunc('month', played_date_local) AS DATE) AS month
+      FROM fact WHERE artist_id IS NOT NULL) p
+JOIN (SELECT user_id, artist_id, min(CAST(date_trunc('month', played_date_local) AS DATE)) AS first_month
+      FROM fact WHERE artist_id IS NOT NULL GROUP BY user_id, artist_id) f
+  ON p.user_id = f.user_id AND p.artist_id = f.artist_id
+GROUP BY p.user_id, p.month
+""")

@@ -176,6 +176,23 @@ def listening_streaks(fact: DataFrame) -> DataFrame:
                     "streak_start", "streak_end", "active_days"))
 
 
+def artist_discoveries(fact: DataFrame) -> DataFrame:
+    """Per listener and local month: distinct artists played, and how many of them the
+    listener played that month for the first time ever.
+
+    Both counts come from aggregates of (listener, artist, month); the first month of
+    each (listener, artist) is a grouped minimum, so no window spans a listener's plays.
+    """
+    month = _month("played_date_local").alias("month")
+    pairs = fact.where(F.col("artist_id").isNotNull()).select("user_id", "artist_id", month).distinct()
+    played = pairs.groupBy("user_id", "month").agg(F.count(F.lit(1)).alias("artists_played"))
+    firsts = (pairs.groupBy("user_id", "artist_id").agg(F.min("month").alias("month"))
+              .groupBy("user_id", "month").agg(F.count(F.lit(1)).alias("new_artists")))
+    return (played.join(firsts, ["user_id", "month"], "left")
+            .select("user_id", "month", "artists_played",
+                    F.coalesce("new_artists", F.lit(0)).cast("long").alias("new_artists")))
+
+
 def _month(c: str) -> Column:
     return F.trunc(F.col(c), "month")
 
