@@ -55,5 +55,6 @@ def local_time_text(ts: Column | str) -> Column:
 
 
 def descending(ts: Column | str) -> Column:
-    """An orderable key that sorts a timestamp from latest to earliest."""
+    """An orderable key that sorts a wall-clock timestamp (TIMESTAMP_NTZ) from latest to
+    earliest."""
     return epoch_ntz() - _col(ts).cast("timestamp_ntz")

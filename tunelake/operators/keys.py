@@ -26,6 +26,12 @@ def desc_time(c: Column | str, nulls_last: bool = True) -> list[Column]:
     return ([col.isNull()] if nulls_last else []) + [descending(col)]
 
 
+def desc_instant(c: Column | str, nulls_last: bool = True) -> list[Column]:
+    """Latest first for a zoned instant (TIMESTAMP), independent of the session zone."""
+    col = F.col(c) if isinstance(c, str) else c
+    return ([col.isNull()] if nulls_last else []) + [-F.unix_micros(col)]
+
+
 def desc_number(c: Column | str, nulls_last: bool = True) -> list[Column]:
     col = F.col(c) if isinstance(c, str) else c
     return ([col.isNull()] if nulls_last else []) + [-col]

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.text import empty_to_null, trim_spaces
 from tunelake.functions.time import instant_to_utc
-from tunelake.operators.keys import desc_time, keep_first
+from tunelake.operators.keys import desc_instant, keep_first
 
 
 def latest_docs(docs: DataFrame) -> DataFrame:
     """The latest fetched document of each artist id (ids compare exactly), with the
     fields the genre and image tables are built from."""
-    return keep_first(docs, ["artist_id"], desc_time("fetched_at"),
+    return keep_first(docs, ["artist_id"], desc_instant("fetched_at"),
                       carry=["name", "genres", "images", "fetched_at"])
 
 
