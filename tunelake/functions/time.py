@@ -1,14 +1,14 @@
 """Time expressions.
 
 Stored times are TIMESTAMP_NTZ holding UTC wall-clock time. Local columns are derived
-with ``convert_timezone``, which never depends on the session time zone.
+from them for a named zone; the result never depends on the session time zone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _EPOCH = dt.datetime(1970, 1, 1)
@@ -44,8 +44,25 @@ def epoch_ms_to_utc(ms: Column | str) -> Column:
     return epoch_ntz() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)"))
 
 
+_UTC_NAMES = {"UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00", "UTC+00:00", "Zulu", "Etc/Zulu",
+              "Universal", "Etc/Universal", "UCT", "Etc/UCT"}
+
+
+def _session_is_utc() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is not None and spark.conf.get("spark.sql.session.timeZone") in _UTC_NAMES
+
+
 def utc_to_local(ts: Column | str, tz: str) -> Column:
-    """UTC wall-clock time shown as wall-clock time in ``tz``."""
+    """UTC wall-clock time shown as wall-clock time in ``tz``.
+
+    In a UTC session a wall-clock value and its instant have the same microseconds, so
+    the conversion can use ``from_utc_timestamp``, which looks up one offset per row and
+    runs several times faster than ``convert_timezone``. In any other session zone it uses
+    ``convert_timezone``, which does not depend on the session at all.
+    """
+    if _session_is_utc():
+        return F.from_utc_timestamp(_col(ts).cast("timestamp"), tz).cast("timestamp_ntz")
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), _col(ts))
 
 
