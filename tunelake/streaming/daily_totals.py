@@ -87,3 +87,20 @@ def stream_daily_totals(spark: SparkSession, landing: str, store: TableStore, ch
     stream = landed_stream(spark, landing, PLAY_POLLS, fmt, max_files_per_trigger)
     run_available(stream, lambda df, batch_id: totals_batch(store, df, batch_id, tz), checkpoint)
     return daily_totals_view(store.read("daily_totals"))
+
+
+def running_daily_totals(plays: DataFrame, tracks: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Stateful per-listener local-day totals over a stream of already deduplicated plays.
+
+    A stream-static left join to the track dimension, then a streaming aggregation keyed
+    by (listener, local day) with counts and unrounded summed seconds in its state; run
+    it in ``update`` or ``complete`` mode. No watermark: state is one row per
+    listener-day, and a late play still updates its own day. Use it where plays arrive
+    already deduplicated (for example, the rows the ingest stream appends).
+    """
+    t = tracks.select(F.col("track_id").alias("__t"), "song_duration_sec")
+    keyed = plays.select("user_id", F.to_date(utc_to_local("played_at_utc", tz)).alias("played_date_local"),
+                         trim_spaces("track_id").alias("__t"))
+    totals = (keyed.join(t, "__t", "left").groupBy(*KEY)
+              .agg(F.count(F.lit(1)).alias("total_plays"), F.sum("song_duration_sec").alias("seconds")))
+    return daily_totals_view(totals)
