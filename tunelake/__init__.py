@@ -6,4 +6,3 @@ and computes per-listener recap reports, in batch or as Structured Streaming job
 """
 
 DEFAULT_TZ = "Asia/Kuala_Lumpur"
-LISTENER = "user_id"

@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from tunelake.functions.time import descending
 
 
-def asc(c: Column | str, nulls_last: bool = False) -> list[Column]:
-    col = F.col(c) if isinstance(c, str) else c
-    return [col.isNull(), col] if nulls_last else [col]
-
-
 def desc_time(c: Column | str, nulls_last: bool = True) -> list[Column]:
     col = F.col(c) if isinstance(c, str) else c
     return ([col.isNull()] if nulls_last else []) + [descending(col)]
@@ -32,11 +27,6 @@ def desc_instant(c: Column | str, nulls_last: bool = True) -> list[Column]:
     return ([col.isNull()] if nulls_last else []) + [-F.unix_micros(col)]
 
 
-def desc_number(c: Column | str, nulls_last: bool = True) -> list[Column]:
-    col = F.col(c) if isinstance(c, str) else c
-    return ([col.isNull()] if nulls_last else []) + [-col]
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                carry: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the first under ``order`` (ascending, NULLs first).

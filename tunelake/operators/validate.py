@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.text import trim_spaces
 from tunelake.sources.polls import poll_items
 
+# Quarantine reasons, in the order they are checked.
 REASONS = ["items_missing", "bad_played_at", "no_track", "no_track_name", "no_artist", "key_conflict"]
 
 
