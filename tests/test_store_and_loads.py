@@ -111,3 +111,24 @@ def test_publish_to_a_catalog_database(spark, scratch):
     store.replace("t", spark.createDataFrame([(3, "c")], "x int, y string"))
     store.publish(["t"], database="tunelake_published")
     assert [tuple(r) for r in spark.table("tunelake_published.t").collect()] == [(3, "c")]
+
+
+def test_a_refresh_cut_short_leaves_the_published_state(spark, scratch):
+    from pyspark.sql import functions as F
+
+    root = os.path.join(data_dir(), "sf0.001")
+    store = TableStore(spark, os.path.join(scratch, "lake"),
+                       bases={t: table_path(root, t) for t in ("play_log", "genre_store", "image_store")},
+                       schemas=TABLES)
+    polls, docs, hits = (read_table(spark, root, t) for t in ("play_polls", "artist_docs", "preview_hits"))
+    listening.listening_refresh(store, polls, docs, hits)
+    published = spark.table("fact_plays").count()
+    # Made-up new polls, and a preview catalog that fails while it is read.
+    extra = b.polls(spark, [(990001, 7, dt.datetime(2025, 3, 2),
+                             [("2025-03-01T10:00:00Z", b.track("tX", "New", "aX", "bX", 1000, "Nu"))])])
+    broken = hits.withColumn("hit_rank", F.when(F.lit(True), F.raise_error(F.lit("catalog unavailable"))))
+    with pytest.raises(Exception):
+        listening.listening_refresh(store, polls.unionByName(extra), docs, broken)
+    assert store.read("play_log").count() == published + 1
+    assert spark.table("fact_plays").count() == published
+    assert spark.table("play_log").count() == published
