@@ -39,6 +39,7 @@ CASES = {
     "listening_by_hour": op_sql.LISTENING_BY_HOUR,
     "listening_streaks": op_sql.LISTENING_STREAKS,
     "artist_discoveries": op_sql.ARTIST_DISCOVERIES,
+    "listening_sessions": op_sql.LISTENING_SESSIONS,
     "monthly_genres": op_sql.MONTHLY_GENRES,
     "monthly_genre_artists": op_sql.MONTHLY_GENRE_ARTISTS,
     "match_previews": op_sql.MATCH_PREVIEWS,

@@ -134,3 +134,19 @@ def test_dimension_keys_are_unique(spark):
                     (saved.tracks, "track_id"), (saved.artists, "artist_id"), (saved.albums, "album_id")]:
         assert df.count() == df.select(key).distinct().count()
         assert df.where(F.col(key).isNull()).count() == 0
+
+
+def test_sessions_span_hour_buckets(spark):
+    from tunelake.operators.sessions import listening_sessions
+
+    t = b.track("t1", "One", "a1", "b1", 60000)
+    at = ["2025-02-01T10:50:00Z", "2025-02-01T11:10:00Z", "2025-02-01T11:35:00Z", "2025-02-01T12:04:59Z",
+          "2025-02-01T12:40:00Z", "2025-02-01T12:41:00Z", "2025-02-01T13:11:00Z"]
+    polls = b.polls(spark, [(1, 7, STAMP, [(x, t) for x in at])])
+    log = loads.load_plays(b.empty_log(spark), polls).state
+    s = listening_star(log, b.genre_store(spark, []), b.image_store(spark, []))
+    got = sorted((r.session_start, r.session_end, r.plays, r.total_minutes_listened)
+                 for r in listening_sessions(log, s.tracks).collect())
+    local = lambda h, m, sec=0: dt.datetime(2025, 2, 1, h + 8, m, sec)
+    assert got == [(local(10, 50), local(12, 4, 59), 4, Decimal("4.00")),
+                   (local(12, 40), local(13, 11), 3, Decimal("3.00"))]

@@ -20,7 +20,9 @@ from tunelake.operators import (
     loads,
     recap,
     reports,
+    sessions,
     sketches,
+    star,
     validate,
 )
 from tunelake.plans import backfill as backfill_plan
@@ -202,6 +204,13 @@ def artist_discoveries(spark: SparkSession, root: str) -> DataFrame:
     return reports.artist_discoveries(_listening(spark, root).fact).orderBy("user_id", "month")
 
 
+def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Listening sessions per listener: plays no more than 30 minutes apart."""
+    log = _t(spark, root, "play_log")
+    tracks = star.dim_tracks(clean.clean_plays(log), LENGTH_ONLY)
+    return sessions.listening_sessions(log, tracks).orderBy("user_id", "session_start")
+
+
 def listening_overall(spark: SparkSession, root: str) -> DataFrame:
     """Total minutes per listener."""
     s = _listening(spark, root, track_attributes=LENGTH_ONLY)

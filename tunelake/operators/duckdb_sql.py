@@ -404,3 +404,15 @@ JOIN (SELECT user_id, artist_id, min(CAST(date_trunc('month', played_date_local)
   ON p.user_id = f.user_id AND p.artist_id = f.artist_id
 GROUP BY p.user_id, p.month
 """)
+LISTENING_SESSIONS = with_reports(f"""
+SELECT user_id, {local('min(t)')} AS session_start, {local('max(t)')} AS session_end,
+       CAST(count(*) AS BIGINT) AS plays, {minutes('song_h')} AS total_minutes_listened
+FROM (
+  SELECT *, sum(CASE WHEN prev IS NULL OR t > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY t) AS session_no
+  FROM (
+    SELECT p.user_id, p.played_at_utc AS t, d.song_h,
+           lag(p.played_at_utc) OVER (PARTITION BY p.user_id ORDER BY p.played_at_utc) AS prev
+    FROM play_log p LEFT JOIN dim_tracks d ON trim(p.track_id, ' ') = d.track_id))
+GROUP BY user_id, session_no
+""")
