@@ -20,6 +20,14 @@ from tunelake.sources.polls import loadable, poll_items
 
 GOLD = ["fact_plays", "dim_tracks", "dim_artists", "dim_albums"]
 
+# Rules every batch of new plays must meet before it is appended to the log.
+BATCH_RULES = [
+    ("play_log", "pk", ["user_id", "played_at_utc"]),
+    ("play_log", "not_null:played_date_utc", ["played_date_utc"]),
+    ("play_log", "not_null:song_name", ["song_name"]),
+    ("play_log", "not_null:artist_name", ["artist_name"]),
+]
+
 
 def batch_window(items: DataFrame) -> tuple:
     """Earliest and latest instant of the loadable items of a batch (one small aggregate)."""
@@ -53,9 +61,8 @@ def ingest_plays(store: TableStore, polls: DataFrame, tag: str | None = None) ->
     """Append the new plays of ``polls`` to the stored play log; quarantine bad items.
 
     The polls are flattened once and kept for the steps below. The stored log is only
-    probed in the time range the batch covers: keys outside it cannot collide, and
-    Parquet row-group statistics (and date partitions, when the log is laid out by date)
-    skip the rest of the history. New rows are checked against the key and not-null rules
+    probed in the time range the batch covers: keys outside it cannot collide, and with
+    the log's files clustered by instant, Parquet statistics skip the rest of the history. New rows are checked against the key and not-null rules
     before they are written. A replayed batch finds all its plays and quarantined items
     already stored and writes nothing. Returns the inserted rows as written.
     """
@@ -79,14 +86,6 @@ def ingest_plays(store: TableStore, polls: DataFrame, tag: str | None = None) ->
         items.unpersist()
 
 
-BATCH_RULES = [
-    ("play_log", "pk", ["user_id", "played_at_utc"]),
-    ("play_log", "not_null:played_date_utc", ["played_date_utc"]),
-    ("play_log", "not_null:song_name", ["song_name"]),
-    ("play_log", "not_null:artist_name", ["artist_name"]),
-]
-
-
 def refresh_artists(store: TableStore, docs: DataFrame) -> None:
     """Upsert catalog genres and images of the artists of the stored play log."""
     log = store.read("play_log")
