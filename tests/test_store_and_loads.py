@@ -132,3 +132,15 @@ def test_a_refresh_cut_short_leaves_the_published_state(spark, scratch):
     assert store.read("play_log").count() == published + 1
     assert spark.table("fact_plays").count() == published
     assert spark.table("play_log").count() == published
+
+
+def test_artist_preview_report_flags_a_track_used_twice(spark):
+    from tunelake.operators.constraints import ARTIST_PREVIEW_RULES
+
+    schema = "user_id long, artist_rank int, track_id string, audio_preview_url string"
+    previews = spark.createDataFrame([(1, 1, "t1", None), (1, 2, "t1", None), (1, 3, "t2", "u"),
+                                      (2, 1, "t1", None)], schema)
+    got = {r.rule: r.violations for r in check_constraints({"artist_previews": previews},
+                                                           ARTIST_PREVIEW_RULES).collect()}
+    assert got == {"pk": 0, "not_null:track_id": 0, "unique:user_id,track_id": 2}
+    gate(check_constraints({"artist_previews": previews}, ARTIST_PREVIEW_RULES), "artist_previews")
