@@ -43,3 +43,16 @@ def test_instants_and_texts_become_utc_wall_clock(spark):
     assert [r.t for r in rows] == [want, want, None, None, None, None]
     assert rows[0].m == want and rows[2].m is None
     assert rows[0].i == want and rows[2].i is None
+
+
+def test_time_text_ignores_the_session_zone(spark):
+    from tunelake.functions.time import local_time_text
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:44:46 does not exist in New York on this day; as a wall-clock value it is fine.
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 44, 46, 999000),), (None,)], "t timestamp_ntz")
+        assert [r.x for r in df.select(local_time_text("t").alias("x")).collect()] == ["02:44:46", None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

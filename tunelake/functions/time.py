@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_EPOCH = dt.datetime(1970, 1, 1)
 
 # ISO-8601 instant at UTC as the web API writes it: date, 'T', time with an optional
 # fraction, then 'Z' or '+00:00'.
@@ -22,8 +21,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock literal. Built from text: a Python datetime literal would become a
+    zoned timestamp, and comparing it with wall-clock columns would depend on the
+    session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_ntz() -> Column:
-    return F.lit(_EPOCH).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime(1970, 1, 1))
 
 
 def iso_instant_to_utc(text: Column | str) -> Column:
@@ -67,8 +73,14 @@ def utc_to_local(ts: Column | str, tz: str) -> Column:
 
 
 def local_time_text(ts: Column | str) -> Column:
-    """24-hour time of day as HH:mm:ss, fraction dropped."""
-    return F.date_format(_col(ts), "HH:mm:ss")
+    """24-hour time of day as HH:mm:ss, fraction dropped.
+
+    Built from the fields rather than ``date_format``, which reads a wall-clock value
+    through the session time zone and would move a time inside that zone's
+    daylight-saving gap.
+    """
+    c = _col(ts)
+    return F.when(c.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(c), F.minute(c), F.second(c)))
 
 
 def descending(ts: Column | str) -> Column:

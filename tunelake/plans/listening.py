@@ -15,6 +15,7 @@ from tunelake.operators import clean, enrich, loads, reports, star
 from tunelake.operators.constraints import ARTIST_PREVIEW_RULES, check_constraints, gate
 from tunelake.operators.validate import validate_items
 from tunelake.plans.store import TableStore
+from tunelake.functions.time import ntz_literal
 from tunelake.schemas import PLAY_LOG
 from tunelake.sources.polls import loadable, poll_items
 
@@ -41,7 +42,7 @@ def plays_in_window(log: DataFrame, items: DataFrame) -> DataFrame:
     lo, hi = batch_window(items)
     if lo is None:
         return log.limit(0)
-    return log.where(F.col("played_at_utc").between(lo, hi))
+    return log.where(F.col("played_at_utc").between(ntz_literal(lo), ntz_literal(hi)))
 
 
 def _append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[str],
