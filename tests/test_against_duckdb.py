@@ -98,3 +98,22 @@ def test_writing_job_equals_duckdb(spark, name, folder):
     got = spark_rows(getattr(jobs, name)(spark, root))
     want = duck_rows(duck(root), WRITING[name])
     assert got == want, diff(got, want)
+
+
+SESSION_ZONE_SENSITIVE = ["flatten_plays", "flatten_saved", "clean_plays", "clean_saved", "lookup_artist_genres",
+                          "plays_after_cursor", "listening_by_day", "listening_by_hour", "listening_sessions",
+                          "validate_polls", "load_plays", "stream_artist_upserts", "upsert_images",
+                          "recap_peak_day", "stage_csv_roundtrip"]
+
+
+@pytest.mark.parametrize("name", SESSION_ZONE_SENSITIVE)
+def test_jobs_ignore_the_session_zone(spark, name):
+    root = os.path.join(data_dir(), "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark_rows(getattr(jobs, name)(spark, root))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = duck_rows(duck(root), CASES.get(name) or WRITING[name])
+    assert got == want, diff(got, want)
