@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm import bpe, licences, line_rules, near_dups, packing, quality, toxicity
+from tunelake.llm import bpe, licences, line_rules, lm, near_dups, neighbours, packing, perspectives, quality, toxicity
 from tunelake.llm.shared import keep
 from tunelake.sources.tables import table_path
 
@@ -61,3 +61,18 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_dups.link(_documents(spark, root))
+
+
+def score_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every document under a model of the corpus."""
+    return lm.evaluate(_documents(spark, root))
+
+
+def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest neighbours of one embedding in a hundred, among all."""
+    return neighbours.nearest(spark.read.parquet(table_path(root, "embeddings")))
+
+
+def rotate_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation from the side of each participant, with masks."""
+    return perspectives.rotate(spark.read.parquet(table_path(root, "conversations")))
