@@ -8,10 +8,11 @@ samples are also folded into an odd sketch, a bitmap in which each sample flips
 sketches differ in few bits only where the sets are much alike, and the number of those bits
 estimates high similarities closely. In each bucket the sketches pick the likely links.
 
-A bucket may hold thousands of near copies, so it doesn't yield all its pairs at first, only
-the likeliest links that span it. These are confirmed on the full sets and give components.
-Then each likely pair that still lies across two components is confirmed too, so no link
-between components is missed.
+A bucket may hold thousands of near copies, so it doesn't yield all its pairs, only the
+likeliest links that span it. These are confirmed on the full sets. Classes that likely links
+join, confirmed or not, are a family. Where a family falls into several parts, its sets are
+compared once more in blocks, and each block yields just the links that join parts, so no link
+between documents of different parts is missed.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 512
 #: Standard deviations of the sketch's estimate that a likely link may lie below the threshold.
 TOLERANCE = 4.0
-#: Members of a bucket compared with one another in one task; larger buckets are split in blocks.
-BLOCK_MEMBERS = 2000
+#: Members of a bucket or family compared with one another at once; larger ones are split in blocks.
+BLOCK_MEMBERS = 1000
 
 _random = np.random.default_rng(20240607)
 _FACTORS = _random.integers(1, 1 << 31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -135,34 +136,36 @@ def spanning_links(different: np.ndarray, most: int) -> list[tuple[int, int]]:
     return out
 
 
-def _likely(most: int, spanning: bool):
-    """Find likely links between the members of each bucket, whose rows come together."""
-    def links(group: np.ndarray, vertex: np.ndarray, sketch: np.ndarray, part: np.ndarray) -> Iterator[tuple[int, int]]:
+def _differences(sketch: np.ndarray) -> np.ndarray:
+    """Different bits of every two sketches."""
+    different = np.zeros((len(sketch), len(sketch)), dtype=np.uint16)
+    for k in range(sketch.shape[1]):
+        different += np.bitwise_count(sketch[:, k, None] ^ sketch[None, :, k])
+    return different
+
+
+def _sketches(column: pa.ChunkedArray) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1).view(np.uint64)
+
+
+def _likely(most: int):
+    """Find the likely links that span each bucket, whose rows come together."""
+    def links(group: np.ndarray, vertex: np.ndarray, sketch: np.ndarray) -> Iterator[tuple[int, int]]:
         edges = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
         pairs = edges[:-1][np.diff(edges) == 2]
-        near = np.bitwise_count(sketch[pairs] ^ sketch[pairs + 1]).sum(1) <= most
-        near &= part[pairs] != part[pairs + 1]
-        yield from zip(vertex[pairs[near]].tolist(), vertex[pairs[near] + 1].tolist(), strict=True)
+        pairs = pairs[np.bitwise_count(sketch[pairs] ^ sketch[pairs + 1]).sum(1) <= most]
+        yield from zip(vertex[pairs].tolist(), vertex[pairs + 1].tolist(), strict=True)
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            if b - a < 3 or (part[a:b] == part[a]).all():
-                continue
-            own = sketch[a:b]
-            different = np.zeros((b - a, b - a), dtype=np.uint16)
-            for k in range(own.shape[1]):
-                different += np.bitwise_count(own[:, k, None] ^ own[None, :, k])
-            if spanning:
-                yield from ((int(vertex[a + i]), int(vertex[a + j])) for i, j in spanning_links(different, most))
-            else:
-                i, j = np.nonzero(np.triu((different <= most) & (part[a:b, None] != part[None, a:b]), 1))
-                yield from zip(vertex[a + i].tolist(), vertex[a + j].tolist(), strict=True)
+            if b - a > 2:
+                yield from ((int(vertex[a + i]), int(vertex[a + j]))
+                            for i, j in spanning_links(_differences(sketch[a:b]), most))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
 
         def found(rows: pa.Table) -> pa.RecordBatch:
-            group, vertex, part = (rows.column(c).to_numpy() for c in ("bucket", "class", "part"))
-            sketch = rows.column("sketch").combine_chunks().flatten().to_numpy().reshape(len(group), -1).view(np.uint64)
-            pairs = {(min(x), max(x)) for x in links(group, vertex, sketch, part)}
+            group, vertex = (rows.column(c).to_numpy() for c in ("bucket", "class"))
+            pairs = {(min(x), max(x)) for x in links(group, vertex, _sketches(rows.column("sketch")))}
             a, b = zip(*pairs, strict=True) if pairs else ((), ())
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -180,29 +183,80 @@ def _likely(most: int, spanning: bool):
     return run
 
 
+def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' windows and where each text's begin."""
+    keys, size = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for block in w.blocks(texts, max_texts=4096):
+        found, first = shingles(block)
+        keys.append(found)
+        size.append(np.diff(first))
+    return np.concatenate(keys), np.append(0, np.cumsum(np.concatenate(size)))
+
+
+def similar(keys: np.ndarray, first: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether the sets number a[i] and b[i] are similar enough, for each i."""
+    size, out = np.diff(first), np.zeros(len(a), dtype=bool)
+    for lo in range(0, len(a), 1024):
+        sides = []
+        for x in (a[lo:lo + 1024], b[lo:lo + 1024]):
+            pair = np.repeat(np.arange(len(x)), size[x]).astype(np.uint64)
+            sides.append((pair << np.uint64(52)) | w.gather(keys, first[x], size[x]))
+        both = (np.intersect1d(*sides, assume_unique=True) >> np.uint64(52)).astype(np.int64)
+        common = np.bincount(both, minlength=len(x))
+        union = size[a[lo:lo + 1024]] + size[b[lo:lo + 1024]] - common
+        out[lo:lo + 1024] = 100 * common >= round(100 * threshold) * union
+    return out
+
+
 def _confirm(threshold: float):
     """Keep pairs whose full sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, len(batch), 256):
                 rows = batch.slice(lo, 256)
-                sets = []
-                for side in ("text_a", "text_b"):
-                    keys = []
-                    for block in w.blocks(rows.column(side), max_texts=4096):
-                        found, first = shingles(block)
-                        owner = np.repeat(np.arange(block.lo, block.hi), np.diff(first)).astype(np.uint64)
-                        keys.append((owner << np.uint64(52)) | found)
-                    sets.append(np.concatenate(keys))
-                size = [np.bincount((x >> np.uint64(52)).astype(np.int64), minlength=len(rows)) for x in sets]
-                both = np.intersect1d(*sets, assume_unique=True)
-                common = np.bincount((both >> np.uint64(52)).astype(np.int64), minlength=len(rows))
-                linked = common >= np.round(threshold * 100) * (size[0] + size[1] - common) / 100
+                n = len(rows)
+                keys, first = _sets(pa.concat_arrays([rows.column("text_a"), rows.column("text_b")]))
+                linked = similar(keys, first, np.arange(n), np.arange(n, 2 * n), threshold)
                 yield rows.select(["a", "b"]).filter(pa.array(linked))
 
     return run
 
 
+def _join_parts(most: int, threshold: float):
+    """Links that join the parts of a family's block, the likeliest first, and none within a part."""
+    def run(rows: pa.Table) -> pa.Table:
+        vertex, part = rows["class"].to_numpy(), np.unique(rows["part"].to_numpy(), return_inverse=True)[1]
+        different = _differences(_sketches(rows["sketch"]))
+        i, j = np.nonzero(np.triu((different <= most) & (part[:, None] != part[None, :]), 1))
+        order = np.argsort(different[i, j], kind="stable")
+        i, j, found = i[order], j[order], []
+        keys, first = _sets(rows["text"].combine_chunks()) if len(i) else (None, None)
+        while len(i):
+            linked = np.flatnonzero(similar(keys, first, i[:4096], j[:4096], threshold))
+            for x, y in zip(i[linked].tolist(), j[linked].tolist(), strict=True):
+                if part[x] != part[y]:
+                    found.append((int(vertex[x]), int(vertex[y])))
+                    part[part == part[y]] = part[x]
+            i, j = i[4096:], j[4096:]
+            apart = part[i] != part[j]
+            i, j = i[apart], j[apart]
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Members of groups of ``count`` rows, once for each two blocks of their group that include their own.
+
+    A small group has one block. ``low`` and ``high`` number the two blocks.
+    """
+    blocks = F.ceil(F.col("count") / BLOCK_MEMBERS).cast("long")
+    return (rows.withColumn("own", F.pmod(F.xxhash64("class", F.lit(0)), blocks))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("count", "own", "other"))
+
+
 def link(documents: DataFrame, threshold: float = 0.85, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document row: ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -224,32 +278,28 @@ def link(documents: DataFrame, threshold: float = 0.85, id_column: str = "doc_id
 
     banded = classes.select("class", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / BLOCK_MEMBERS).cast("long")
-    own = F.pmod(F.xxhash64("class"), blocks)
-    # A split bucket compares each block with itself and with every other block.
-    members = keep(
-        banded.join(shared, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"), "class")
-        .join(classes.select("class", "sketch"), "class"), "buckets")
+    members = (_dealt(banded.join(shared, "band")).select(F.xxhash64("band", "low", "high").alias("bucket"), "class")
+               .join(classes.select("class", "sketch"), "class"))
     most = most_different_bits(threshold)
-
-    def likely(rows: DataFrame, spanning: bool) -> DataFrame:
-        return (rows.select("bucket", "class", "part", "sketch").repartition("bucket").sortWithinPartitions("bucket")
-                .mapInArrow(_likely(most, spanning), "a bigint, b bigint").distinct())
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(
-            classes.select("class", "row"), "class")
-        texts = keep(rows.join(wanted, rows.row.eqNullSafe(wanted.row)).select("class", "text").dropDuplicates(["class"]),
-                     "texts")
-        return keep(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                    .mapInArrow(_confirm(threshold), "a bigint, b bigint"), "links")
-
-    tried = keep(likely(members.withColumn("part", F.col("class")), spanning=True), "pairs")
-    found = components(confirmed(tried))
-    parts = members.join(found.toDF("class", "part"), "class", "left").withColumn("part", F.coalesce("part", "class"))
-    across = keep(likely(parts, spanning=False).join(tried, ["a", "b"], "left_anti"), "pairs")
-    found = components(found.union(confirmed(across)))
+    likely = keep(members.select("bucket", "class", "sketch").repartition("bucket").sortWithinPartitions("bucket")
+                  .mapInArrow(_likely(most), "a bigint, b bigint").distinct(), "pairs")
+
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "row"), "class")
+    texts = keep(rows.join(wanted, rows.row.eqNullSafe(wanted.row)).select("class", "text").dropDuplicates(["class"]), "texts")
+    confirmed = keep(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                     .mapInArrow(_confirm(threshold), "a bigint, b bigint"), "links")
+    found = components(confirmed)
+
+    families = components(likely)
+    families = families.union(families.select("b", "b").distinct()).toDF("class", "family")
+    parted = families.join(found.toDF("class", "part"), "class", "left").withColumn("part", F.coalesce("part", "class"))
+    # Of two members, the only pair has been tried.
+    split = (parted.groupBy("family").agg(F.count("*").alias("count"), F.min("part").alias("p"), F.max("part").alias("q"))
+             .where("count > 2 AND p <> q").select("family", "count"))
+    across = keep(_dealt(parted.join(split, "family")).join(classes.select("class", "sketch"), "class")
+                  .join(texts, "class").groupBy("family", "low", "high")
+                  .applyInArrow(_join_parts(most, threshold), "a bigint, b bigint"), "links")
+    found = components(found.union(across))
 
     joined = classes.select("class", "id").join(found.toDF("class", "part"), "class", "left").select(
         "class", "id", F.coalesce("part", "class").alias("part"))
