@@ -29,7 +29,7 @@ CELL = 8192
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy().reshape(len(column), -1)
+    return column.flatten().to_numpy().reshape(len(column), -1 if len(column) else 1)
 
 
 def _nearest(vectors: np.ndarray, k: int, rows: slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
@@ -65,11 +65,10 @@ def _first_links(vectors: DataFrame, k: int, seed: int, count: int) -> DataFrame
     pivots = np.array([r.vector for r in vectors.orderBy(F.xxhash64("vertex", F.lit(seed))).limit(count).collect()])
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = (pivots ** 2).sum(1)
         for batch in batches:
             for lo in range(0, len(batch), 2048):
                 rows = batch.slice(lo, 2048)
-                cell = (own - 2 * _matrix(rows.column("vector")) @ pivots.T).argmin(1)
+                cell = ((pivots ** 2).sum(1) - 2 * _matrix(rows.column("vector")) @ pivots.T).argmin(1)
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(cell)], ["vertex", "vector", "cell"])
 
     def within(part: pa.Table) -> pa.Table:
