@@ -332,14 +332,18 @@ def recap_all_listeners(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Loads, checks and backfills: these write new table versions ----------------------------
+# Given a folder ``state``, they keep their tables there from one call to the next.
 
 # File layout of stored tables: the play log is probed by time range on every load.
 CLUSTERING = {"play_log": ["played_at_utc"]}
 
 
-def _store(spark: SparkSession, root: str, label: str, *tables: str) -> TableStore:
-    """A fresh store for one run, seeded with the stored tables of ``root``."""
-    return TableStore(spark, new_run_folder(spark, label),
+def _store(spark: SparkSession, root: str, label: str, *tables: str, state: str | None = None) -> TableStore:
+    """The store in the lasting folder ``state``, or a fresh one for one run.
+
+    Until it holds a table of its own, it starts from the stored table of ``root``.
+    """
+    return TableStore(spark, state or new_run_folder(spark, label),
                       bases={t: table_path(root, t) for t in tables}, schemas=TABLES,
                       clustering=CLUSTERING)
 
@@ -349,9 +353,9 @@ def _landing(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
-def load_plays(spark: SparkSession, root: str) -> DataFrame:
+def load_plays(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Append new polled plays to the stored play log; return the new log state."""
-    store = _store(spark, root, "load_plays", "play_log")
+    store = _store(spark, root, "load_plays", "play_log", state=state)
     listening.ingest_plays(store, _t(spark, root, "play_polls"))
     return store.read("play_log")
 
@@ -366,26 +370,26 @@ def validate_polls(spark: SparkSession, root: str) -> DataFrame:
     return validate.validate_items(landed, items, listening.plays_in_window(_t(spark, root, "play_log"), items))
 
 
-def load_saved(spark: SparkSession, root: str) -> DataFrame:
+def load_saved(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Replace each listener's saved library with its latest snapshot; return it."""
-    store = _store(spark, root, "load_saved")
+    store = _store(spark, root, "load_saved", state=state)
     load = loads.load_saved(_t(spark, root, "library_pages"))
     store.replace("saved_library", load.state)
-    store.append("saved_quarantine", load.quarantined)
+    store.replace("saved_quarantine", load.quarantined)
     return store.read("saved_library")
 
 
-def upsert_genres(spark: SparkSession, root: str) -> DataFrame:
+def upsert_genres(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Upsert the latest catalog genre of every played artist; return the genre table."""
-    store = _store(spark, root, "upsert_genres", "genre_store")
+    store = _store(spark, root, "upsert_genres", "genre_store", state=state)
     batch = loads.catalog_genre_batch(_t(spark, root, "play_log"), _t(spark, root, "artist_docs"))
     store.replace("genre_store", loads.upsert_genres(store.read("genre_store"), batch))
     return store.read("genre_store")
 
 
-def upsert_images(spark: SparkSession, root: str) -> DataFrame:
+def upsert_images(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Upsert the latest catalog image of every played artist; return the image table."""
-    store = _store(spark, root, "upsert_images", "image_store")
+    store = _store(spark, root, "upsert_images", "image_store", state=state)
     batch = loads.catalog_image_batch(_t(spark, root, "play_log"), _t(spark, root, "artist_docs"))
     store.replace("image_store", loads.upsert_images(store.read("image_store"), batch))
     return store.read("image_store")
@@ -397,37 +401,37 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     return constraints.check_constraints({n: _t(spark, root, n) for n in names})
 
 
-def backfill_play_genres(spark: SparkSession, root: str) -> DataFrame:
+def backfill_play_genres(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Add catalog genre rows for played artists missing from the genre table."""
-    store = _store(spark, root, "backfill_play_genres", "genre_store")
+    store = _store(spark, root, "backfill_play_genres", "genre_store", state=state)
     found = backfill.backfill_genres(store.read("genre_store"), _t(spark, root, "play_log"),
                                      _t(spark, root, "artist_docs"))
     store.append("genre_store", found.inserted)
     return store.read("genre_store")
 
 
-def backfill_saved_genres(spark: SparkSession, root: str) -> DataFrame:
+def backfill_saved_genres(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Add catalog genre rows for saved artists missing from the saved-genre table."""
-    store = _store(spark, root, "backfill_saved_genres", "saved_genre_store")
+    store = _store(spark, root, "backfill_saved_genres", "saved_genre_store", state=state)
     found = backfill.backfill_genres(store.read("saved_genre_store"), _saved_library(spark, root),
                                      _t(spark, root, "artist_docs"))
     store.append("saved_genre_store", found.inserted)
     return store.read("saved_genre_store")
 
 
-def backfill_images(spark: SparkSession, root: str) -> DataFrame:
+def backfill_images(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Add usable catalog image rows for played artists missing from the image table."""
-    store = _store(spark, root, "backfill_images", "image_store")
+    store = _store(spark, root, "backfill_images", "image_store", state=state)
     found = backfill.backfill_images(store.read("image_store"), _t(spark, root, "play_log"),
                                      _t(spark, root, "artist_docs"))
     store.append("image_store", found.inserted)
     return store.read("image_store")
 
 
-def metadata_backfill(spark: SparkSession, root: str) -> DataFrame:
+def metadata_backfill(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Backfill genres, saved genres and images; one row per inserted row."""
     store = _store(spark, root, "metadata_backfill", "play_log", "genre_store", "saved_genre_store",
-                   "image_store")
+                   "image_store", state=state)
     return backfill_plan.metadata_backfill(store, _saved_library(spark, root), _t(spark, root, "artist_docs"))
 
 
@@ -440,39 +444,39 @@ def stage_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 # End-to-end refreshes ------------------------------------------------------------------
 
-def listening_refresh(spark: SparkSession, root: str) -> DataFrame:
+def listening_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Scheduled listening refresh; returns top artists with previews."""
-    store = _store(spark, root, "listening_refresh", "play_log", "genre_store", "image_store")
+    store = _store(spark, root, "listening_refresh", "play_log", "genre_store", "image_store", state=state)
     return listening.listening_refresh(store, _t(spark, root, "play_polls"), _t(spark, root, "artist_docs"),
                                        _t(spark, root, "preview_hits"))
 
 
-def saved_library_refresh(spark: SparkSession, root: str) -> DataFrame:
+def saved_library_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Saved-library refresh; returns album diversity over the new saved star."""
-    store = _store(spark, root, "saved_library_refresh", "saved_genre_store")
+    store = _store(spark, root, "saved_library_refresh", "saved_genre_store", state=state)
     return saved_plan.saved_library_refresh(store, _t(spark, root, "library_pages"),
                                             _t(spark, root, "artist_docs"))
 
 
 # Streams -------------------------------------------------------------------------------
 
-def stream_play_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_play_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream landed polls into the play log; return the final log state."""
-    store = _store(spark, root, "stream_play_ingest", "play_log")
+    store = _store(spark, root, "stream_play_ingest", "play_log", state=state)
     return play_ingest.stream_play_ingest(spark, _landing(root, "play_polls"), store,
                                           f"{store.root}/_checkpoint")
 
 
-def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream landed polls into per-listener local-day totals; return the final totals."""
-    store = _store(spark, root, "stream_daily_totals", "play_log")
+    store = _store(spark, root, "stream_daily_totals", "play_log", state=state)
     return daily_totals.stream_daily_totals(spark, _landing(root, "play_polls"), store,
                                             f"{store.root}/_checkpoint")
 
 
-def stream_artist_upserts(spark: SparkSession, root: str) -> DataFrame:
+def stream_artist_upserts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Stream catalog documents into genres and images; return the final genre table."""
-    store = _store(spark, root, "stream_artist_upserts", "genre_store", "image_store")
+    store = _store(spark, root, "stream_artist_upserts", "genre_store", "image_store", state=state)
     return artist_upserts.stream_artist_upserts(spark, _landing(root, "artist_docs"), store,
                                                 f"{store.root}/_checkpoint")
 

@@ -16,7 +16,8 @@ from tunelake.operators.reports import rank_artists
 
 
 def search_key(c: Column | str) -> Column:
-    return F.lower(strip_whitespace(c))
+    # lower() turns a capital sigma at a word's end into another letter than elsewhere.
+    return F.lower(F.translate(strip_whitespace(c), "\u03a3", "\u03c3"))
 
 
 def first_hits(hits: DataFrame) -> DataFrame:

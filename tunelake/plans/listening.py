@@ -49,7 +49,9 @@ def _append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[s
                      tag: str | None) -> None:
     """Append the rows whose key the table does not hold yet; write nothing otherwise."""
     if store.exists(table):
-        rows = rows.join(store.read(table).select(*key), key, "left_anti")
+        stored = store.read(table).select(*(F.col(k).alias(f"__{k}") for k in key))
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key]
+        rows = rows.join(stored, same, "left_anti")
     rows = rows.persist()
     try:
         if not rows.isEmpty():
@@ -63,17 +65,18 @@ def ingest_plays(store: TableStore, polls: DataFrame, tag: str | None = None) ->
 
     The polls are flattened once and kept for the steps below. The stored log is only
     probed in the time range the batch covers: keys outside it cannot collide, and with
-    the log's files clustered by instant, Parquet statistics skip the rest of the history. New rows are checked against the key and not-null rules
-    before they are written. A replayed batch finds all its plays and quarantined items
+    the log's files clustered by instant, Parquet statistics skip the rest of the history.
+    New rows are checked against the key and not-null rules before they are written. A replayed batch finds all its plays and quarantined items
     already stored and writes nothing. Returns the inserted rows as written.
     """
     items = poll_items(polls).persist()
     try:
         window = plays_in_window(store.read("play_log"), items)
-        quarantine = validate_items(polls, items, window)
-        _append_new_keys(store, "play_quarantine", quarantine, ["poll_id", "item_pos", "reason"], tag)
         batch = loads.new_items(window, items).persist()
         try:
+            # Items that lose to another of this batch are conflicts now, as they would be in a replay.
+            quarantine = validate_items(polls, items, window.unionByName(batch))
+            _append_new_keys(store, "play_quarantine", quarantine, ["poll_id", "item_pos", "reason"], tag)
             report = check_constraints({"play_log": batch}, BATCH_RULES + [
                 ("play_log", "rows", ["user_id"])]).collect()
             if not any(r.rule == "rows" and r.violations > 0 for r in report):
@@ -92,8 +95,9 @@ def refresh_artists(store: TableStore, docs: DataFrame) -> None:
     log = store.read("play_log")
     genres = loads.upsert_genres(store.read("genre_store"), loads.catalog_genre_batch(log, docs))
     images = loads.upsert_images(store.read("image_store"), loads.catalog_image_batch(log, docs))
-    store.replace("genre_store", genres)
-    store.replace("image_store", images)
+    for table, rows in (("genre_store", genres), ("image_store", images)):
+        gate(check_constraints({table: rows}, [(table, "pk", ["artist_id"])]), table)
+        store.replace(table, rows)
 
 
 def rebuild_listening(store: TableStore, tz: str = DEFAULT_TZ) -> None:
@@ -109,15 +113,16 @@ def rebuild_listening(store: TableStore, tz: str = DEFAULT_TZ) -> None:
 
 
 def refresh_previews(store: TableStore, hits: DataFrame, n: int = 3) -> None:
-    """Reload both preview tables from the current star.
+    """Reload the top songs and artists and both preview tables from the current star.
 
     The tables are emptied first, so after the refresh they hold exactly the new batch.
     A listener's artist previews that use one track twice are reported beside them.
     """
     fact, tracks, artists, albums = (store.read(t) for t in
                                      ("fact_plays", "dim_tracks", "dim_artists", "dim_albums"))
-    songs = reports.top_songs(fact, tracks, artists, albums)
-    top = reports.top_artists(fact, tracks, artists)
+    store.replace("top_songs", reports.top_songs(fact, tracks, artists, albums))
+    store.replace("top_artists", reports.top_artists(fact, tracks, artists))
+    songs, top = store.read("top_songs"), store.read("top_artists")
     song_batch = enrich.enrich_top_songs(songs, hits)
     artist_batch = enrich.enrich_top_artists(enrich.top_song_per_artist(top, songs, n), hits)
     empty_songs = song_batch.limit(0)
@@ -128,22 +133,36 @@ def refresh_previews(store: TableStore, hits: DataFrame, n: int = 3) -> None:
                   check_constraints({"artist_previews": store.read("artist_previews")}, ARTIST_PREVIEW_RULES))
 
 
+REPORTS = ["top_songs", "top_artists", "listening_by_day", "listening_overall", "monthly_genres",
+           "monthly_genre_artists", "top_songs_with_previews", "top_artists_with_previews"]
 PUBLISHED = ["play_log", "genre_store", "image_store", "silver_plays", "silver_genres",
-             "silver_images", *GOLD, "song_previews", "artist_previews"]
+             "silver_images", *GOLD, "song_previews", "artist_previews", *REPORTS]
 
 
-def listening_report(store: TableStore) -> DataFrame:
+def refresh_reports(store: TableStore) -> None:
+    """Write the reports that build on the star, the top songs and artists, and the previews."""
     fact, tracks, artists = (store.read(t) for t in ("fact_plays", "dim_tracks", "dim_artists"))
-    return reports.top_artists_with_previews(reports.top_artists(fact, tracks, artists),
-                                             store.read("artist_previews"))
+    store.replace("listening_by_day", reports.listening_by_day(fact, tracks))
+    store.replace("listening_overall", reports.listening_overall(fact, tracks))
+    store.replace("monthly_genres", reports.monthly_genres(fact, tracks, artists))
+    store.replace("monthly_genre_artists", reports.monthly_genre_artists(fact, tracks, artists))
+    store.replace("top_songs_with_previews",
+                  reports.top_songs_with_previews(store.read("top_songs"), store.read("song_previews")))
+    store.replace("top_artists_with_previews",
+                  reports.top_artists_with_previews(store.read("top_artists"), store.read("artist_previews")))
 
 
 def listening_refresh(store: TableStore, polls: DataFrame, docs: DataFrame, hits: DataFrame,
-                      tz: str = DEFAULT_TZ, n: int = 3) -> DataFrame:
-    """Run the whole refresh and return the top-artists-with-previews report."""
+                      tz: str = DEFAULT_TZ, n: int = 3, database: str | None = None) -> DataFrame:
+    """Run the whole refresh and return the top-artists-with-previews report.
+
+    Tables and reports are published as views by name, in ``database`` if other sessions
+    are to read them.
+    """
     ingest_plays(store, polls)
     refresh_artists(store, docs)
     rebuild_listening(store, tz)
     refresh_previews(store, hits, n)
-    store.publish(PUBLISHED)
-    return listening_report(store)
+    refresh_reports(store)
+    store.publish(PUBLISHED, database=database)
+    return store.read("top_artists_with_previews")

@@ -9,11 +9,12 @@ from tunelake.operators import clean, loads, reports, star
 from tunelake.plans.store import TableStore
 
 PUBLISHED = ["saved_library", "saved_genre_store", "silver_saved", "silver_saved_genres",
-             "fact_saved", "dim_saved_tracks", "dim_saved_artists", "dim_saved_albums"]
+             "fact_saved", "dim_saved_tracks", "dim_saved_artists", "dim_saved_albums",
+             "top_saved_artists", "album_diversity", "saved_genre_summary"]
 
 
 def saved_library_refresh(store: TableStore, pages: DataFrame, docs: DataFrame,
-                          tz: str = DEFAULT_TZ) -> DataFrame:
+                          tz: str = DEFAULT_TZ, database: str | None = None) -> DataFrame:
     """Reload the saved library, upsert its artists' genres, rebuild silver and gold.
 
     Returns album diversity over the refreshed star. Running it twice on the same pages
@@ -21,7 +22,7 @@ def saved_library_refresh(store: TableStore, pages: DataFrame, docs: DataFrame,
     """
     load = loads.load_saved(pages)
     store.replace("saved_library", load.state)
-    store.append("saved_quarantine", load.quarantined)
+    store.replace("saved_quarantine", load.quarantined)
     saved = store.read("saved_library")
     batch = loads.catalog_genre_batch(saved, docs)
     store.replace("saved_genre_store", loads.upsert_genres(store.read("saved_genre_store"), batch))
@@ -32,5 +33,9 @@ def saved_library_refresh(store: TableStore, pages: DataFrame, docs: DataFrame,
     store.replace("dim_saved_tracks", star.dim_saved_tracks(silver))
     store.replace("dim_saved_albums", star.dim_saved_albums(silver))
     store.replace("dim_saved_artists", star.dim_saved_artists(store.read("silver_saved_genres")))
-    store.publish(PUBLISHED)
-    return reports.album_diversity(store.read("fact_saved"), store.read("dim_saved_artists"))
+    fact, artists = store.read("fact_saved"), store.read("dim_saved_artists")
+    store.replace("top_saved_artists", reports.top_saved_artists(fact, artists))
+    store.replace("album_diversity", reports.album_diversity(fact, artists))
+    store.replace("saved_genre_summary", reports.saved_genre_summary(fact, artists))
+    store.publish(PUBLISHED, database=database)
+    return store.read("album_diversity")
