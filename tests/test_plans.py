@@ -54,3 +54,18 @@ def test_dimension_survivors_combine_on_the_map_side(spark, name):
     text = _executed(spark, name)
     assert "partial_min" in text
     assert "Window [" not in text
+
+
+@pytest.mark.parametrize(("name", "scans"), [("top_songs", 3), ("check_constraints", 2)])
+def test_play_log_is_scanned_few_times(spark, name, scans):
+    text = _executed(spark, name).split("== Initial Plan ==")[0]
+    found = [line for line in text.splitlines() if "FileScan parquet" in line and "play_log" in line]
+    assert len(found) <= scans
+
+
+@pytest.mark.parametrize("name", ["dim_tracks", "dim_albums"])
+def test_play_log_is_not_sorted_for_dimensions(spark, name):
+    lines = _executed(spark, name).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line)
+    first = next(line for line in reversed(lines[:scan]) if "Aggregate(" in line)
+    assert "HashAggregate(" in first and "ObjectHash" not in first

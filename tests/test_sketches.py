@@ -50,6 +50,6 @@ def test_top_tracks_with_a_hot_track_and_a_long_tail(spark):
         F.when(F.col("id") % 3 == 0, F.lit("hot"))
         .otherwise(F.concat(F.lit("t"), (F.col("id") % 5000).cast("string"))).alias("track_id"))
     plays = rows.repartition(16)
-    got = {r.track_id: r.est_plays for r in approx_top_tracks(plays, counters=4000).collect()}
+    got = {r.track_id: r.est_plays for r in approx_top_tracks(plays).collect()}
     _check_heavy_hitters([r.track_id for r in rows.collect()], got)
     assert "hot" in got

@@ -223,6 +223,22 @@ def monthly_genres(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_genres_ordered(reports.monthly_genres(s.fact, s.tracks, s.artists))
 
 
+def genre_diversity(spark: SparkSession, root: str) -> DataFrame:
+    """Genres per listener and local month, and how evenly the time is spread over them."""
+    s = _listening(spark, root, track_attributes=LENGTH_ONLY)
+    return reports.genre_diversity(s.fact, s.tracks, s.artists)
+
+
+def artist_fan_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's place among all listeners of an artist."""
+    return reports.artist_fan_ranks(_artists(_listening(spark, root, track_attributes=LENGTH_ONLY)))
+
+
+def saved_track_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Plays of every saved track, to find forgotten favourites."""
+    return reports.saved_track_plays(_saved_library(spark, root), _t(spark, root, "play_log"))
+
+
 def monthly_genre_artists(spark: SparkSession, root: str) -> DataFrame:
     """Plays and minutes per listener, local month, genre and artist."""
     s = _listening(spark, root, track_attributes=LENGTH_ONLY)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.text import trim_spaces
@@ -18,8 +19,10 @@ STORED_TABLE_RULES = [
     ("play_log", "not_null:song_name", ["song_name"]),
     ("play_log", "not_null:artist_name", ["artist_name"]),
     ("genre_store", "pk", ["artist_id"]),
+    ("genre_store", "not_null:artist_name", ["artist_name"]),
     ("genre_store", "trimmed_unique", ["artist_id"]),
     ("saved_genre_store", "pk", ["artist_id"]),
+    ("saved_genre_store", "not_null:artist_name", ["artist_name"]),
     ("saved_genre_store", "trimmed_unique", ["artist_id"]),
     ("image_store", "pk", ["artist_id"]),
     ("image_store", "trimmed_unique", ["artist_id"]),
@@ -33,42 +36,39 @@ ARTIST_PREVIEW_RULES = [
 ]
 
 
-def _repeated(df: DataFrame, keys: list) -> DataFrame:
-    """Number of rows whose key value occurs more than once (NULL-free keys only)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") > 1).agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("v"))
+def _breaks_alone(rule: str, cols: list[str]) -> Column:
+    """Whether a row breaks the rule by itself; for ``rows``, every row counts."""
+    if rule == "pk" or rule.startswith("not_null:"):
+        return functools.reduce(Column.__or__, [F.col(c).isNull() for c in cols])
+    return F.lit(rule == "rows")
 
 
-def _violations(df: DataFrame, rule: str, cols: list[str]) -> DataFrame:
-    if rule == "rows":
-        return df.agg(F.count(F.lit(1)).alias("v"))
-    if rule.startswith("not_null:"):
-        return df.agg(F.count_if(F.col(cols[0]).isNull()).alias("v"))
-    if rule.startswith("unique:"):
-        return _repeated(df.where(F.col(cols[0]).isNotNull()).select(*cols), cols)
-    if rule == "trimmed_unique":
-        keyed = df.where(F.col(cols[0]).isNotNull()).select(trim_spaces(cols[0]).alias("__k"))
-        return _repeated(keyed, ["__k"])
-    any_null = F.lit(False)
-    for c in cols:
-        any_null = any_null | F.col(c).isNull()
-    nulls = df.agg(F.count_if(any_null).alias("n"))
-    repeated = _repeated(df.where(~any_null).select(*cols), cols)
-    return nulls.unionByName(repeated.withColumnRenamed("v", "n")).agg(F.sum("n").alias("v"))
+def _repeated(df: DataFrame, rule: str, cols: list[str]) -> DataFrame:
+    """Number of rows whose key value occurs more than once."""
+    present = cols if rule == "pk" else cols[:1]
+    keys = [trim_spaces(c).alias(c) for c in cols] if rule == "trimmed_unique" else cols
+    counts = df.dropna(subset=present).select(*keys).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") > 1).agg(F.lit(rule).alias("rule"), F.coalesce(F.sum("__n"), F.lit(0)).alias("n"))
+
+
+def _violations(df: DataFrame, rules: list[tuple[str, list[str]]]) -> DataFrame:
+    """All rules of one table: a single pass for rows on their own, and one for each key."""
+    alone = df.agg(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.count_if(_breaks_alone(rule, cols)).alias("n")) for rule, cols in rules
+    ]).alias("__found")).select(F.inline("__found"))
+    keyed = [_repeated(df, rule, cols) for rule, cols in rules
+             if rule in ("pk", "trimmed_unique") or rule.startswith("unique:")]
+    return functools.reduce(DataFrame.unionByName, keyed, alone).groupBy("rule").agg(F.sum("n").alias("violations"))
 
 
 def check_constraints(tables: Mapping[str, DataFrame], rules=STORED_TABLE_RULES) -> DataFrame:
     """One row per (table_name, rule) with its violation count, zero included."""
     parts = [
-        _violations(tables[t], rule, cols).select(
-            F.lit(t).alias("table_name"), F.lit(rule).alias("rule"),
-            F.col("v").cast("long").alias("violations"))
-        for t, rule, cols in rules
+        _violations(tables[name], [(rule, cols) for t, rule, cols in rules if t == name])
+        .select(F.lit(name).alias("table_name"), "rule", F.col("violations").cast("long").alias("violations"))
+        for name in dict.fromkeys(t for t, _, _ in rules)
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 class ConstraintViolation(RuntimeError):

@@ -179,6 +179,23 @@ FROM fact f JOIN dim_tracks t ON f.track_id = t.track_id
 JOIN dim_artists a ON f.artist_id = a.artist_id
 GROUP BY ALL
 """)
+GENRE_DIVERSITY = with_reports("""
+SELECT user_id, month, count(*) AS genres, CASE WHEN sum(s) > 0 THEN
+         least(log2(count(*)), abs(sum(CASE WHEN s > 0 THEN -(s / total) * log2(s / total) END))) END AS genre_entropy
+FROM (SELECT *, sum(CASE WHEN s > 0 THEN s END) OVER (PARTITION BY user_id, month) AS total
+      FROM (SELECT f.user_id, CAST(date_trunc('month', f.played_date_local) AS DATE) AS month, a.artist_genre,
+                   CAST(sum(t.song_h) AS DOUBLE) AS s
+            FROM fact f LEFT JOIN dim_tracks t ON f.track_id = t.track_id
+            JOIN dim_artists a ON f.artist_id = a.artist_id GROUP BY ALL))
+GROUP BY user_id, month
+""")
+ARTIST_FAN_RANKS = with_reports("""
+SELECT user_id, artist_id, artist_name, total_minutes_listened, fan_rank, fans,
+       CAST((100 * fan_rank + fans - 1) // fans AS INTEGER) AS top_percent
+FROM (SELECT *, rank() OVER (PARTITION BY artist_id ORDER BY total_minutes_listened DESC) AS fan_rank,
+             count(*) OVER (PARTITION BY artist_id) AS fans
+      FROM top_artists WHERE total_minutes_listened IS NOT NULL)
+""")
 MATCH_PREVIEWS = with_reports(f"""
 SELECT q.query_song, q.query_artist, h.hit_track_id AS track_id,
        CASE WHEN h.hit_track_id IS NOT NULL THEN h.hit_song_name ELSE q.query_song END AS song_name,
@@ -368,7 +385,9 @@ UNION ALL SELECT '{t}', 'pk', CAST((SELECT count(*) FILTER (WHERE artist_id IS N
 UNION ALL SELECT '{t}', 'trimmed_unique', CAST(coalesce((SELECT sum(c) FROM (
   SELECT count(*) AS c FROM {t} WHERE artist_id IS NOT NULL
   GROUP BY trim(artist_id, ' ') HAVING count(*) > 1)), 0) AS BIGINT)"""
-    for t in ("genre_store", "saved_genre_store", "image_store")) + """
+    for t in ("genre_store", "saved_genre_store", "image_store")) + "".join(f"""
+UNION ALL SELECT '{t}', 'not_null:artist_name', CAST(count(*) FILTER (WHERE artist_name IS NULL) AS BIGINT) FROM {t}"""
+    for t in ("genre_store", "saved_genre_store")) + """
 UNION ALL SELECT 'preview_hits', 'pk', CAST((SELECT count(*) FILTER (WHERE track_id IS NULL) FROM preview_hits) +
   coalesce((SELECT sum(c) FROM (SELECT count(*) AS c FROM preview_hits WHERE track_id IS NOT NULL
             GROUP BY track_id HAVING count(*) > 1)), 0) AS BIGINT)

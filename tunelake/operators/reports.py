@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.measures import minutes_from_seconds
-from tunelake.functions.text import UNKNOWN_GENRE
+from tunelake.functions.text import UNKNOWN_GENRE, trim_spaces
 from tunelake.operators.keys import keep_first
 
 MINUTES = "total_minutes_listened"
@@ -41,29 +41,19 @@ def top_songs(fact: DataFrame, tracks: DataFrame, artists: DataFrame, albums: Da
     Artist and album are reached through the track (left joins). Plays with a NULL track
     id or no track row form one group per listener whose track columns are all NULL.
 
-    A (listener, track) count with a track row is already a whole group, so only the
-    unmatched counts are aggregated again (per listener); the matched ones, nearly all
-    rows, skip a second shuffle. Both branches read the same counted exchange.
+    Plays are counted once per (listener, track) before the joins; the last aggregation
+    only brings a listener's unmatched counts together.
     """
     t, a, b = tracks.alias("t"), artists.alias("a"), albums.alias("b")
-    counts = _counts(fact, "track_id")
-    matched = (counts.alias("c")
-               .join(t, F.col("c.track_id") == F.col("t.track_id"), "inner")
-               .join(a, F.col("t.artist_id") == F.col("a.artist_id"), "left")
-               .join(b, F.col("t.album_id") == F.col("b.album_id"), "left")
-               .select(F.col("c.user_id").alias("user_id"), F.col("t.track_id").alias("track_id"),
-                       F.col("t.song_name").alias("song_name"), F.col("a.artist_name").alias("artist_name"),
-                       F.col("t.album_id").alias("album_id"), F.col("b.album_art_link").alias("album_art_link"),
-                       F.col("__plays").alias("play_count"),
-                       minutes_from_seconds(_seconds(F.col("t.song_duration_sec"))).alias(MINUTES),
-                       F.col("a.artist_image_link").alias("artist_image_link")))
-    unmatched = (counts.join(tracks.select("track_id"), "track_id", "left_anti")
-                 .groupBy("user_id").agg(F.sum("__plays").alias("play_count"))
-                 .select("user_id", *[F.lit(None).cast("string").alias(c) for c in
-                                      ("track_id", "song_name", "artist_name", "album_id", "album_art_link")],
-                         "play_count", F.lit(None).cast("decimal(20,2)").alias(MINUTES),
-                         F.lit(None).cast("string").alias("artist_image_link")))
-    return matched.unionByName(unmatched)
+    joined = (_counts(fact, "track_id").alias("c")
+              .join(t, F.col("c.track_id") == F.col("t.track_id"), "left")
+              .join(a, F.col("t.artist_id") == F.col("a.artist_id"), "left")
+              .join(b, F.col("t.album_id") == F.col("b.album_id"), "left"))
+    return joined.groupBy("c.user_id", "t.track_id", "t.song_name", "a.artist_name", "t.album_id",
+                          "b.album_art_link", "a.artist_image_link").agg(
+        F.sum("__plays").alias("play_count"), _minutes(F.col("t.song_duration_sec"))).select(
+        "user_id", "track_id", "song_name", "artist_name", "album_id", "album_art_link", "play_count", MINUTES,
+        "artist_image_link")
 
 
 def top_songs_ordered(df: DataFrame) -> DataFrame:
@@ -219,6 +209,67 @@ def monthly_genres_ordered(df: DataFrame) -> DataFrame:
     return df.orderBy("user_id", "month", F.desc_nulls_last(MINUTES), "artist_genre")
 
 
+def genre_diversity(fact: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
+    """Per listener and local month, the number of genres and the entropy of time across them, in bits.
+
+    Counts the plays that :func:`monthly_genres` counts. Shares come from unrounded seconds;
+    genres without any take no part in them, and the entropy is NULL if none is left. The
+    array per listener and month holds one number per genre.
+    """
+    t, a = tracks.alias("t"), artists.alias("a")
+    counts = _counts(fact, _month("played_date_local").alias("month"), "track_id", "artist_id").alias("c")
+    genres = (counts.join(t, F.col("c.track_id") == F.col("t.track_id"), "left")
+              .join(a, F.col("c.artist_id") == F.col("a.artist_id"), "inner")
+              .groupBy("c.user_id", "c.month", "a.artist_genre")
+              .agg(F.sum(_seconds(F.col("t.song_duration_sec"))).cast("double").alias("seconds")))
+    months = genres.groupBy("user_id", "month").agg(
+        F.count(F.lit(1)).alias("genres"), F.sum(F.when(F.col("seconds") > 0, F.col("seconds"))).alias("total"),
+        F.array_sort(F.collect_list(F.when(F.col("seconds") > 0, F.col("seconds")))).alias("times"))
+    share = F.transform("times", lambda s: s / F.col("total"))
+    entropy = F.aggregate(share, F.lit(0.0), lambda sum_, p: sum_ - p * F.log2(p))
+    return months.select("user_id", "month", "genres", F.when(
+        F.col("total") > 0, F.least(entropy, F.log2("genres"))).alias("genre_entropy"))
+
+
+def artist_fan_ranks(top: DataFrame, bucket_minutes: int = 64) -> DataFrame:
+    """Each listener's place among all listeners of an artist, by the minutes of :func:`top_artists`.
+
+    Equal minutes share a rank. Listeners are first counted per artist and distinct number of
+    minutes, and these numbers ranked in buckets of ``bucket_minutes``, so no window holds
+    all listeners of a popular artist. ``top_percent`` is rounded up.
+    """
+    heard = top.where(F.col(MINUTES).isNotNull()).select("user_id", "artist_id", "artist_name", MINUTES)
+    levels = (heard.groupBy("artist_id", MINUTES).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("bucket", F.floor(F.col(MINUTES) / bucket_minutes)))
+    before = (Window.unboundedPreceding, -1)
+    artist = Window.partitionBy("artist_id")
+    buckets = (levels.groupBy("artist_id", "bucket").agg(F.sum("n").alias("n"))
+               .select("artist_id", "bucket", F.sum("n").over(artist).alias("fans"),
+                       F.sum("n").over(artist.orderBy(F.desc("bucket")).rowsBetween(*before)).alias("above")))
+    inside = Window.partitionBy("artist_id", "bucket").orderBy(F.desc(MINUTES)).rowsBetween(*before)
+    ranks = (levels.withColumn("nearer", F.sum("n").over(inside)).join(buckets, ["artist_id", "bucket"])
+             .select("artist_id", MINUTES, "fans", (F.coalesce("above", F.lit(0)) + F.coalesce("nearer", F.lit(0)) + 1)
+                     .alias("fan_rank")))
+    return heard.join(ranks, ["artist_id", MINUTES]).select(
+        "user_id", "artist_id", "artist_name", MINUTES, "fan_rank", "fans",
+        F.ceil(F.col("fan_rank") * 100 / F.col("fans")).cast("int").alias("top_percent"))
+
+
+def saved_track_plays(saved: DataFrame, play_log: DataFrame) -> DataFrame:
+    """How often each saved track was played by its listener, in all and since it was saved.
+
+    Track ids match without the spaces around them. A track never played keeps its row.
+    """
+    plays = play_log.select(F.col("user_id").alias("listener"), trim_spaces("track_id").alias("played"), "played_at_utc")
+    joined = saved.join(plays, (F.col("user_id") == F.col("listener")) & (trim_spaces("track_id") == F.col("played")), "left")
+    return joined.groupBy("user_id", "track_id", "track_name", "artist_name", "added_at").agg(
+        F.count("played").alias("total_plays"),
+        F.count_if(F.col("played_at_utc") >= F.col("added_at")).alias("since"),
+        F.max("played_at_utc").alias("last_played_at_utc"),
+    ).select("user_id", "track_id", "track_name", "artist_name", "added_at", "total_plays",
+             F.when(F.col("added_at").isNotNull(), F.col("since")).alias("plays_since_saved"), "last_played_at_utc")
+
+
 def monthly_genre_artists(fact: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Plays and minutes per listener, local month, genre and artist; no top-N cut."""
     t, a = tracks.alias("t"), artists.alias("a")

@@ -1,79 +1,38 @@
 """Approximate listening statistics for very many listeners.
 
-Both are mergeable summaries: each task summarizes its own rows and only the summaries
-cross the shuffle, so a listener or track holding a third of all plays costs no more than
-any other.
+Both are mergeable sketches that Spark builds per task: only sketches cross the shuffle, so a
+listener or track holding a third of all plays costs no more than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tunelake.functions.text import trim_spaces
 
 
-def approx_unique_songs(plays: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per listener, a HyperLogLog++ estimate of distinct space-trimmed track ids.
+def approx_unique_songs(plays: DataFrame, precision: int = 14) -> DataFrame:
+    """Per listener, a HyperLogLog estimate of distinct space-trimmed track ids.
 
-    With 1% relative standard error, the estimate stays within 5% of the exact count far
-    beyond five standard errors; small counts are exact in practice (linear counting).
-    A listener whose plays all lack a track id gets 0.
+    A sketch has 2^``precision`` registers at most and starts small, so listeners with few
+    plays cost little. At 14 the relative standard error is below 1%, and small counts are
+    nearly exact. A listener whose plays all lack a track id gets 0.
     """
     return plays.groupBy("user_id").agg(
-        F.approx_count_distinct(trim_spaces("track_id"), rsd=relative_error).cast("long")
-        .alias("approx_unique_tracks"))
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction to at most ``k`` counters: subtract the (k+1)-th largest
-    count from every counter and keep the positive ones."""
-    if len(counts) <= k:
-        return counts
-    kth = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - kth
-    return reduced[reduced > 0]
-
-
-_SUMMARY = T.StructType([T.StructField("track_id", T.StringType()),
-                         T.StructField("count", T.LongType())])
-
-
-def _summarize(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            ids = pdf["track_id"].dropna()
-            total += len(ids)
-            counts = counts.add(ids.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
-        out = pd.DataFrame({"track_id": counts.index.astype(object), "count": counts.to_numpy("int64")})
-        # The partition's number of counted plays travels as the row with a NULL id.
-        yield pd.concat([out, pd.DataFrame({"track_id": [None], "count": [total]})], ignore_index=True)
-    return run
+        F.hll_sketch_estimate(F.hll_sketch_agg(trim_spaces("track_id"), precision)).alias("approx_unique_tracks"))
 
 
-def approx_top_tracks(plays: DataFrame, support: float = 1 / 1000, counters: int = 4000) -> DataFrame:
+def approx_top_tracks(plays: DataFrame, support: float = 1 / 1000) -> DataFrame:
     """Heavy hitters: tracks played more than ``support`` of all plays with a track id.
 
-    Each task reduces its plays to a Misra-Gries summary of ``counters`` counters; the
-    summaries are summed per track. Every estimate is at most N/(counters+1) below the
-    true count (N the number of counted plays) and never above it. A track is reported
-    when its estimate exceeds N*support - N/(counters+1), so every track above the
-    support appears and, with ``counters`` >= 2/support, none below half of it does.
+    A frequent-items sketch tracks enough ids to miss a count by less than a quarter of the
+    support. Tracks estimated above three quarters of it are reported: all those above the
+    support, and none below half of it.
     """
+    tracked, most = int(12 / support), int(2 / support)
     ids = plays.select(trim_spaces("track_id").alias("track_id")).where(F.col("track_id").isNotNull())
-    summary = ids.mapInPandas(_summarize(counters), _SUMMARY)
-    merged = summary.groupBy("track_id").agg(F.sum("count").alias("est_plays")).cache()
-    total = merged.where(F.col("track_id").isNull()).select("est_plays").first()
-    n = total[0] if total and total[0] is not None else 0
-    threshold = n * support - n / (counters + 1)
-    return (merged.where(F.col("track_id").isNotNull() & (F.col("est_plays") > F.lit(threshold)))
-            .select("track_id", F.col("est_plays").cast("long").alias("est_plays")))
+    found = ids.agg(F.count("track_id").alias("plays"),
+                    F.expr(f"approx_top_k(track_id, {most}, {tracked})").alias("top"))
+    return (found.select("plays", F.inline("top")).where(F.col("count") > F.col("plays") * (0.75 * support))
+            .select(F.col("item").alias("track_id"), F.col("count").alias("est_plays")))

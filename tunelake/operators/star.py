@@ -8,7 +8,9 @@ the same dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.keys import keep_first
@@ -29,9 +31,24 @@ def fact_plays(silver_plays: DataFrame) -> DataFrame:
     return silver_plays.select(*FACT_PLAY_COLUMNS)
 
 
+def _play_place(time: str, listener: str) -> Column:
+    """One number that orders by (wall-clock time, listener), NULLs first."""
+    micros = F.expr(f"(unix_date(to_date({time})) * 86400L + hour({time}) * 3600 + minute({time}) * 60) * 1000000"
+                    f" + cast(extract(SECOND FROM {time}) * 1000000 AS bigint)")
+    early = F.coalesce(micros, F.lit(-9 * 10 ** 17)).cast("decimal(18,0)")
+    # Listener ids, and one below them all for NULL, span 2^64 + 1 numbers.
+    return early * F.lit(Decimal(2 ** 64 + 1)) + F.coalesce(F.col(listener).cast("decimal(19,0)"), F.lit(Decimal(-2 ** 63 - 1)))
+
+
 def _first_played(silver_plays: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    rows = silver_plays.where(F.col(key).isNotNull()).select(key, *columns, "played_at_local", "user_id")
-    return keep_first(rows, [key], [F.col("played_at_local"), F.col("user_id")], carry=columns)
+    """Attributes of each key's earliest play, ties to the smaller listener.
+
+    Plays are first reduced to one row per key and attributes. A minimum of plain numbers is
+    a hash aggregate, so the play log isn't sorted; few rows are left for ``keep_first``.
+    """
+    rows = (silver_plays.where(F.col(key).isNotNull()).groupBy(key, *columns)
+            .agg(F.min(_play_place("played_at_local", "user_id")).alias("__place")))
+    return keep_first(rows, [key], [F.col("__place")], carry=columns)
 
 
 TRACK_ATTRIBUTES = ["song_name", "artist_id", "album_id", "song_duration_sec"]

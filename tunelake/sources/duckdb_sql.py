@@ -110,6 +110,16 @@ WITH {SAVED_LIBRARY_CTE}
 SELECT * FROM saved_library
 """
 
+SAVED_TRACK_PLAYS = f"""
+WITH {SAVED_LIBRARY_CTE}
+SELECT s.user_id, s.track_id, s.track_name, s.artist_name, s.added_at, count(p.track_id) AS total_plays,
+       CASE WHEN s.added_at IS NOT NULL THEN count(*) FILTER (WHERE p.played_at_utc >= s.added_at) END AS plays_since_saved,
+       max(p.played_at_utc) AS last_played_at_utc
+FROM saved_library s
+LEFT JOIN play_log p ON p.user_id = s.user_id AND trim(p.track_id, ' ') = trim(s.track_id, ' ')
+GROUP BY s.user_id, s.track_id, s.track_name, s.artist_name, s.added_at
+"""
+
 PLAYS_AFTER_CURSOR = """
 SELECT user_id, played_at_utc, played_date_utc, song_name, artist_name, song_duration_ms, song_link,
        album_art_link, album_name, album_id, artist_id, track_id, last_updated_datetime_utc

@@ -27,12 +27,17 @@ KEY = ["user_id", "played_date_local"]
 
 
 def day_deltas(plays: DataFrame, tracks: DataFrame, tz: str) -> DataFrame:
-    """Plays and summed matched seconds per listener and local day."""
+    """Plays and summed matched seconds per listener and local day.
+
+    Plays are counted per track before the join, so a hot track sends few rows to it.
+    """
     t = tracks.select(F.col("track_id").alias("__t"), "song_duration_sec")
     keyed = plays.select("user_id", F.to_date(utc_to_local("played_at_utc", tz)).alias("played_date_local"),
                          trim_spaces("track_id").alias("__t"))
-    return (keyed.join(t, "__t", "left").groupBy(*KEY)
-            .agg(F.count(F.lit(1)).alias("total_plays"), F.sum("song_duration_sec").alias("seconds")))
+    counts = keyed.groupBy(*KEY, "__t").agg(F.count(F.lit(1)).alias("__plays"))
+    return (counts.join(t, "__t", "left").groupBy(*KEY)
+            .agg(F.sum("__plays").alias("total_plays"),
+                 F.sum(F.col("__plays").cast("decimal(18,0)") * F.col("song_duration_sec")).alias("seconds")))
 
 
 def _add(a: str, b: str):
