@@ -45,6 +45,7 @@ CASES = {
     "genre_diversity": op_sql.GENRE_DIVERSITY,
     "artist_fan_ranks": op_sql.ARTIST_FAN_RANKS,
     "saved_track_plays": src_sql.SAVED_TRACK_PLAYS,
+    "library_changes": src_sql.LIBRARY_CHANGES,
     "match_previews": op_sql.MATCH_PREVIEWS,
     "enrich_top_songs": op_sql.ENRICH_TOP_SONGS,
     "top_song_per_artist": op_sql.TOP_SONG_PER_ARTIST,

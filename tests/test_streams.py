@@ -103,7 +103,7 @@ def _fold(genres, images, docs):
     for d in sorted(docs, key=lambda d: (d.fetched_at, d.artist_id)):
         at = d.fetched_at.astimezone(dt.timezone.utc).replace(tzinfo=None)
         old = g.get(d.artist_id, (None, None, None))
-        g[d.artist_id] = (d.name, d.genres[0] if d.genres else old[1], at)
+        g[d.artist_id] = (d.name, d.genres[0] if d.genres and d.genres[0] is not None else old[1], at)
         i[d.artist_id] = (d.images[0].url if d.images else None, at)
     return (normalize([(k, *v) for k, v in g.items()]), normalize([(k, *v) for k, v in i.items()]))
 
@@ -127,3 +127,5 @@ def test_artist_upserts_fold_in_any_arrival_order(spark, scratch):
                            read_table(spark, root, "image_store").collect(), docs.collect())
     assert spark_rows(got) == want_g
     assert spark_rows(artist_upserts.current_images(store)) == want_i
+    # Other jobs find the new rows in the tables they read.
+    assert spark_rows(store.read("genre_store").select(*artist_upserts.GENRE_COLUMNS)) == want_g

@@ -239,6 +239,11 @@ def saved_track_plays(spark: SparkSession, root: str) -> DataFrame:
     return reports.saved_track_plays(_saved_library(spark, root), _t(spark, root, "play_log"))
 
 
+def library_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks added to and removed from saved libraries, from snapshot to snapshot."""
+    return reports.library_changes(_t(spark, root, "library_pages"))
+
+
 def monthly_genre_artists(spark: SparkSession, root: str) -> DataFrame:
     """Plays and minutes per listener, local month, genre and artist."""
     s = _listening(spark, root, track_attributes=LENGTH_ONLY)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tunelake.functions.measures import minutes_from_seconds
 from tunelake.functions.text import UNKNOWN_GENRE, trim_spaces
 from tunelake.operators.keys import keep_first
+from tunelake.sources.library import SNAPSHOT, kept_pages, page_items
 
 MINUTES = "total_minutes_listened"
 
@@ -270,6 +271,29 @@ def saved_track_plays(saved: DataFrame, play_log: DataFrame) -> DataFrame:
              F.when(F.col("added_at").isNotNull(), F.col("since")).alias("plays_since_saved"), "last_played_at_utc")
 
 
+def library_changes(pages: DataFrame) -> DataFrame:
+    """Tracks added to and removed from each listener's library since the previous snapshot.
+
+    A listener's first snapshot gives no rows, and neither does a track that only moved, was
+    renamed or was saved again. The name is the one at the track's first place in the snapshot
+    that has it. Each snapshot's tracks are set against the snapshot itself and the next one;
+    what then stands on one side alone has changed.
+    """
+    order = Window.partitionBy("user_id").orderBy("snapshot_at")
+    at = F.col("snapshot_at")
+    snapshots = pages.select(*SNAPSHOT).dropna().distinct().select(
+        *SNAPSHOT, F.when(F.lag(at).over(order).isNotNull(), at).alias("added"), F.lead(at).over(order).alias("removed"))
+    place = F.struct("page_offset", "item_pos", "track_name")
+    tracks = (page_items(kept_pages(pages)).withColumn("track_id", trim_spaces("track_id")).where("track_id IS NOT NULL")
+              .groupBy(*SNAPSHOT, "track_id").agg(F.min(place)["track_name"].alias("track_name")))
+    sides = tracks.join(snapshots, SNAPSHOT).select("user_id", "track_id", "track_name", F.explode(F.array(
+        *(F.struct(F.col(side).alias("snapshot_at"), F.lit(side).alias("change")) for side in ("added", "removed")))).alias("side"))
+    return (sides.select("user_id", "side.snapshot_at", "track_id", "side.change", "track_name").where(at.isNotNull())
+            .groupBy(*SNAPSHOT, "track_id").agg(F.count("*").alias("sides"), F.min("change").alias("change"),
+                                                F.min("track_name").alias("track_name"))
+            .where("sides = 1").drop("sides"))
+
+
 def monthly_genre_artists(fact: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Plays and minutes per listener, local month, genre and artist; no top-N cut."""
     t, a = tracks.alias("t"), artists.alias("a")

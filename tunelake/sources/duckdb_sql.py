@@ -120,6 +120,26 @@ LEFT JOIN play_log p ON p.user_id = s.user_id AND trim(p.track_id, ' ') = trim(s
 GROUP BY s.user_id, s.track_id, s.track_name, s.artist_name, s.added_at
 """
 
+LIBRARY_CHANGES = f"""
+WITH {PAGE_ITEMS_CTE},
+snapshots AS (
+  SELECT user_id, snapshot_at, lag(snapshot_at) OVER (PARTITION BY user_id ORDER BY snapshot_at) AS previous
+  FROM (SELECT DISTINCT user_id, snapshot_at FROM library_pages WHERE user_id IS NOT NULL AND snapshot_at IS NOT NULL)),
+tracks AS (
+  SELECT user_id, snapshot_at, trim(track_id, ' ') AS track_id,
+         first(track_name ORDER BY page_offset, item_pos) AS track_name
+  FROM page_items WHERE kept AND track_id IS NOT NULL GROUP BY ALL)
+SELECT s.user_id, s.snapshot_at, t.track_id, 'added' AS change, t.track_name
+FROM snapshots s JOIN tracks t USING (user_id, snapshot_at)
+WHERE s.previous IS NOT NULL AND NOT EXISTS (
+  FROM tracks o WHERE o.user_id = s.user_id AND o.snapshot_at = s.previous AND o.track_id = t.track_id)
+UNION ALL
+SELECT s.user_id, s.snapshot_at, t.track_id, 'removed', t.track_name
+FROM snapshots s JOIN tracks t ON t.user_id = s.user_id AND t.snapshot_at = s.previous
+WHERE NOT EXISTS (
+  FROM tracks o WHERE o.user_id = s.user_id AND o.snapshot_at = s.snapshot_at AND o.track_id = t.track_id)
+"""
+
 PLAYS_AFTER_CURSOR = """
 SELECT user_id, played_at_utc, played_date_utc, song_name, artist_name, song_duration_ms, song_link,
        album_art_link, album_name, album_id, artist_id, track_id, last_updated_datetime_utc

@@ -1,10 +1,10 @@
 """Artist genres and images kept current as catalog documents stream in.
 
-Documents are folded into the stored tables one at a time in fetched_at order. The fold
-is kept order-independent: each row remembers the fetch time of the document that last
-set it (and, for genres, of the last document that carried one), and a document only
-applies when it is newer. So late documents, batch boundaries and replays after a
-restart all lead to the same final tables.
+Documents are folded into ``genre_store`` and ``image_store``, which other jobs read, one at
+a time in fetched_at order. The fold is kept order-independent: the table
+``artist_fetch_times`` remembers when the latest document of each artist was fetched (and
+the latest that carried a genre), and a document only applies when it is newer. So late
+documents, batch boundaries and replays after a restart all lead to the same final tables.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from tunelake.streaming.common import landed_stream, run_available
 from tunelake.streaming.play_ingest import batch_tag
 
 GENRE_COLUMNS = ["artist_id", "artist_name", "artist_genre", "last_updated_datetime_utc"]
+FETCH_TIMES = "artist_fetch_times"
 IMAGE_COLUMNS = ["artist_id", "artist_image_link", "last_updated_datetime_utc"]
 
 
@@ -28,10 +29,13 @@ def _newer(new: str, old: str):
 
 
 def fold_genres(state: DataFrame, docs: DataFrame) -> DataFrame:
-    """Apply a batch of documents to genre state with fold columns doc_at, genre_at."""
+    """Apply a batch of documents to genre state with fold columns doc_at, genre_at.
+
+    A document whose first genre is missing or NULL leaves the genre as it is.
+    """
     stamped = docs.select("artist_id", "name", "genres", instant_to_utc("fetched_at").alias("at"))
     latest = keep_first(stamped.select("artist_id", "name", "at"), ["artist_id"], desc_time("at"))
-    with_genre = keep_first(stamped.where(F.size("genres") > 0)
+    with_genre = keep_first(stamped.where(F.get("genres", 0).isNotNull())
                             .select("artist_id", F.get("genres", 0).alias("genre"), F.col("at").alias("gat")),
                             ["artist_id"], desc_time("gat"))
     merged = (state.join(latest, "artist_id", "full_outer").join(with_genre, "artist_id", "left"))
@@ -62,36 +66,44 @@ def fold_images(state: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def latest_fetches(times: DataFrame, docs: DataFrame) -> DataFrame:
+    """Fetch times with those of a batch of documents; applying a batch again changes nothing."""
+    at = instant_to_utc("fetched_at")
+    new = docs.select("artist_id", at.alias("doc_at"), F.when(F.get("genres", 0).isNotNull(), at).alias("genre_at"))
+    return times.unionByName(new).groupBy("artist_id").agg(F.max("doc_at").alias("doc_at"), F.max("genre_at").alias("genre_at"))
+
+
 def upsert_batch(store: TableStore, docs: DataFrame, batch_id: int) -> None:
+    """Fold a micro-batch into both tables, then note its fetch times.
+
+    The times go last: a batch cut short finds the old ones when it is replayed.
+    """
     tag = batch_tag(batch_id)
     docs = docs.persist()
     try:
-        if not store.has_tag("artist_genre_state", tag):
-            store.replace("artist_genre_state", fold_genres(store.read("artist_genre_state"), docs), tag=tag)
-        if not store.has_tag("artist_image_state", tag):
-            store.replace("artist_image_state", fold_images(store.read("artist_image_state"), docs), tag=tag)
+        times = store.read(FETCH_TIMES)
+        if not store.has_tag("genre_store", tag):
+            genres = store.read("genre_store").select(*GENRE_COLUMNS).join(times, "artist_id", "left")
+            store.replace("genre_store", fold_genres(genres, docs).select(*GENRE_COLUMNS), tag=tag)
+        if not store.has_tag("image_store", tag):
+            images = store.read("image_store").select(*IMAGE_COLUMNS).join(times.drop("genre_at"), "artist_id", "left")
+            store.replace("image_store", fold_images(images, docs).select(*IMAGE_COLUMNS), tag=tag)
+        if not store.has_tag(FETCH_TIMES, tag):
+            store.replace(FETCH_TIMES, latest_fetches(times, docs), tag=tag)
     finally:
         docs.unpersist()
 
 
-def _seed(store: TableStore) -> None:
-    if not store.exists("artist_genre_state"):
-        store.replace("artist_genre_state", store.read("genre_store").select(
-            *GENRE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("doc_at"),
-            F.lit(None).cast("timestamp_ntz").alias("genre_at")))
-    if not store.exists("artist_image_state"):
-        store.replace("artist_image_state", store.read("image_store").select(
-            *IMAGE_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("doc_at")))
-
-
 def stream_artist_upserts(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
                           max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Fold every landed artist document into genres and images; return the genre table."""
-    _seed(store)
+    if not store.exists(FETCH_TIMES):
+        store.replace(FETCH_TIMES, spark.createDataFrame(
+            [], "artist_id string, doc_at timestamp_ntz, genre_at timestamp_ntz"))
     stream = landed_stream(spark, landing, ARTIST_DOCS, fmt, max_files_per_trigger)
     run_available(stream, lambda df, batch_id: upsert_batch(store, df, batch_id), checkpoint)
-    return store.read("artist_genre_state").select(*GENRE_COLUMNS)
+    return store.read("genre_store").select(*GENRE_COLUMNS)
 
 
 def current_images(store: TableStore) -> DataFrame:
-    return store.read("artist_image_state").select(*IMAGE_COLUMNS)
+    return store.read("image_store").select(*IMAGE_COLUMNS)

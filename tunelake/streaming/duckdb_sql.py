@@ -17,7 +17,7 @@ WITH latest AS (
 latest_genre AS (
   SELECT * FROM (SELECT artist_id, genres[1] AS genre,
                         row_number() OVER (PARTITION BY artist_id ORDER BY fetched_at DESC) AS rn
-                 FROM artist_docs WHERE len(genres) > 0) WHERE rn = 1)
+                 FROM artist_docs WHERE genres[1] IS NOT NULL) WHERE rn = 1)
 SELECT coalesce(l.artist_id, s.artist_id) AS artist_id,
        CASE WHEN l.artist_id IS NOT NULL THEN l.name ELSE s.artist_name END AS artist_name,
        CASE WHEN g.artist_id IS NOT NULL THEN g.genre ELSE s.artist_genre END AS artist_genre,
