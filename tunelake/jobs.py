@@ -516,5 +516,7 @@ def approx_top_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_missing_genres(spark: SparkSession, root: str) -> DataFrame:
     """Predicted genres of played artists whose stored genre is missing or Unknown."""
-    return genre_model.predict_missing_genres(_t(spark, root, "play_log"),
-                                              clean.clean_genres(_t(spark, root, "genre_store")))
+    play_log = _t(spark, root, "play_log")
+    listed = loads.catalog_genre_batch(play_log, _t(spark, root, "artist_docs"))
+    return genre_model.predict_missing_genres(play_log, clean.clean_genres(_t(spark, root, "genre_store")),
+                                              clean.clean_genres(listed))
