@@ -1,15 +1,15 @@
 """Language-model scores from a weighted backoff automaton.
 
-The model is an interpolated word model. Frequent words have states, and so do pairs of them
-that begin frequent triples; an arc adds the log probability of the next word after the
-state's words. Where a state has no arc for a word, its failure arc adds a backoff weight and
-leads to the state of the shorter context. The root knows every word of the corpus by its
-count, and spells out others letter by letter, so no text is impossible.
-
-Counts of all words stay in a distributed table. Documents are dealt into blocks, and each
-block is joined with the counts of just its own words before its texts are traversed. Only the
-automaton is sent everywhere. Words and word runs enter it by their share of all tokens, which
-bounds its size whatever the corpus.
+The model is an interpolated word model. Its states are the words and the pairs of words of
+the corpus; an arc adds the log probability of the next word after the state's words. Where a
+state has no arc for a word, its failure arc adds a backoff weight and leads to the state of
+the shorter context. The root knows every word of the corpus by its count, and spells out
+others letter by letter, so no text is impossible.
+
+Every run of two or three words that occurs at least twice has an arc, so the model grows with
+the corpus. It is never in one place: runs are named by hashes and dealt into parts by them.
+Documents are dealt into blocks, each block asks the parts for just the runs that it holds,
+and the answers are the automaton that its texts are traversed with.
 """
 
 from __future__ import annotations
@@ -26,15 +26,13 @@ from tunelake.llm import labelled
 from tunelake.llm import words as w
 from tunelake.llm.shared import keep
 
-#: Least share of all tokens for words with a state, which are at most 100,000, and for runs of
-#: two or three of them, which are at most 200,000 of each length.
-WORD_SHARE, RUN_SHARE = 1e-5, 5e-6
-#: Text of one block of documents, in bytes.
-BLOCK_BYTES = 16 << 20
-#: Taken off every word count for words not met yet, and pseudo-counts of the shorter context.
-DISCOUNT, PRIOR, SPELL_PRIOR = 0.5, 20.0, 5.0
-#: Standard deviations by which a run must be more frequent than its shorter context makes it.
-SURPRISE = 4.0
+#: Least count of runs of two and three words in the model.
+LEAST = 2
+#: Text of one block of documents, and text whose runs make up one part of the model, in bytes.
+BLOCK_BYTES, PART_BYTES = 16 << 20, 8 << 20
+#: Taken off every word count for words not met yet, off every run's count for runs not met
+#: yet, and pseudo-counts of the shorter context.
+DISCOUNT, RUN_DISCOUNT, PRIOR, SPELL_PRIOR = 0.5, 0.75, 20.0, 5.0
 
 #: The hash that stands for the end of a text, and its spelling, a byte that no text holds.
 END = int(w.mix(np.array([1], dtype=np.uint64)).view(np.int64)[0])
@@ -118,178 +116,212 @@ def _count_spelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(n)], ["run", "n"])
 
 
-def _count_runs(frequent: np.ndarray):
-    """Runs of two and three frequent words: their places in ``frequent`` plus 1, 20 bits each."""
+def _sequence(block: w.Block) -> tuple[np.ndarray, np.ndarray, w.Spans]:
+    """Hashes of all tokens, where each text's tokens begin, and spans. Each text gets one more token for its end."""
+    at, h = _tokens(block)
+    return np.insert(h, at.first[1:], np.array([END]).view(np.uint64)[0]), at.first + np.arange(len(at.first)), at
+
+
+def _runs(h: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Of words, pairs and triples: their hashes, those of the words before the last (0: none), and where they begin."""
+    before = np.zeros(len(h), np.uint64)
+    for width in (1, 2, 3):
+        run = h if width == 1 else w.chain(h, width)
+        whole = np.flatnonzero(w.in_one_text(first, width, len(h)))
+        yield run[whole], before[whole], whole
+        before = run
+
+
+def _deal(parts: int, key: np.ndarray, **values: np.ndarray) -> dict[str, pa.Array]:
+    """Sorted hashes, and values of 8 bytes that belong to them, as one row for each part that has any."""
+    part = ((key >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    edges = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(key)]), len(key))
+    ends = pa.py_buffer((edges * 8).astype(np.int32))
+    return {"part": pa.array(part[edges[:-1]].astype(np.int64))} | {
+        name: pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, ends, pa.py_buffer(np.ascontiguousarray(x))])
+        for name, x in {"key": key, **values}.items()}
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _sums(key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the place of one row of each, and their sums of ``n``."""
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    return key[first], order[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
+
+
+def _count_runs(parts: int):
+    """The runs of a task's texts with their counts, a block at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in w.blocks(batch.column("text"), BLOCK_BYTES):
-                number, first, _, _ = _numbered(block, frequent)
-                two = (number[:-1] << 20) | number[1:]
-                whole = (number[:-1] > 0) & (number[1:] > 0) & w.in_one_text(first, 2, len(number))
-                three = (number[:-2] << 40) | two[1:]
-                longer = whole[:-1] & whole[1:]
-                key, n = np.unique(np.concatenate([two[whole], three[longer]]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["run", "n"])
+                h, first, _ = _sequence(block)
+                for key, before, _ in _runs(h, first):
+                    key, place, n = _sums(key, np.ones(len(key), np.int64))
+                    yield pa.RecordBatch.from_pydict(_deal(parts, key, before=before[place], n=n))
 
     return run
 
 
-def _numbered(block: w.Block, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, w.Spans]:
-    """Every token's place in ``frequent`` plus 1 (0: not in it), where each text's tokens begin, hashes and spans.
+def _add_up(part: pa.Table) -> pa.Table:
+    """One part's runs with their counts in the whole corpus; words stay whatever their count."""
+    before = _joined(part["before"], np.uint64)
+    key, place, n = _sums(_joined(part["key"], np.uint64), _joined(part["n"], np.int64))
+    before = before[place]
+    stay = (n >= LEAST) | (before == 0)
+    return pa.table({"part": part["part"][:1], "key": [key[stay].tobytes()], "before": [before[stay].tobytes()],
+                     "n": [n[stay].tobytes()]})
 
-    Each text gets one more token for its end.
-    """
-    at, h = _tokens(block)
-    h = np.insert(h.view(np.int64), at.first[1:], END)
-    slot = np.searchsorted(frequent, h)
-    number = np.where(np.append(frequent, 0)[slot] == h, slot + 1, 0) if len(frequent) else np.zeros(len(h), np.int64)
-    return number, at.first + np.arange(len(at.first)), h, at
+
+def _weigh_contexts(parts: int):
+    """For each context, the discounted counts of a part's runs that continue it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for before, n in zip(batch.column("before").to_pylist(), batch.column("n").to_pylist(), strict=True):
+                before, n = np.frombuffer(before, np.uint64), np.frombuffer(n, np.int64)
+                key, _, after = _sums(before[before != 0], n[before != 0] - RUN_DISCOUNT)
+                yield pa.RecordBatch.from_pydict(_deal(parts, key, after=after))
+
+    return run
+
+
+def _add_contexts(part: pa.Table, contexts: pa.Table) -> pa.Table:
+    key = _joined(part["key"], np.uint64)
+    context, _, weight = _sums(_joined(contexts["key"], np.uint64), _joined(contexts["after"], np.float64))
+    after = np.zeros(len(key))
+    after[np.searchsorted(key, context)] = weight  # a context is at least as frequent as what continues it
+    return part.select(["part", "key", "n"]).append_column("after", pa.array([after.tobytes()]))
 
 
 @dataclass
-class Automaton:
-    """States are numbered; arcs lead from a state and a frequent word to a state."""
+class Model:
+    """What every task needs to know of the corpus; the runs stay in their parts."""
 
-    words: np.ndarray
-    arcs: list[dict[int, tuple[float, int]]]
-    fail: list[int]
-    back: list[float]
     total: int
     distinct: int
     spelling: Spelling
+    parts: int
 
     def root(self, count: np.ndarray, spelled: np.ndarray) -> np.ndarray:
         """Log10 probabilities of words without context, from their counts and spelling."""
         return np.log10((np.maximum(count - DISCOUNT, 0) + DISCOUNT * self.distinct * 10.0 ** spelled) / max(self.total, 1)
                         ) if self.total else spelled
 
-    def traverse(self, number: list[int], alone: list[float]) -> float:
-        """The log10 probability of one text: places of its words, and their values at the root."""
-        arcs, fail, back, at, score = self.arcs, self.fail, self.back, 0, 0.0
-        for word, value in zip(number, alone, strict=True):
-            while at:
-                arc = arcs[at].get(word)
-                if arc is not None:
-                    break
-                score += back[at]
-                at = fail[at]
-            if at:
-                score += arc[0]
-                at = arc[1]
-            else:
-                score += value
-                at = word  # a frequent word's state has its place as number; 0 is the root
-        return score
-
-
-def build(frequent: np.ndarray, count: np.ndarray, alone: np.ndarray, runs: np.ndarray, n: np.ndarray, total: int,
-          distinct: int, spelling: Spelling) -> Automaton:
-    """The automaton of runs of two and three frequent words with their counts.
-
-    A run gets an arc only if it is clearly more frequent than the shorter context predicts;
-    the others would add noise.
-    """
-    size = len(frequent)
-    arcs: list[dict[int, tuple[float, int]]] = [{} for _ in range(size + 1)]
-    fail, back = [0] * (size + 1), [0.0] * (size + 1)
-    mask = (1 << 20) - 1
-    share = 10 ** alone
-
-    def surprising(c: int, expected: float) -> bool:
-        return c > expected + SURPRISE * (expected + 1) ** 0.5
-
-    pairs = {r: c for r, c in zip(runs.tolist(), n.tolist(), strict=True)
-             if r >> 40 == 0 and surprising(c, count[(r >> 20) - 1] * share[(r & mask) - 1])}
-    triples: dict[int, list[tuple[int, int]]] = {}
-    for r, c in zip(runs.tolist(), n.tolist(), strict=True):
-        pair, after = r >> 20, r & mask
-        if r >> 40 and pair in pairs and surprising(c, pairs[pair] * max(
-                share[after - 1], pairs.get((pair & mask) << 20 | after, 0) / count[(pair & mask) - 1])):
-            triples.setdefault(pair, []).append((after, c))
-    state = {pair: size + 1 + k for k, pair in enumerate(triples)}
-    follow: dict[int, list[tuple[int, int]]] = {}
-    for pair, c in pairs.items():
-        follow.setdefault(pair >> 20, []).append((pair & mask, c))
-    low: dict[int, float] = {}
-    for first, after in follow.items():
-        whole = count[first - 1] + PRIOR
-        rest = 1 - sum(c for _, c in after) / whole
-        back[first] = float(np.log10(rest))
-        for word, c in after:
-            low[first << 20 | word] = p = c / whole + rest * 10 ** alone[word - 1]
-            arcs[first][word] = (float(np.log10(p)), state.get(first << 20 | word, word))
-    for pair, number in state.items():
-        whole = pairs[pair] + PRIOR
-        rest = 1 - sum(c for _, c in triples[pair]) / whole
-        second = pair & mask
-        arcs.append({})
-        fail.append(second)
-        back.append(float(np.log10(rest)))
-        for word, c in triples[pair]:
-            shorter = low.get(second << 20 | word)
-            if shorter is None:
-                shorter = 10 ** (back[second] + alone[word - 1])
-            arcs[number][word] = (float(np.log10(c / whole + rest * shorter)), state.get(second << 20 | word, word))
-    return Automaton(frequent, arcs, fail, back, total, distinct, spelling)
-
-
-def learn(documents: DataFrame) -> tuple[Automaton, DataFrame]:
-    """The automaton of the column ``text``, and the count ``n`` of every ``word`` (a hash)."""
+
+@dataclass
+class Automaton:
+    """Runs by hash, in order, with their counts and the discounted counts of what continues them."""
+
+    key: np.ndarray
+    n: np.ndarray
+    after: np.ndarray
+
+    @classmethod
+    def of(cls, answers: pa.Table) -> Automaton:
+        key = _joined(answers["key"], np.uint64)
+        order = np.argsort(key)
+        return cls(key[order], _joined(answers["n"], np.int64)[order], _joined(answers["after"], np.float64)[order])
+
+    def find(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts and continuations of runs, 0 for those not in the model."""
+        if not len(self.key):
+            return np.zeros(len(key), np.int64), np.zeros(len(key))
+        slot = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        known = self.key[slot] == key
+        return np.where(known, self.n[slot], 0), np.where(known, self.after[slot], 0)
+
+    def traverse(self, h: np.ndarray, first: np.ndarray, alone: np.ndarray) -> np.ndarray:
+        """The log10 probability of every token, from those at the root.
+
+        The state before a token depends on the two tokens before it alone, so all texts take
+        their steps at once: first from the states of one word, then from those of two.
+        """
+        out = alone.copy()
+        n, after = self.find(h)
+        for width in (2, 3):
+            run = w.chain(h, width)
+            at = np.flatnonzero(w.in_one_text(first, width, len(h)))
+            follows, further = self.find(run)
+            whole = n[at] + PRIOR
+            rest = 1 - after[at] / whole
+            lower = out[at + width - 1]
+            arc = follows[at] > 0
+            step = np.log10(rest) + lower
+            step[arc] = np.log10((follows[at] - RUN_DISCOUNT)[arc] / whole[arc] + rest[arc] * 10 ** lower[arc])
+            out[at + width - 1] = step
+            n, after = follows, further
+        return out
+
+
+def _text_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+
+
+def learn(documents: DataFrame) -> tuple[Model, DataFrame]:
+    """The model of the column ``text``, and its runs: their hashes, counts and continuations by part."""
     vocabulary = keep(documents.mapInArrow(_count_words, "word bigint, spelled binary, n bigint")
                       .groupBy("word", "spelled").agg(F.sum("n").alias("n")).where("n > 0"), "vocabulary")
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
     letters = (vocabulary.mapInArrow(_count_spelling, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
                .toArrow())
     spelling = Spelling.fit(letters["run"].to_numpy(), letters["n"].to_numpy())
-    own = vocabulary.where(F.col("n") >= max(3.0, WORD_SHARE * size.total)).toArrow().sort_by("word")
-    frequent, count = own["word"].to_numpy(), own["n"].to_numpy()
-    spelled = own["spelled"].to_pylist()
-    runs = (documents.mapInArrow(_count_runs(frequent), "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= max(2.0, RUN_SHARE * size.total)).toArrow())
-    model = Automaton(frequent, [], [], [], size.total, size.distinct, spelling)
-    alone = model.root(count, _spell(spelling, spelled))
-    return build(frequent, count, alone, runs["run"].to_numpy(), runs["n"].to_numpy(), size.total, size.distinct,
-                 spelling), vocabulary.select("word", "n")
+    parts = _text_bytes(documents) // PART_BYTES + 1
+    kind = "part bigint, key binary, before binary, n binary"
+    runs = keep(documents.mapInArrow(_count_runs(parts), kind).groupBy("part").applyInArrow(_add_up, kind), "runs")
+    contexts = runs.select("before", "n").mapInArrow(_weigh_contexts(parts), "part bigint, key binary, after binary")
+    runs = keep(runs.groupBy("part").cogroup(contexts.groupBy("part"))
+                .applyInArrow(_add_contexts, "part bigint, key binary, n binary, after binary"), "model")
+    return Model(size.total, size.distinct, spelling, parts), runs
 
 
-def _spell(spelling: Spelling, words: list[bytes]) -> np.ndarray:
-    """The end of a text has no spelling; it counts as one of the distinct words."""
-    letters = [b"" if x == _END_BYTES else x for x in words]
-    return spelling.log10(np.frombuffer(b"".join(letters), np.uint8), np.fromiter(map(len, letters), np.int64, len(letters)))
+MEASURES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-MEASURES = "n_tokens bigint, n_known bigint, base_score double, score double"
+def _answer(asked: pa.Table, part: pa.Table) -> pa.Table:
+    """What a part knows of the runs that each block asks for."""
+    own = Automaton(*(_joined(part[x], t) for x, t in (("key", np.uint64), ("n", np.int64), ("after", np.float64))))
+    out = []
+    for block, key in zip(asked["block"].to_pylist(), asked["key"].to_pylist(), strict=True):
+        key = np.frombuffer(key, np.uint64)
+        n, after = own.find(key)
+        out.append((block, *(x[n > 0].tobytes() for x in (key, n, after))))
+    return pa.table(dict(zip(("block", "key", "n", "after"), map(list, zip(*out, strict=True)), strict=True)) if out else {
+        "block": pa.array([], pa.int64()), **{x: pa.array([], pa.binary()) for x in ("key", "n", "after")}})
 
 
-def score(documents: DataFrame, model: Automaton, counts: DataFrame, id_column: str = "doc_id",
+def score(documents: DataFrame, model: Model, runs: DataFrame, id_column: str = "doc_id",
           text_column: str = "text") -> DataFrame:
     """Every row's id, tokens (its end included), tokens met in learning, and two log10 probabilities.
 
     ``base_score`` is that of counts alone with 0.1 added to each, ``score`` the automaton's.
     A null text counts as empty: it has only its end.
     """
-    spark = documents.sparkSession
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    rows = rows.select("id", "text", F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block"))
+    rows = rows.select("id", "text", F.pmod(F.xxhash64("id", "text"), F.lit(_text_bytes(rows) // BLOCK_BYTES + 1)).alias("block"))
     kind = rows.schema["id"].dataType.simpleString()
-    shared = spark.sparkContext.broadcast(model)
-
-    def wanted(part: pa.Table) -> pa.Table:
-        words = [np.unique(_tokens(b)[1]) for b in w.blocks(part["text"].combine_chunks(), BLOCK_BYTES)]
-        words = np.unique(np.concatenate([*words, np.array([END]).view(np.uint64)])).view(np.int64)
-        return pa.table({"block": np.full(len(words), part["block"][0].as_py()), "word": words})
-
-    def measure(part: pa.Table, known: pa.Table) -> pa.Table:
-        own = shared.value
-        order = np.argsort(known["word"].to_numpy()) if known.num_rows else np.zeros(0, np.int64)
-        words = np.append(known["word"].to_numpy()[order], np.iinfo(np.int64).max)
-        numbers = np.append(known["n"].to_numpy()[order], 0)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def ask(part: pa.Table) -> pa.Table:
+        out = []
+        for block in w.blocks(part["text"].combine_chunks(), 2 * BLOCK_BYTES):
+            h, first, _ = _sequence(block)
+            for key, _, _ in _runs(h, first):
+                key = np.sort(key)
+                key = key[np.append(True, key[1:] != key[:-1])[:len(key)]]
+                out.append(pa.table(_deal(shared.value.parts, key)))
+        out = pa.concat_tables(out)
+        return out.append_column("block", pa.array(np.full(len(out), part["block"][0].as_py())))
+
+    def measure(part: pa.Table, answers: pa.Table) -> pa.Table:
+        own, automaton = shared.value, Automaton.of(answers)
         out = []
         for block in w.blocks(part["text"].combine_chunks()):
-            number, first, h, at = _numbered(block, own.words)
-            slot = np.searchsorted(words, h)
-            n = np.where(words[slot] == h, numbers[slot], 0)
+            h, first, at = _sequence(block)
+            n, _ = automaton.find(h)
             distinct, place, which = np.unique(h, return_index=True, return_inverse=True)
             # Where the block's words stand; an end has no letters.
             begin = np.insert(at.start, at.first[1:], 0)[place]
@@ -297,25 +329,26 @@ def score(documents: DataFrame, model: Automaton, counts: DataFrame, id_column:
             spelled = own.spelling.log10(w.gather(w.LOWER[block.data], begin, length), length)
             alone = own.root(n[place], spelled)[which]
             base = np.log10((n + 0.1) / (own.total + 0.1 * (own.distinct + 1)))
-            number, alone = number.tolist(), alone.tolist()
             out.append(pa.table({
                 "id": part["id"].slice(block.lo, block.hi - block.lo), "n_tokens": np.diff(first),
                 "n_known": np.add.reduceat((n > 0).astype(np.int64), first[:-1]),
                 "base_score": np.add.reduceat(base, first[:-1]),
-                "score": [own.traverse(number[a:b], alone[a:b]) for a, b in zip(first, first[1:], strict=False)]}))
+                "score": np.add.reduceat(automaton.traverse(h, first, alone), first[:-1])}))
         return pa.concat_tables(out) if out else pa.table({x: pa.array([], t) for x, t in (
             ("id", part["id"].type), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
             ("score", pa.float64()))})
 
-    known = rows.groupBy("block").applyInArrow(wanted, "block bigint, word bigint").join(counts, "word")
-    return (rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(measure, f"id {kind}, {MEASURES}")
+    asked = rows.groupBy("block").applyInArrow(ask, "part bigint, key binary, block bigint")
+    answers = (asked.groupBy("part").cogroup(runs.groupBy("part"))
+               .applyInArrow(_answer, "block bigint, key binary, n binary, after binary"))
+    return (rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(measure, f"id {kind}, {MEASURES}")
             .withColumnRenamed("id", id_column))
 
 
 def evaluate(documents: DataFrame) -> DataFrame:
     """Score every document with a model of those outside the held-out fold (one in ten)."""
     held_out = labelled.fold("doc_id", 10)
-    model, counts = learn(documents.where(~held_out).select(F.col("text").cast("string").alias("text")))
-    return score(documents, model, counts).select(
+    model, runs = learn(documents.where(~held_out).select(F.col("text").cast("string").alias("text")))
+    return score(documents, model, runs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("bigint").alias("train_tokens"),
         "base_score", "score")
