@@ -76,6 +76,7 @@ def _measure_block(block: w.Block) -> dict[str, np.ndarray | pa.Array]:
     running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lower * steps[:total], dtype=np.uint64)])
     line_hash = w.mix((running[stop] - running[start]) * w._power(w._INVERSE, total + 1)[start])
     line_first = np.searchsorted(line_text, np.arange(n + 1))
+    letters = np.append(0, np.cumsum(at.end - at.start))
 
     # The smallest window hash; a text of fewer than three words has that of all its words.
     low = w.chain(lower, 3)
@@ -87,8 +88,8 @@ def _measure_block(block: w.Block) -> dict[str, np.ndarray | pa.Array]:
 
     lists = pa.ListArray.from_arrays(
         pa.array(line_first, pa.int32()),
-        pa.StructArray.from_arrays([pa.array(line_hash.view(np.int64)), pa.array(stop - start, pa.int64())],
-                                   ["line", "words"]))
+        pa.StructArray.from_arrays([pa.array(line_hash.view(np.int64)), pa.array(stop - start, pa.int64()),
+                                    pa.array(letters[stop] - letters[start], pa.int64())], ["line", "words", "size"]))
     return {
         "n_words": np.diff(at.first),
         "word_chars": _per_text(characters[at.end] - characters[at.start], at.first),
@@ -121,15 +122,16 @@ def _host(host_column: str) -> Column:
 
 
 def judge(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source",
-          min_words: int = 50, max_repeat_percent: int = 50, max_host_share: float = 0.1,
-          min_line_documents: int = 20, min_remaining: float = 0.5) -> DataFrame:
+          min_words: int = 50, max_repeat_percent: int = 50, min_line_documents: int = 20,
+          min_line_bytes: int = 16, min_remaining: float = 0.5) -> DataFrame:
     """One row per document row: its measures, the verdict and the lines to remove.
 
     A text of fewer than ``min_words`` words, or with more than ``max_repeat_percent`` in a
     hundred words inside repeated three-word windows, fails the base rules. A line is
-    boilerplate in a host when more than ``max_host_share`` of the host's distinct documents
-    hold it, and more than ``min_line_documents`` do. A document is also rejected when fewer
-    than ``min_remaining`` of its words remain without those lines.
+    boilerplate in a host when more than ``min_line_documents`` distinct documents of the host
+    hold it, however many the host has. Lines of fewer than ``min_line_bytes`` bytes without
+    white space are never boilerplate: short ones recur by chance. A document is also rejected
+    when fewer than ``min_remaining`` of its words remain without those lines.
 
     Columns: the id, ``key`` (equal for rows of equal host and text), the measures,
     ``removed`` (hashes of the boilerplate lines, null if none), ``base_failed``, ``kept``.
@@ -143,13 +145,12 @@ def judge(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
     kind = rows.schema["row"].dataType.simpleString()
     measured = keep(rows.mapInArrow(
         _measure, f"row {kind}, host string, " + ", ".join(f"{m} bigint" for m in MEASURES)
-        + ", fingerprint bigint, lines array<struct<line: bigint, words: bigint>>"), "line_rules")
+        + ", fingerprint bigint, lines array<struct<line: bigint, words: bigint, size: bigint>>"), "line_rules")
 
-    held = measured.select("host", "fingerprint", F.explode("lines.line").alias("line")).distinct()
-    hosts = (measured.select("host", "fingerprint").distinct().groupBy("host")
-             .agg((F.count("*") * max_host_share).alias("limit")))
+    held = (measured.select("host", "fingerprint", F.inline("lines")).where(F.col("size") >= min_line_bytes)
+            .select("host", "fingerprint", "line").distinct())
     boilerplate = (held.groupBy("host", "line").count().where(F.col("count") > min_line_documents)
-                   .join(hosts, "host").where(F.col("count") > F.col("limit")).select("host", "line"))
+                   .select("host", "line"))
     removed = (measured.select("row.nr", "host", F.inline("lines")).join(boilerplate, ["host", "line"])
                .groupBy("nr").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("removed")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
