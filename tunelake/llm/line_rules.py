@@ -5,8 +5,8 @@ are hashed after normalising them: lower case, white space collapsed. A line fou
 many distinct documents of its host is boilerplate. Boilerplate lines are removed, and a
 document that loses most of its words with them is rejected.
 
-Copies of one page don't make its lines boilerplate. Documents count as distinct by a
-fingerprint that near copies mostly share, the smallest hash of their three-word windows.
+Copies of one page don't make its lines boilerplate. Of the documents that hold a widely
+shared line, near copies are linked, and each group of them counts once.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.llm import near_dups
 from tunelake.llm import words as w
 from tunelake.llm.shared import keep
 
@@ -78,14 +79,6 @@ def _measure_block(block: w.Block) -> dict[str, np.ndarray | pa.Array]:
     line_first = np.searchsorted(line_text, np.arange(n + 1))
     letters = np.append(0, np.cumsum(at.end - at.start))
 
-    # The smallest window hash; a text of fewer than three words has that of all its words.
-    low = w.chain(lower, 3)
-    fingerprint = np.full(n, np.iinfo(np.uint64).max, dtype=np.uint64)
-    np.minimum.at(fingerprint, at.text[places], low[places])
-    short = np.diff(at.first) < 3
-    ends = at.first[1:][short], at.first[:-1][short]
-    fingerprint[short] = w.mix(running[ends[0]] - running[ends[1]])
-
     lists = pa.ListArray.from_arrays(
         pa.array(line_first, pa.int32()),
         pa.StructArray.from_arrays([pa.array(line_hash.view(np.int64)), pa.array(stop - start, pa.int64()),
@@ -96,7 +89,6 @@ def _measure_block(block: w.Block) -> dict[str, np.ndarray | pa.Array]:
         "n_symbols": _per_text(_SYMBOL[block.data], block.offsets),
         "n_dup_lines": _per_text(before, line_first),
         "n_repeat_words": _per_text(covered, at.first),
-        "fingerprint": fingerprint.view(np.int64),
         "lines": lists,
     }
 
@@ -129,7 +121,7 @@ def judge(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
     A text of fewer than ``min_words`` words, or with more than ``max_repeat_percent`` in a
     hundred words inside repeated three-word windows, fails the base rules. A line is
     boilerplate in a host when more than ``min_line_documents`` distinct documents of the host
-    hold it, however many the host has. Lines of fewer than ``min_line_bytes`` bytes without
+    hold it, however many the host has; near copies count as one. Lines of fewer than ``min_line_bytes`` bytes without
     white space are never boilerplate: short ones recur by chance. A document is also rejected
     when fewer than ``min_remaining`` of its words remain without those lines.
 
@@ -145,12 +137,17 @@ def judge(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
     kind = rows.schema["row"].dataType.simpleString()
     measured = keep(rows.mapInArrow(
         _measure, f"row {kind}, host string, " + ", ".join(f"{m} bigint" for m in MEASURES)
-        + ", fingerprint bigint, lines array<struct<line: bigint, words: bigint, size: bigint>>"), "line_rules")
-
-    held = (measured.select("host", "fingerprint", F.inline("lines")).where(F.col("size") >= min_line_bytes)
-            .select("host", "fingerprint", "line").distinct())
-    boilerplate = (held.groupBy("host", "line").count().where(F.col("count") > min_line_documents)
-                   .select("host", "line"))
+        + ", lines array<struct<line: bigint, words: bigint, size: bigint>>"), "line_rules")
+
+    page = F.xxhash64("row.key").alias("page")
+    held = (measured.select("host", page, F.inline("lines")).where(F.col("size") >= min_line_bytes)
+            .select("host", "line", "page").distinct())
+    shared = held.groupBy("host", "line").count().where(F.col("count") > min_line_documents).select("host", "line")
+    holders = keep(held.join(shared, ["host", "line"]), "holders")
+    pages = rows.select(page, "text").join(holders.select("page").distinct(), "page", "left_semi").dropDuplicates(["page"])
+    groups = near_dups.link(pages, id_column="page").select("page", "component_id")
+    boilerplate = (holders.join(groups, "page").select("host", "line", "component_id").distinct()
+                   .groupBy("host", "line").count().where(F.col("count") > min_line_documents).select("host", "line"))
     removed = (measured.select("row.nr", "host", F.inline("lines")).join(boilerplate, ["host", "line"])
                .groupBy("nr").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("removed")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
