@@ -56,6 +56,15 @@ def byte_characters() -> list[str]:
     return [out[b] for b in range(256)]
 
 
+def lone_blanks(data: np.ndarray) -> np.ndarray:
+    """Where a space or line break stands between two characters that aren't white space."""
+    solid = _SOLID[data]
+    wide = np.flatnonzero(_END_OF_WIDE_SPACE[data[1:]] & _MIDDLE_OF_WIDE_SPACE[data[:-1]]) + 1
+    ended = solid.copy()
+    ended[wide] = False
+    return np.flatnonzero(_BLANK[data[1:-1]] & ended[:-2] & solid[2:]) + 1
+
+
 class Merges:
     """The merge rules of a vocabulary, over token ids."""
 
@@ -164,14 +173,14 @@ class Codec:
     before it, and lower-case ones with a mark at word ends, which drop white space.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, rules: type[Merges] = Merges):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
         suffix = model.get("end_of_word_suffix") or ""
         self.lossless = not suffix
-        self.merges = Merges(model["vocab"], [tuple(m) if isinstance(m, list) else tuple(m.split(" "))
-                                              for m in model["merges"]], suffix)
+        self.merges = rules(model["vocab"], [tuple(m) if isinstance(m, list) else tuple(m.split(" "))
+                                             for m in model["merges"]], suffix)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         letters, other = r"\p{L}+", rf"[^\s\p{{L}}\p{{N}}{_MARKS}]+"
         short = "'s|'t|'re|'ve|'m|'ll|'d|"
@@ -207,22 +216,20 @@ class Codec:
         if not self.lossless:
             at = w.spans(block, _NOT_BLANK)
             return at.start, at.end, at.first
-        # A space or line break between two other characters starts a word, and so does what
-        # follows a line break. Elsewhere stretches just go on.
-        solid = _SOLID[data]
-        wide = np.flatnonzero(_END_OF_WIDE_SPACE[data[1:]] & _MIDDLE_OF_WIDE_SPACE[data[:-1]]) + 1
-        ended = solid.copy()
-        ended[wide] = False
+        # A lone space or line break starts a word, and so does what follows a line break.
+        # Elsewhere stretches just go on.
         starts = np.zeros(len(data) + 1, dtype=bool)
-        alone = np.flatnonzero(_BLANK[data[1:-1]] & ended[:-2] & solid[2:]) + 1
+        alone = lone_blanks(data)
         starts[alone] = True
         starts[alone[data[alone] == 10] + 1] = True
         starts[block.offsets] = True
         start = np.flatnonzero(starts[:-1])
         return start, np.append(start[1:], len(data)), np.searchsorted(start, block.offsets)
 
-    def _encode_distinct(self, data: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode_parts(self, data: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of stretches given as bytes with their sizes, and how many each has."""
+        if not len(size):
+            return np.zeros(0, "<u4"), size
         marked = np.full(len(data) + len(size), 0xFF, dtype=np.uint8)
         inside = np.ones(len(marked), dtype=bool)
         inside[np.cumsum(size + 1) - 1] = False
@@ -248,7 +255,7 @@ class Codec:
         start, end, texts = self._stretches(block)
         _, first, which = np.unique(w.hashes(block.data, start, end, w.IDENTITY), return_index=True, return_inverse=True)
         length = end[first] - start[first]
-        ids, count = self._encode_distinct(w.gather(block.data, start[first], length), length)
+        ids, count = self.encode_parts(w.gather(block.data, start[first], length), length)
         begin, count = (np.cumsum(count) - count)[which], count[which]
         total = np.append(0, np.cumsum(count))[texts]
         out = []

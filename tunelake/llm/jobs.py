@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunelake.llm import bpe, licences, line_rules, lm, near_dups, neighbours, packing, perspectives, quality, toxicity
+from tunelake.llm import (
+    alignment,
+    bpe,
+    licences,
+    line_rules,
+    lm,
+    near_dups,
+    neighbours,
+    packing,
+    perspectives,
+    quality,
+    token_counts,
+    toxicity,
+)
 from tunelake.llm.shared import keep
 from tunelake.sources.tables import table_path
 
@@ -76,3 +89,13 @@ def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def rotate_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation from the side of each participant, with masks."""
     return perspectives.rotate(spark.read.parquet(table_path(root, "conversations")))
+
+
+def count_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The number of tokens of every document, and whether it is longer than 2048 of them."""
+    return token_counts.count_tokens(_documents(spark, root), _tokenizer("word_bpe_49k.json"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary lie against each other in every document."""
+    return alignment.align(_documents(spark, root), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
