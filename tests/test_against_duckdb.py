@@ -76,6 +76,9 @@ def test_job_equals_duckdb(spark, name, folder):
     assert got == want, diff(got, want)
 
 WRITING = {
+    "daily_play_loads": plan_sql.DAILY_PLAY_LOADS,
+    "incremental_reports": plan_sql.INCREMENTAL_REPORTS,
+    "publish_reports": plan_sql.PUBLISH_REPORTS,
     "load_plays": src_sql.LOAD_PLAYS,
     "validate_polls": src_sql.VALIDATE_POLLS,
     "load_saved": src_sql.LOAD_SAVED,

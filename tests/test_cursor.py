@@ -3,8 +3,10 @@
 import calendar
 import os
 
+from tests.compare import spark_rows
 from tests.conftest import data_dir
 from tunelake.schemas import POLL_CURSORS
+from tunelake.sources import cursor
 from tunelake.sources.cursor import plays_after_cursor
 from tunelake.sources.tables import read_table
 
@@ -29,3 +31,14 @@ def test_moving_the_cursor_pages_through_the_log(spark):
     whole = sorted((r.user_id, r.played_at_utc) for r in both if r.user_id in last)
     assert paged == whole
     assert len(set(paged)) == len(paged)
+
+
+def test_large_limits_give_the_same_plays(spark, monkeypatch):
+    root = os.path.join(data_dir(), "sf0.001")
+    log, cursors = read_table(spark, root, "play_log"), read_table(spark, root, "poll_cursors")
+    for limit in (1, 60, 5000):
+        expected = spark_rows(plays_after_cursor(log, cursors.limit(3), limit))
+        monkeypatch.setattr(cursor, "GROUP_LIMIT", 0)
+        counted = plays_after_cursor(log, cursors.limit(3), limit)
+        assert spark_rows(counted) == expected and counted.columns == log.columns
+        monkeypatch.undo()

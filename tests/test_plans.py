@@ -6,6 +6,9 @@ import pytest
 
 from tests.conftest import data_dir
 from tunelake import jobs
+from tunelake.operators import enrich, reports
+from tunelake.plans.stars import listening_star
+from tunelake.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -38,8 +41,17 @@ def test_scan_reads_only_needed_columns(spark):
         assert "song_name" not in schema and "album_art_link" not in schema
 
 
+# The jobs of these return what they stored.
+STORED = {
+    "dim_tracks": lambda s, hits: s.tracks, "dim_albums": lambda s, hits: s.albums,
+    "enrich_top_songs": lambda s, hits: enrich.enrich_top_songs(reports.top_songs(s.fact, s.tracks, s.artists, s.albums), hits)}
+
+
 def _executed(spark, name):
     root = os.path.join(data_dir(), "sf0.001")
+    if name in STORED:
+        log, genres, images, hits = (read_table(spark, root, t) for t in ("play_log", "genre_store", "image_store", "preview_hits"))
+        return plan(STORED[name](listening_star(log, genres, images), hits))
     return getattr(jobs, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
 
 

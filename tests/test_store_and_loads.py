@@ -25,12 +25,14 @@ def test_store_reads_latest_full_plus_later_appends(spark, scratch):
     store.append("t", spark.createDataFrame([(2,)], "x int"))
     assert sorted(r.x for r in store.read("t").collect()) == [1, 2]
     store.replace("t", spark.createDataFrame([(3,)], "x int"))
-    store.append("t", spark.createDataFrame([(4,)], "x int"), tag="b1")
+    with store.together(job=1):
+        store.append("t", spark.createDataFrame([(4,)], "x int"))
     assert sorted(r.x for r in store.read("t").collect()) == [3, 4]
-    assert store.has_tag("t", "b1") and not store.has_tag("t", "b2")
-    # A version cut short (no commit marker) is never read.
-    os.makedirs(os.path.join(scratch, "s", "t", "00000099-append"))
+    assert store.progress("job") == 1 and store.progress("other") is None
+    # A write cut short is in no record and never read.
+    spark.createDataFrame([(9,)], "x int").write.parquet(os.path.join(scratch, "s", "t", "unfinished"))
     assert sorted(r.x for r in store.read("t").collect()) == [3, 4]
+    assert os.path.join(scratch, "s", "t", "unfinished") in store.leftovers()
 
 
 def test_upsert_genres_keeps_stored_genre_over_null(spark):

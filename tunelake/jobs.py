@@ -26,7 +26,7 @@ from tunelake.operators import (
     validate,
 )
 from tunelake.plans import backfill as backfill_plan
-from tunelake.plans import listening
+from tunelake.plans import daily, listening, publish
 from tunelake.plans import saved as saved_plan
 from tunelake.plans.stars import ListeningStar, listening_star, saved_star
 from tunelake.plans.store import TableStore
@@ -109,10 +109,17 @@ def lookup_artist_images(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Silver and gold ----------------------------------------------------------------------
+# Tables that are rebuilt in full are stored, in the folder ``state`` if one is given.
 
-def clean_plays(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
+def _stored(spark: SparkSession, root: str, name: str, df: DataFrame, state: str | None) -> DataFrame:
+    store = _store(spark, root, name, state=state)
+    store.replace(name, df)
+    return store.read(name)
+
+
+def clean_plays(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, state: str | None = None) -> DataFrame:
     """Silver plays."""
-    return clean.clean_plays(_t(spark, root, "play_log"), tz)
+    return _stored(spark, root, "silver_plays", clean.clean_plays(_t(spark, root, "play_log"), tz), state)
 
 
 def clean_saved(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -130,29 +137,29 @@ def clean_images(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFr
     return clean.clean_images(_t(spark, root, "image_store"), tz)
 
 
-def fact_plays(spark: SparkSession, root: str) -> DataFrame:
+def fact_plays(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Gold listening fact."""
-    return _listening(spark, root).fact
+    return _stored(spark, root, "fact_plays", _listening(spark, root).fact, state)
 
 
-def dim_tracks(spark: SparkSession, root: str) -> DataFrame:
+def dim_tracks(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Gold track dimension."""
-    return _listening(spark, root).tracks
+    return _stored(spark, root, "dim_tracks", _listening(spark, root).tracks, state)
 
 
-def dim_artists(spark: SparkSession, root: str) -> DataFrame:
+def dim_artists(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Gold artist dimension."""
-    return _listening(spark, root).artists
+    return _stored(spark, root, "dim_artists", _listening(spark, root).artists, state)
 
 
-def dim_albums(spark: SparkSession, root: str) -> DataFrame:
+def dim_albums(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Gold album dimension."""
-    return _listening(spark, root).albums
+    return _stored(spark, root, "dim_albums", _listening(spark, root).albums, state)
 
 
-def fact_saved(spark: SparkSession, root: str) -> DataFrame:
+def fact_saved(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Gold saved-track fact."""
-    return _saved(spark, root).fact
+    return _stored(spark, root, "fact_saved", _saved(spark, root).fact, state)
 
 
 def dim_saved_tracks(spark: SparkSession, root: str) -> DataFrame:
@@ -289,9 +296,10 @@ def match_previews(spark: SparkSession, root: str) -> DataFrame:
     return enrich.match_previews(_t(spark, root, "play_log"), _t(spark, root, "preview_hits"))
 
 
-def enrich_top_songs(spark: SparkSession, root: str) -> DataFrame:
-    """Preview links of each listener's five most played tracks."""
-    return _song_previews(_listening(spark, root), _t(spark, root, "preview_hits"))
+def enrich_top_songs(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Preview links of each listener's five most played tracks, staged for their load."""
+    batch = _song_previews(_listening(spark, root), _t(spark, root, "preview_hits"))
+    return _stored(spark, root, "song_preview_batch", batch, state)
 
 
 def top_song_per_artist(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -300,9 +308,10 @@ def top_song_per_artist(spark: SparkSession, root: str, n: int = 5) -> DataFrame
     return enrich.top_song_per_artist(_artists(s), _songs(s), n)
 
 
-def enrich_top_artists(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """Top-song-per-artist rows with preview links."""
-    return _artist_previews(_listening(spark, root), _t(spark, root, "preview_hits"), n)
+def enrich_top_artists(spark: SparkSession, root: str, n: int = 5, state: str | None = None) -> DataFrame:
+    """Top-song-per-artist rows with preview links, staged for their load."""
+    batch = _artist_previews(_listening(spark, root), _t(spark, root, "preview_hits"), n)
+    return _stored(spark, root, "artist_preview_batch", batch, state)
 
 
 # Recaps -------------------------------------------------------------------------------
@@ -355,9 +364,6 @@ def recap_all_listeners(spark: SparkSession, root: str) -> DataFrame:
 # Loads, checks and backfills: these write new table versions ----------------------------
 # Given a folder ``state``, they keep their tables there from one call to the next.
 
-# File layout of stored tables: the play log is probed by time range on every load.
-CLUSTERING = {"play_log": ["played_at_utc"]}
-
 
 def _store(spark: SparkSession, root: str, label: str, *tables: str, state: str | None = None) -> TableStore:
     """The store in the lasting folder ``state``, or a fresh one for one run.
@@ -365,8 +371,7 @@ def _store(spark: SparkSession, root: str, label: str, *tables: str, state: str
     Until it holds a table of its own, it starts from the stored table of ``root``.
     """
     return TableStore(spark, state or new_run_folder(spark, label),
-                      bases={t: table_path(root, t) for t in tables}, schemas=TABLES,
-                      clustering=CLUSTERING)
+                      bases={t: table_path(root, t) for t in tables}, schemas=TABLES)
 
 
 def _landing(root: str, name: str) -> str:
@@ -381,22 +386,38 @@ def load_plays(spark: SparkSession, root: str, state: str | None = None) -> Data
     return store.read("play_log")
 
 
-def validate_polls(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine report of poll items that cannot load or conflict with stored plays.
+def daily_play_loads(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Load landed polls day by day into one lasting play log; return the ledger of the runs."""
+    store = _store(spark, root, "daily_play_loads", "play_log", state=state)
+    return daily.daily_loads(store, _t(spark, root, "play_polls"))
+
+
+def incremental_reports(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Load polls day by day, adding each day's new plays to a summary that all listening reports
+    are computed from; return the summary."""
+    store = _store(spark, root, "incremental_reports", "play_log", state=state)
+    daily.daily_loads(store, _t(spark, root, "play_polls"), summary=True)
+    return daily.current_summary(store)
+
 
-    Only the stored plays inside the time range of the polls' items are probed.
+def validate_polls(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Load the polls and return the report of items that could not load or conflict with stored plays.
+
+    The report compares them with the plays stored before this load.
     """
+    store = _store(spark, root, "validate_polls", "play_log", state=state)
     landed = _t(spark, root, "play_polls")
     items = polls.poll_items(landed)
-    return validate.validate_items(landed, items, listening.plays_in_window(_t(spark, root, "play_log"), items))
+    with store.together():
+        store.replace("poll_report", validate.validate_items(landed, items, listening.plays_near(store, listening.measure(items))))
+        listening.ingest_plays(store, landed)
+    return store.read("poll_report")
 
 
 def load_saved(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Replace each listener's saved library with its latest snapshot; return it."""
     store = _store(spark, root, "load_saved", state=state)
-    load = loads.load_saved(_t(spark, root, "library_pages"))
-    store.replace("saved_library", load.state)
-    store.replace("saved_quarantine", load.quarantined)
+    saved_plan.load_library(store, _t(spark, root, "library_pages"))
     return store.read("saved_library")
 
 
@@ -404,7 +425,7 @@ def upsert_genres(spark: SparkSession, root: str, state: str | None = None) -> D
     """Upsert the latest catalog genre of every played artist; return the genre table."""
     store = _store(spark, root, "upsert_genres", "genre_store", state=state)
     batch = loads.catalog_genre_batch(_t(spark, root, "play_log"), _t(spark, root, "artist_docs"))
-    store.replace("genre_store", loads.upsert_genres(store.read("genre_store"), batch))
+    store.update("genre_store", batch, loads.upsert_genres)
     return store.read("genre_store")
 
 
@@ -412,7 +433,7 @@ def upsert_images(spark: SparkSession, root: str, state: str | None = None) -> D
     """Upsert the latest catalog image of every played artist; return the image table."""
     store = _store(spark, root, "upsert_images", "image_store", state=state)
     batch = loads.catalog_image_batch(_t(spark, root, "play_log"), _t(spark, root, "artist_docs"))
-    store.replace("image_store", loads.upsert_images(store.read("image_store"), batch))
+    store.update("image_store", batch, loads.upsert_images)
     return store.read("image_store")
 
 
@@ -479,6 +500,17 @@ def saved_library_refresh(spark: SparkSession, root: str, state: str | None = No
                                             _t(spark, root, "artist_docs"))
 
 
+def publish_reports(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Build all reports from one stored state and publish them together; returns what was published."""
+    store = _store(spark, root, "publish_reports", "play_log", "genre_store", "image_store", "saved_genre_store", state=state)
+    return publish.publish_reports(store, _t(spark, root, "preview_hits"), _t(spark, root, "library_pages"))
+
+
+def open_reports(spark: SparkSession, state: str) -> None:
+    """Let this session query the reports last published in the folder ``state`` by name."""
+    TableStore(spark, state).publish(publish.REPORTS)
+
+
 # Streams -------------------------------------------------------------------------------
 
 def stream_play_ingest(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:

@@ -24,7 +24,9 @@ MINUTES = "total_minutes_listened"
 
 
 def _counts(fact: DataFrame, *grain: str | Column) -> DataFrame:
-    return fact.groupBy("user_id", *grain).agg(F.count(F.lit(1)).alias("__plays"))
+    """Plays at a grain; ``fact`` has one row per play, or counted ones with their number in ``plays``."""
+    plays = F.sum("plays") if "plays" in fact.columns else F.count(F.lit(1))
+    return fact.groupBy("user_id", *grain).agg(plays.alias("__plays"))
 
 
 def _seconds(duration: Column) -> Column:

@@ -40,18 +40,27 @@ def _play_place(time: str, listener: str) -> Column:
     return early * F.lit(Decimal(2 ** 64 + 1)) + F.coalesce(F.col(listener).cast("decimal(19,0)"), F.lit(Decimal(-2 ** 63 - 1)))
 
 
-def _first_played(silver_plays: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Attributes of each key's earliest play, ties to the smaller listener.
+def candidates(silver_plays: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The earliest ``place`` of each key with each set of attributes, ties to the smaller listener.
 
-    Plays are first reduced to one row per key and attributes. A minimum of plain numbers is
-    a hash aggregate, so the play log isn't sorted; few rows are left for ``keep_first``.
+    A minimum of plain numbers is a hash aggregate, so the play log isn't sorted. Candidates of
+    different plays can be put together: :func:`survivors` picks from all of them.
     """
-    rows = (silver_plays.where(F.col(key).isNotNull()).groupBy(key, *columns)
-            .agg(F.min(_play_place("played_at_local", "user_id")).alias("__place")))
-    return keep_first(rows, [key], [F.col("__place")], carry=columns)
+    return (silver_plays.where(F.col(key).isNotNull()).groupBy(key, *columns)
+            .agg(F.min(_play_place("played_at_local", "user_id")).alias("place")))
+
+
+def survivors(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The attributes of each key's earliest play, whole, from its few candidates."""
+    return keep_first(rows, [key], [F.col("place")], carry=columns)
+
+
+def _first_played(silver_plays: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    return survivors(candidates(silver_plays, key, columns), key, columns)
 
 
 TRACK_ATTRIBUTES = ["song_name", "artist_id", "album_id", "song_duration_sec"]
+ALBUM_ATTRIBUTES = ["album_name", "album_art_link"]
 
 
 def dim_tracks(silver_plays: DataFrame, attributes: list[str] | None = None) -> DataFrame:
@@ -66,7 +75,7 @@ def dim_tracks(silver_plays: DataFrame, attributes: list[str] | None = None) ->
 
 def dim_albums(silver_plays: DataFrame) -> DataFrame:
     """One row per played album id, name and art link from its earliest play."""
-    return _first_played(silver_plays, "album_id", ["album_name", "album_art_link"])
+    return _first_played(silver_plays, "album_id", ALBUM_ATTRIBUTES)
 
 
 def dim_artists(silver_genres: DataFrame, silver_images: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ from tunelake.plans.store import TableStore
 
 
 def _append_new(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
-    path = store.append(table, rows)
-    return store.spark.read.parquet(path).select(F.lit(table).alias("table_name"), "artist_id")
+    return store.append(table, rows).select(F.lit(table).alias("table_name"), "artist_id")
 
 
 def metadata_backfill(store: TableStore, saved_library: DataFrame, docs: DataFrame) -> DataFrame:

@@ -1,52 +1,58 @@
 """Scheduled listening refresh: bronze loads, silver and gold rebuilds, previews, reports.
 
 Every step reads the state the previous step wrote (reading a written table back also
-cuts the lineage), and report views are republished only after every write succeeded.
-Replaying the same polls changes no stored table and no report row.
+cuts the lineage). New plays and artists count as soon as they are stored; silver, gold,
+previews and reports change together at the end. Replaying the same polls changes no stored
+table and no report row.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake import DEFAULT_TZ
 from tunelake.operators import clean, enrich, loads, reports, star
-from tunelake.operators.constraints import ARTIST_PREVIEW_RULES, check_constraints, gate
+from tunelake.operators.constraints import ARTIST_PREVIEW_RULES, check_constraints
 from tunelake.operators.validate import validate_items
 from tunelake.plans.store import TableStore
 from tunelake.functions.time import ntz_literal
-from tunelake.schemas import PLAY_LOG
 from tunelake.sources.polls import loadable, poll_items
 
 GOLD = ["fact_plays", "dim_tracks", "dim_artists", "dim_albums"]
 
-# Rules every batch of new plays must meet before it is appended to the log.
-BATCH_RULES = [
-    ("play_log", "pk", ["user_id", "played_at_utc"]),
-    ("play_log", "not_null:played_date_utc", ["played_date_utc"]),
-    ("play_log", "not_null:song_name", ["song_name"]),
-    ("play_log", "not_null:artist_name", ["artist_name"]),
-]
 
+class Batch(NamedTuple):
+    """What a batch of flattened poll items holds, found in one pass."""
+
+    items: int
+    loadable: int
+    earliest: dt.datetime | None
+    latest: dt.datetime | None
+    days: list[dt.date]
+
+
+def measure(items: DataFrame) -> Batch:
+    found = loadable(items).agg(
+        F.count(F.lit(1)), F.min("played_at_utc"), F.max("played_at_utc"), F.collect_set("played_date_utc")).first()
+    return Batch(items.count(), *found)
 
-def batch_window(items: DataFrame) -> tuple:
-    """Earliest and latest instant of the loadable items of a batch (one small aggregate)."""
-    row = loadable(items).agg(F.min("played_at_utc"), F.max("played_at_utc")).first()
-    return row[0], row[1]
 
+def plays_near(store: TableStore, batch: Batch) -> DataFrame:
+    """Stored plays of the days and the time range of a batch's loadable items.
 
-def plays_in_window(log: DataFrame, items: DataFrame) -> DataFrame:
-    """Stored plays inside the time range of the loadable items, the only ones a batch
-    can collide with."""
-    lo, hi = batch_window(items)
-    if lo is None:
+    Only these can collide with the batch, so no other day of the log is opened.
+    """
+    log = store.read("play_log", [str(day) for day in batch.days])
+    if not batch.loadable:
         return log.limit(0)
-    return log.where(F.col("played_at_utc").between(ntz_literal(lo), ntz_literal(hi)))
+    return log.where(F.col("played_at_utc").between(ntz_literal(batch.earliest), ntz_literal(batch.latest)))
 
 
-def _append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[str],
-                     tag: str | None) -> None:
+def _append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[str]) -> None:
     """Append the rows whose key the table does not hold yet; write nothing otherwise."""
     if store.exists(table):
         stored = store.read(table).select(*(F.col(k).alias(f"__{k}") for k in key))
@@ -55,37 +61,38 @@ def _append_new_keys(store: TableStore, table: str, rows: DataFrame, key: list[s
     rows = rows.persist()
     try:
         if not rows.isEmpty():
-            store.append(table, rows, tag=tag)
+            store.append(table, rows)
     finally:
         rows.unpersist()
 
 
-def ingest_plays(store: TableStore, polls: DataFrame, tag: str | None = None) -> DataFrame:
-    """Append the new plays of ``polls`` to the stored play log; quarantine bad items.
+class Ingest(NamedTuple):
+    batch: Batch
+    plays: int  # inserted
+    inserted: DataFrame
+
+
+def ingest_plays(store: TableStore, polls: DataFrame) -> Ingest:
+    """Append the new plays of ``polls`` to the stored play log and quarantine bad items, together.
 
-    The polls are flattened once and kept for the steps below. The stored log is only
-    probed in the time range the batch covers: keys outside it cannot collide, and with
-    the log's files clustered by instant, Parquet statistics skip the rest of the history.
-    New rows are checked against the key and not-null rules before they are written. A replayed batch finds all its plays and quarantined items
+    The polls are flattened once and kept for the steps below. New rows are checked against the
+    log's rules as they are written. A replayed batch finds all its plays and quarantined items
     already stored and writes nothing. Returns the inserted rows as written.
     """
     items = poll_items(polls).persist()
     try:
-        window = plays_in_window(store.read("play_log"), items)
-        batch = loads.new_items(window, items).persist()
+        batch = measure(items)
+        near = plays_near(store, batch)
+        new = loads.new_items(near, items).persist()
         try:
-            # Items that lose to another of this batch are conflicts now, as they would be in a replay.
-            quarantine = validate_items(polls, items, window.unionByName(batch))
-            _append_new_keys(store, "play_quarantine", quarantine, ["poll_id", "item_pos", "reason"], tag)
-            report = check_constraints({"play_log": batch}, BATCH_RULES + [
-                ("play_log", "rows", ["user_id"])]).collect()
-            if not any(r.rule == "rows" and r.violations > 0 for r in report):
-                return batch.limit(0)
-            gate(report, "play_log")
-            path = store.append("play_log", batch, tag=tag)
-            return store.spark.read.schema(PLAY_LOG).parquet(path)
+            count = new.count()
+            with store.together():
+                # Items that lose to another of this batch are conflicts now, as they would be in a replay.
+                quarantine = validate_items(polls, items, near.unionByName(new))
+                _append_new_keys(store, "play_quarantine", quarantine, ["poll_id", "item_pos", "reason"])
+                return Ingest(batch, count, store.append("play_log", new) if count else near.limit(0))
         finally:
-            batch.unpersist()
+            new.unpersist()
     finally:
         items.unpersist()
 
@@ -93,11 +100,9 @@ def ingest_plays(store: TableStore, polls: DataFrame, tag: str | None = None) ->
 def refresh_artists(store: TableStore, docs: DataFrame) -> None:
     """Upsert catalog genres and images of the artists of the stored play log."""
     log = store.read("play_log")
-    genres = loads.upsert_genres(store.read("genre_store"), loads.catalog_genre_batch(log, docs))
-    images = loads.upsert_images(store.read("image_store"), loads.catalog_image_batch(log, docs))
-    for table, rows in (("genre_store", genres), ("image_store", images)):
-        gate(check_constraints({table: rows}, [(table, "pk", ["artist_id"])]), table)
-        store.replace(table, rows)
+    with store.together():
+        store.update("genre_store", loads.catalog_genre_batch(log, docs), loads.upsert_genres)
+        store.update("image_store", loads.catalog_image_batch(log, docs), loads.upsert_images)
 
 
 def rebuild_listening(store: TableStore, tz: str = DEFAULT_TZ) -> None:
@@ -161,8 +166,9 @@ def listening_refresh(store: TableStore, polls: DataFrame, docs: DataFrame, hits
     """
     ingest_plays(store, polls)
     refresh_artists(store, docs)
-    rebuild_listening(store, tz)
-    refresh_previews(store, hits, n)
-    refresh_reports(store)
+    with store.together():
+        rebuild_listening(store, tz)
+        refresh_previews(store, hits, n)
+        refresh_reports(store)
     store.publish(PUBLISHED, database=database)
     return store.read("top_artists_with_previews")

@@ -13,6 +13,33 @@ PUBLISHED = ["saved_library", "saved_genre_store", "silver_saved", "silver_saved
              "top_saved_artists", "album_diversity", "saved_genre_summary"]
 
 
+REPORTS = ["top_saved_artists", "album_diversity", "saved_genre_summary"]
+
+
+def load_library(store: TableStore, pages: DataFrame) -> None:
+    """Replace the saved library and its quarantine with the latest snapshots."""
+    load = loads.load_saved(pages)
+    with store.together():
+        store.replace("saved_library", load.state)
+        store.replace("saved_quarantine", load.quarantined)
+
+
+def rebuild_saved(store: TableStore, tz: str = DEFAULT_TZ) -> None:
+    """Overwrite silver, gold and the reports of the saved library, together."""
+    with store.together():
+        store.replace("silver_saved", clean.clean_saved(store.read("saved_library"), tz))
+        store.replace("silver_saved_genres", clean.clean_genres(store.read("saved_genre_store"), tz))
+        silver = store.read("silver_saved")
+        store.replace("fact_saved", star.fact_saved(silver))
+        store.replace("dim_saved_tracks", star.dim_saved_tracks(silver))
+        store.replace("dim_saved_albums", star.dim_saved_albums(silver))
+        store.replace("dim_saved_artists", star.dim_saved_artists(store.read("silver_saved_genres")))
+        fact, artists = store.read("fact_saved"), store.read("dim_saved_artists")
+        store.replace("top_saved_artists", reports.top_saved_artists(fact, artists))
+        store.replace("album_diversity", reports.album_diversity(fact, artists))
+        store.replace("saved_genre_summary", reports.saved_genre_summary(fact, artists))
+
+
 def saved_library_refresh(store: TableStore, pages: DataFrame, docs: DataFrame,
                           tz: str = DEFAULT_TZ, database: str | None = None) -> DataFrame:
     """Reload the saved library, upsert its artists' genres, rebuild silver and gold.
@@ -20,22 +47,10 @@ def saved_library_refresh(store: TableStore, pages: DataFrame, docs: DataFrame,
     Returns album diversity over the refreshed star. Running it twice on the same pages
     gives the same state.
     """
-    load = loads.load_saved(pages)
-    store.replace("saved_library", load.state)
-    store.replace("saved_quarantine", load.quarantined)
-    saved = store.read("saved_library")
-    batch = loads.catalog_genre_batch(saved, docs)
-    store.replace("saved_genre_store", loads.upsert_genres(store.read("saved_genre_store"), batch))
-    store.replace("silver_saved", clean.clean_saved(saved, tz))
-    store.replace("silver_saved_genres", clean.clean_genres(store.read("saved_genre_store"), tz))
-    silver = store.read("silver_saved")
-    store.replace("fact_saved", star.fact_saved(silver))
-    store.replace("dim_saved_tracks", star.dim_saved_tracks(silver))
-    store.replace("dim_saved_albums", star.dim_saved_albums(silver))
-    store.replace("dim_saved_artists", star.dim_saved_artists(store.read("silver_saved_genres")))
-    fact, artists = store.read("fact_saved"), store.read("dim_saved_artists")
-    store.replace("top_saved_artists", reports.top_saved_artists(fact, artists))
-    store.replace("album_diversity", reports.album_diversity(fact, artists))
-    store.replace("saved_genre_summary", reports.saved_genre_summary(fact, artists))
+    with store.together():
+        load_library(store, pages)
+        batch = loads.catalog_genre_batch(store.read("saved_library"), docs)
+        store.update("saved_genre_store", batch, loads.upsert_genres)
+        rebuild_saved(store, tz)
     store.publish(PUBLISHED, database=database)
     return store.read("album_diversity")

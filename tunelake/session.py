@@ -81,3 +81,32 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not system.exists(found):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(found))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 file from whatever file system holds it."""
+    system, found = _file_system(spark, path)
+    stream = system.open(found)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file that appears at its path whole or not at all."""
+    unfinished = f"{path}.{uuid.uuid4().hex[:8]}.tmp"
+    system, found = _file_system(spark, unfinished)
+    stream = system.create(found, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not system.rename(found, _file_system(spark, path)[1]):
+        raise RuntimeError(f"could not put {path} in place")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder or file that the caller made in this run."""
+    system, found = _file_system(spark, path)
+    system.delete(found, True)

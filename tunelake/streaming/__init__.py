@@ -1,8 +1,7 @@
 """Structured Streaming jobs over landed files.
 
 Each job reads a landing folder as a file stream and applies a keyed load per micro-batch
-in ``foreachBatch``. Writes go to the versioned table store tagged with the batch id, so
-a micro-batch that Spark replays after a failure finds its tag and writes nothing twice;
-progress lives in a checkpoint folder under the shared root. No watermark is used:
-a late play is never dropped, it is loaded like any other.
+in ``foreachBatch``. All writes of a micro-batch count together with its id, so one that Spark
+replays after a failure writes nothing twice; progress lives in a checkpoint folder under the
+shared root. Unless asked for, no watermark is used: a late play is loaded like any other.
 """

@@ -16,8 +16,9 @@ from tunelake.functions.time import instant_to_utc
 from tunelake.operators.keys import desc_time, keep_first
 from tunelake.plans.store import TableStore
 from tunelake.schemas import ARTIST_DOCS
-from tunelake.streaming.common import landed_stream, run_available
-from tunelake.streaming.play_ingest import batch_tag
+from tunelake.streaming.common import finished, landed_stream, run_available
+
+JOB = "stream_artist_upserts"
 
 GENRE_COLUMNS = ["artist_id", "artist_name", "artist_genre", "last_updated_datetime_utc"]
 FETCH_TIMES = "artist_fetch_times"
@@ -74,22 +75,27 @@ def latest_fetches(times: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def upsert_batch(store: TableStore, docs: DataFrame, batch_id: int) -> None:
-    """Fold a micro-batch into both tables, then note its fetch times.
+    """Fold a micro-batch into both tables and note its fetch times, all together.
 
-    The times go last: a batch cut short finds the old ones when it is replayed.
+    Only the parts of the tables that hold changed artists are rewritten.
     """
-    tag = batch_tag(batch_id)
+    if finished(store, JOB, batch_id):
+        return
+
+    def genres(stored: DataFrame, docs: DataFrame) -> DataFrame:
+        return fold_genres(stored.select(*GENRE_COLUMNS).join(times, "artist_id", "left"), docs).select(*GENRE_COLUMNS)
+
+    def images(stored: DataFrame, docs: DataFrame) -> DataFrame:
+        known = stored.select(*IMAGE_COLUMNS).join(times.drop("genre_at"), "artist_id", "left")
+        return fold_images(known, docs).select(*IMAGE_COLUMNS)
+
     docs = docs.persist()
     try:
         times = store.read(FETCH_TIMES)
-        if not store.has_tag("genre_store", tag):
-            genres = store.read("genre_store").select(*GENRE_COLUMNS).join(times, "artist_id", "left")
-            store.replace("genre_store", fold_genres(genres, docs).select(*GENRE_COLUMNS), tag=tag)
-        if not store.has_tag("image_store", tag):
-            images = store.read("image_store").select(*IMAGE_COLUMNS).join(times.drop("genre_at"), "artist_id", "left")
-            store.replace("image_store", fold_images(images, docs).select(*IMAGE_COLUMNS), tag=tag)
-        if not store.has_tag(FETCH_TIMES, tag):
-            store.replace(FETCH_TIMES, latest_fetches(times, docs), tag=tag)
+        with store.together(**{JOB: batch_id}):
+            store.update("genre_store", docs, genres)
+            store.update("image_store", docs, images)
+            store.update(FETCH_TIMES, docs, latest_fetches)
     finally:
         docs.unpersist()
 

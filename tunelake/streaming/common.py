@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tunelake.plans.store import TableStore
+
 
 def landed_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -17,6 +19,12 @@ def landed_stream(spark: SparkSession, path: str, schema: StructType, fmt: str =
     return reader.load(path)
 
 
+def finished(store: TableStore, job: str, batch_id: int) -> bool:
+    """Whether the writes of a micro-batch already count; Spark may replay one after a failure."""
+    done = store.progress(job)
+    return done is not None and batch_id <= done
+
+
 def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
                   name: str | None = None) -> None:
     """Process everything landed so far in micro-batches, then stop.

@@ -3,8 +3,7 @@
 Each micro-batch loads its polls into the play log (as the ingest stream does) and adds
 the inserted plays to the totals table. Totals keep counts and unrounded summed seconds,
 so a day's minutes are rounded once, from its exact total, whatever the batch split.
-A replayed batch reuses the rows it inserted (found by its tag) and skips a totals
-update it already committed, so nothing is counted twice.
+Plays and totals of a batch count together or not at all, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -19,9 +18,10 @@ from tunelake.functions.time import utc_to_local
 from tunelake.operators import clean, star
 from tunelake.plans.listening import ingest_plays
 from tunelake.plans.store import TableStore
-from tunelake.schemas import PLAY_LOG, PLAY_POLLS
-from tunelake.streaming.common import landed_stream, run_available
-from tunelake.streaming.play_ingest import batch_tag
+from tunelake.schemas import PLAY_POLLS
+from tunelake.streaming.common import finished, landed_stream, run_available
+
+JOB = "stream_daily_totals"
 
 KEY = ["user_id", "played_date_local"]
 
@@ -59,18 +59,15 @@ def daily_totals_view(totals: DataFrame) -> DataFrame:
 
 
 def totals_batch(store: TableStore, polls: DataFrame, batch_id: int, tz: str) -> None:
-    tag = batch_tag(batch_id)
-    if store.has_tag("daily_totals", tag):
+    """Load a micro-batch and add its new plays to the totals of their days; other days stay as they are."""
+    if finished(store, JOB, batch_id):
         return
     polls = polls.persist()
     try:
-        if store.has_tag("play_log", tag):
-            inserted = store.spark.read.schema(PLAY_LOG).parquet(store.tagged_path("play_log", tag))
-        else:
-            inserted = ingest_plays(store, polls, tag=tag)
-            store.compact("play_log")
-        deltas = day_deltas(inserted, store.read("stream_dim_tracks"), tz)
-        store.replace("daily_totals", merge_totals(store.read("daily_totals"), deltas), tag=tag)
+        with store.together(**{JOB: batch_id}):
+            deltas = day_deltas(ingest_plays(store, polls).inserted, store.read("stream_dim_tracks"), tz)
+            store.update("daily_totals", deltas, merge_totals)
+        store.compact("play_log")
     finally:
         polls.unpersist()
 
