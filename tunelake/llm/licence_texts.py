@@ -34,6 +34,33 @@ NOTICES: list[tuple[str, str]] = [
     ("reserved", "All rights reserved"),
 ]
 
+#: Label and wording of names and lines that tell licences apart by a word or two: only the whole wording counts.
+EXACT: list[tuple[str, str]] = [
+    ("agpl", "GNU Affero General Public License"),
+    ("agpl", "SPDX-License-Identifier: AGPL-3.0"),
+    ("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("bsd", "SPDX-License-Identifier: BSD-2-Clause"),
+    ("bsd", "SPDX-License-Identifier: BSD-3-Clause"),
+    ("cc-by-nd", "CC BY-ND"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives 4.0"),
+    ("cc0", "CC0 1.0"),
+    ("cc0", "SPDX-License-Identifier: CC0-1.0"),
+    ("gpl", "SPDX-License-Identifier: GPL-2.0"),
+    ("gpl", "SPDX-License-Identifier: GPL-3.0"),
+    ("isc", "ISC License"),
+    ("isc", "SPDX-License-Identifier: ISC"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("lgpl", "SPDX-License-Identifier: LGPL-2.1"),
+    ("lgpl", "SPDX-License-Identifier: LGPL-3.0"),
+    ("mit", "MIT License"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    ("mpl", "Mozilla Public License"),
+    ("mpl", "SPDX-License-Identifier: MPL-2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("unlicense", "SPDX-License-Identifier: Unlicense"),
+]
+
 #: Phrases that count wherever their words stand in a row.
 PHRASES: dict[str, str] = {
     "cc by": "cc-by",

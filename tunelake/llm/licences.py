@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm import words as w
-from tunelake.llm.licence_texts import NOTICES, PHRASES
+from tunelake.llm.licence_texts import EXACT, NOTICES, PHRASES
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -102,25 +102,29 @@ class SuffixAutomaton:
 class Notices:
     labels: list[str]
     sizes: list[int]
+    least: list[int]  # words of it that must be found in a row
     vocabulary: np.ndarray
     automaton: SuffixAutomaton
     phrases: list[tuple[np.ndarray, str]]
 
 
 @functools.cache
-def notices(known: tuple[tuple[str, str], ...], phrases: tuple[tuple[str, str], ...]) -> Notices:
-    runs = [word_hashes(text) for _, text in known]
-    return Notices([label for label, _ in known], [len(x) for x in runs], np.unique(np.concatenate(runs)),
+def notices(known: tuple[tuple[str, str], ...], exact: tuple[tuple[str, str], ...],
+            phrases: tuple[tuple[str, str], ...]) -> Notices:
+    runs = [word_hashes(text) for _, text in known + exact]
+    sizes = [len(x) for x in runs]
+    least = [(n + 1) // 2 for n in sizes[:len(known)]] + sizes[len(known):]
+    return Notices([label for label, _ in known + exact], sizes, least, np.unique(np.concatenate(runs)),
                    SuffixAutomaton([x.tolist() for x in runs]), [(word_hashes(p), label) for p, label in phrases])
 
 
-def chain(found: list[tuple[int, int, dict[int, int]]], sizes: list[int], min_words: int,
+def chain(found: list[tuple[int, int, dict[int, int]]], sizes: list[int], least: list[int], min_words: int,
           max_gap: int) -> list[tuple[int, int, int, float]]:
     """Spans (notice, first word, word after the last, share of the notice covered) in a text.
 
     A match joins the notice's open span if it goes on further down the notice and no more
     than ``max_gap`` words lie between. Matches shorter than ``min_words`` count only where
-    they are half of a notice.
+    they are the ``least`` of a notice: half of it, or all of one that must stand whole.
     """
     open_spans: dict[int, list[int]] = {}
     out = []
@@ -131,7 +135,7 @@ def chain(found: list[tuple[int, int, dict[int, int]]], sizes: list[int], min_wo
 
     for end, length, places in found:
         for notice, place in places.items():
-            if length < min_words and 2 * length < sizes[notice]:
+            if length < least[notice] and (length < min_words or least[notice] == sizes[notice]):
                 continue
             start, old = end - length, open_spans.get(notice)
             if old and start <= old[1] + max_gap and place > old[2]:
@@ -146,26 +150,26 @@ def chain(found: list[tuple[int, int, dict[int, int]]], sizes: list[int], min_wo
     return out
 
 
-def scan(documents: DataFrame, known: Sequence[tuple[str, str]] = NOTICES, phrases: dict[str, str] = PHRASES,
-         min_words: int = 5, max_gap: int = 10, min_cover: float = 0.6, id_column: str = "doc_id",
+def scan(documents: DataFrame, known: Sequence[tuple[str, str]] = NOTICES, exact: Sequence[tuple[str, str]] = EXACT,
+         phrases: dict[str, str] = PHRASES, min_words: int = 5, max_gap: int = 10, min_cover: float = 0.6, id_column: str = "doc_id",
          text_column: str = "text") -> DataFrame:
     """One row per document row with the licence notices and phrases of its whole text.
 
     Columns: the id; ``n_words``; ``n_base``, the places where one of ``phrases`` stands, and
     ``first_word`` and ``last_word``, the first and last of them (words from 0, null if none);
     ``base_labels`` of those phrases; ``labels``, which adds notices covered to ``min_cover``
-    or more (both sorted, joined by commas); ``score``, the largest share of a notice found,
+    or more and ``exact`` wordings that stand whole (both sorted, joined by commas); ``score``, the largest share of a notice found,
     or at least 0.5 with a phrase; ``spans`` of words, each with its label and share.
     A null text counts as empty. Repeated rows give repeated results.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    known, phrases = tuple(map(tuple, known)), tuple(phrases.items())
+    known, exact, phrases = tuple(map(tuple, known)), tuple(map(tuple, exact)), tuple(phrases.items())
     span_type = pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()),
                                     ("cover", pa.float64())]))
 
     def one_block(block: w.Block) -> list[pa.Array]:
-        own = notices(known, phrases)
+        own = notices(known, exact, phrases)
         at = w.spans(block, w.ALPHANUMERIC)
         h = w.hashes(block.data, at.start, at.end)
         n = block.hi - block.lo
@@ -192,18 +196,18 @@ def scan(documents: DataFrame, known: Sequence[tuple[str, str]] = NOTICES, phras
         edge[at.first] = True
         start = np.flatnonzero(hit & (~np.append(False, hit[:-1]) | edge[:-1]))
         stop = np.flatnonzero(hit & (~np.append(hit[1:], False) | edge[1:])) + 1
-        long = stop - start >= min(min_words, (min(own.sizes) + 1) // 2)
+        long = stop - start >= min(min_words, min(own.least))
         found: dict[int, list[tuple[int, int, dict[int, int]]]] = {}
         for a, b in zip(start[long].tolist(), stop[long].tolist(), strict=True):
             i = int(text_of[a])
             begin = a - int(at.first[i])
             found.setdefault(i, []).extend(
                 (begin + end, length, places) for end, length, places in own.automaton.matches(h[a:b].tolist())
-                if length >= min_words or any(2 * length >= own.sizes[x] for x in places))
+                if length >= min_words or any(length >= own.least[x] for x in places))
         spans: list[list[dict]] = [[] for _ in range(n)]
         score, more = np.zeros(n), {i: set(x) for i, x in base.items()}
         for i, parts in found.items():
-            for notice, begin, end, cover in chain(parts, own.sizes, min_words, max_gap):
+            for notice, begin, end, cover in chain(parts, own.sizes, own.least, min_words, max_gap):
                 if cover >= 0.5:
                     spans[i].append({"label": own.labels[notice], "start": begin, "end": end, "cover": cover})
                     score[i] = max(score[i], cover)

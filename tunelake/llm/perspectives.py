@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 START, STOP = "<|im_start|>", "<|im_end|>"
 
 
+def _plain(text: Column) -> Column:
+    """Text in which no marker stands: a space parts the signs that begin one."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def _render(speaker: Column, own: Column, narrators: Sequence[str], text: Column) -> tuple[Column, Column]:
     """The header of a turn, and the rest of it."""
     role = (F.when(speaker == own, F.lit("assistant")).when(speaker.isin(*narrators), speaker)
-            .otherwise(F.concat(F.lit("user name="), speaker)))
-    return F.concat(F.lit(START), role, F.lit("\n")), F.concat(text, F.lit(STOP + "\n"))
+            .otherwise(F.concat(F.lit("user name="), F.regexp_replace(_plain(speaker), r"\s", " "))))
+    return F.concat(F.lit(START), role, F.lit("\n")), F.concat(_plain(text), F.lit(STOP + "\n"))
 
 
 def rotate(turns: DataFrame, narrators: Sequence[str] = ("system",), part_turns: int = 64,
@@ -35,7 +40,8 @@ def rotate(turns: DataFrame, narrators: Sequence[str] = ("system",), part_turns:
     ``narrators`` speak as themselves and have no rendering of their own; a conversation with
     no one else has none. Repeated rows count once. Turns with the same number stand in order
     of speaker and text. A null speaker is called unknown, a null text is an empty turn, and
-    turns without a number come first, in part -1.
+    turns without a number come first, in part -1. Markers inside texts and names are taken
+    apart, so no one can write another's turn.
     """
     rows = turns.select(
         F.col(conversation_column).alias("conversation"), F.col(turn_column).cast("bigint").alias("turn"),

@@ -137,6 +137,8 @@ def learn(rows: DataFrame, **options: float) -> Model:
 
     found = (rows.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
              .mapInArrow(run, "weights binary, slope double, shift double").first())
+    if found is None:  # no row, so no task ran
+        return fit(np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64), **options)
     return Model(np.frombuffer(found.weights, "<f8"), found.slope, found.shift)
 
 
