@@ -144,7 +144,8 @@ def judge(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
             .select("host", "line", "page").distinct())
     shared = held.groupBy("host", "line").count().where(F.col("count") > min_line_documents).select("host", "line")
     holders = keep(held.join(shared, ["host", "line"]), "holders")
-    pages = rows.select(page, "text").join(holders.select("page").distinct(), "page", "left_semi").dropDuplicates(["page"])
+    pages = keep(rows.select(page, "text").join(holders.select("page").distinct(), "page", "left_semi")
+                 .dropDuplicates(["page"]), "pages")
     groups = near_dups.link(pages, id_column="page").select("page", "component_id")
     boilerplate = (holders.join(groups, "page").select("host", "line", "component_id").distinct()
                    .groupBy("host", "line").count().where(F.col("count") > min_line_documents).select("host", "line"))
