@@ -140,17 +140,19 @@ def judge(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
         + ", lines array<struct<line: bigint, words: bigint, size: bigint>>"), "line_rules")
 
     page = F.xxhash64("row.key").alias("page")
-    held = (measured.select("host", page, F.inline("lines")).where(F.col("size") >= min_line_bytes)
-            .select("host", "line", "page").distinct())
-    shared = held.groupBy("host", "line").count().where(F.col("count") > min_line_documents).select("host", "line")
-    holders = keep(held.join(shared, ["host", "line"]), "holders")
+    # A line counts in its host alone, so one hash names both; short lines never matter.
+    lines = (measured.select("row.nr", page, "host", F.inline("lines")).where(F.col("size") >= min_line_bytes)
+             .select("nr", "page", "line", "words", F.xxhash64("host", "line").alias("place")))
+    held = lines.select("place", "page").distinct()
+    shared = held.groupBy("place").count().where(F.col("count") > min_line_documents).select("place")
+    holders = keep(held.join(shared, "place"), "holders")
     pages = keep(rows.select(page, "text").join(holders.select("page").distinct(), "page", "left_semi")
                  .dropDuplicates(["page"]), "pages")
     groups = near_dups.link(pages, id_column="page").select("page", "component_id")
-    boilerplate = (holders.join(groups, "page").select("host", "line", "component_id").distinct()
-                   .groupBy("host", "line").count().where(F.col("count") > min_line_documents).select("host", "line"))
-    removed = (measured.select("row.nr", "host", F.inline("lines")).join(boilerplate, ["host", "line"])
-               .groupBy("nr").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("removed")))
+    boilerplate = (holders.join(groups, "page").select("place", "component_id").distinct()
+                   .groupBy("place").count().where(F.col("count") > min_line_documents).select("place"))
+    removed = (lines.join(boilerplate, "place").groupBy("nr")
+               .agg(F.sum("words").alias("lost"), F.collect_set("line").alias("removed")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     return (measured.select("row.*", *MEASURES).join(removed, "nr", "left")
