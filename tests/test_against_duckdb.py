@@ -46,6 +46,11 @@ CASES = {
     "artist_fan_ranks": op_sql.ARTIST_FAN_RANKS,
     "saved_track_plays": src_sql.SAVED_TRACK_PLAYS,
     "library_changes": src_sql.LIBRARY_CHANGES,
+    "weekly_track_chart": op_sql.WEEKLY_TRACK_CHART,
+    "similar_artists": op_sql.SIMILAR_ARTISTS,
+    "recommend_artists": op_sql.RECOMMEND_ARTISTS,
+    "artist_history": op_sql.ARTIST_HISTORY,
+    "poll_gaps": src_sql.POLL_GAPS,
     "match_previews": op_sql.MATCH_PREVIEWS,
     "enrich_top_songs": op_sql.ENRICH_TOP_SONGS,
     "top_song_per_artist": op_sql.TOP_SONG_PER_ARTIST,
@@ -110,7 +115,7 @@ def test_writing_job_equals_duckdb(spark, name, folder):
 SESSION_ZONE_SENSITIVE = ["flatten_plays", "flatten_saved", "clean_plays", "clean_saved", "lookup_artist_genres",
                           "plays_after_cursor", "listening_by_day", "listening_by_hour", "listening_sessions",
                           "validate_polls", "load_plays", "stream_artist_upserts", "upsert_images",
-                          "recap_peak_day", "stage_csv_roundtrip"]
+                          "recap_peak_day", "stage_csv_roundtrip", "artist_history", "poll_gaps", "weekly_track_chart"]
 
 
 @pytest.mark.parametrize("name", SESSION_ZONE_SENSITIVE)

@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tunelake import DEFAULT_TZ
 from tunelake.operators import (
     backfill,
+    charts,
     clean,
     constraints,
     enrich,
     genre_model,
+    history,
     loads,
     recap,
     reports,
     sessions,
+    similar,
     sketches,
     star,
     validate,
@@ -251,6 +254,33 @@ def library_changes(spark: SparkSession, root: str) -> DataFrame:
     return reports.library_changes(_t(spark, root, "library_pages"))
 
 
+def weekly_track_chart(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most played tracks of each week, with last week's and the best place."""
+    plays = clean.clean_plays(_t(spark, root, "play_log"))
+    return charts.weekly_track_chart(plays, star.dim_tracks(plays, ["song_name"])).orderBy("week", "chart_position")
+
+
+def similar_artists(spark: SparkSession, root: str) -> DataFrame:
+    """For every played artist, the ten artists with the most similar listeners."""
+    return similar.similar_artists(_t(spark, root, "play_log"))
+
+
+def recommend_artists(spark: SparkSession, root: str) -> DataFrame:
+    """For every listener, ten artists they have never played."""
+    log = _t(spark, root, "play_log")
+    return similar.recommend_artists(log, similar.similar_artists(log), _listening(spark, root).artists)
+
+
+def artist_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of an artist's name, genre and image, with the plays under each."""
+    return history.artist_history(_t(spark, root, "artist_docs"), _t(spark, root, "play_log"))
+
+
+def poll_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Breaks in the collected plays of each listener, and whether plays may be lost there."""
+    return history.poll_gaps(_t(spark, root, "play_polls"), _t(spark, root, "play_log"))
+
+
 def monthly_genre_artists(spark: SparkSession, root: str) -> DataFrame:
     """Plays and minutes per listener, local month, genre and artist."""
     s = _listening(spark, root, track_attributes=LENGTH_ONLY)

@@ -435,3 +435,82 @@ FROM (
     FROM play_log p LEFT JOIN dim_tracks d ON trim(p.track_id, ' ') = d.track_id))
 GROUP BY user_id, session_no
 """)
+
+WEEKLY_TRACK_CHART = "WITH " + SILVER_CTE + """,
+counts AS (
+  SELECT CAST(date_trunc('week', played_date_local) AS DATE) AS week, track_id, count(*) AS plays,
+         count(DISTINCT user_id) AS listeners
+  FROM silver_plays WHERE track_id IS NOT NULL GROUP BY ALL),
+chart AS (
+  SELECT week, track_id, plays,
+         row_number() OVER (PARTITION BY week ORDER BY plays DESC, listeners DESC, track_id) AS place
+  FROM counts QUALIFY place <= 100)
+SELECT c.week, c.place AS chart_position, c.track_id, t.song_name, c.plays,
+       (SELECT p.place FROM chart p WHERE p.track_id = c.track_id AND p.week = c.week - 7) AS previous_position,
+       (SELECT min(p.place) FROM chart p WHERE p.track_id = c.track_id AND p.week <= c.week) AS best_position,
+       (SELECT count(*) FROM chart p WHERE p.track_id = c.track_id AND p.week <= c.week) AS weeks_on_chart
+FROM chart c LEFT JOIN dim_tracks t ON c.track_id = t.track_id
+"""
+
+SIMILAR_ARTISTS_CTE = """
+played AS (
+  SELECT DISTINCT user_id, trim(artist_id, ' ') AS artist_id FROM play_log WHERE trim(artist_id, ' ') <> ''),
+audience AS (SELECT artist_id, count(*) AS n FROM played GROUP BY artist_id),
+pairs AS (
+  SELECT a.artist_id, b.artist_id AS similar_artist_id, count(*) AS common_listeners
+  FROM played a JOIN played b ON a.user_id = b.user_id AND a.artist_id <> b.artist_id
+  GROUP BY ALL HAVING count(*) >= 2),
+likeness AS (
+  SELECT p.*, (common_listeners * 2000000 + x.n + y.n - common_listeners)
+              // (2 * (x.n + y.n - common_listeners)) AS millionths
+  FROM pairs p JOIN audience x ON p.artist_id = x.artist_id JOIN audience y ON similar_artist_id = y.artist_id),
+similar_artists AS (
+  SELECT artist_id, row_number() OVER (PARTITION BY artist_id ORDER BY millionths DESC, common_listeners DESC,
+                                                                      similar_artist_id) AS similar_rank,
+         similar_artist_id, common_listeners, millionths
+  FROM likeness QUALIFY similar_rank <= 10)
+"""
+
+SIMILAR_ARTISTS = "WITH " + SIMILAR_ARTISTS_CTE + """
+SELECT artist_id, similar_rank, similar_artist_id, common_listeners,
+       CAST(CAST(millionths AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(7,6)) AS similarity
+FROM similar_artists
+"""
+
+RECOMMEND_ARTISTS = "WITH " + SILVER_CTE + ", " + SIMILAR_ARTISTS_CTE + """,
+scores AS (
+  SELECT p.user_id, s.similar_artist_id AS artist_id, sum(s.millionths) AS millionths
+  FROM played p JOIN similar_artists s ON p.artist_id = s.artist_id
+  WHERE NOT EXISTS (SELECT 1 FROM played q WHERE q.user_id = p.user_id AND q.artist_id = s.similar_artist_id)
+  GROUP BY ALL),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY millionths DESC, artist_id) AS recommended_rank
+  FROM scores QUALIFY recommended_rank <= 10)
+SELECT b.user_id, b.recommended_rank, b.artist_id, a.artist_name, a.artist_genre,
+       CAST(CAST(b.millionths AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(20,6)) AS score
+FROM best b LEFT JOIN dim_artists a ON b.artist_id = a.artist_id
+"""
+
+ARTIST_HISTORY = """
+WITH states AS (
+  SELECT DISTINCT artist_id, fetched_at, name AS artist_name, genres[1] AS artist_genre, images[1].url AS artist_image_link
+  FROM artist_docs),
+marked AS (
+  SELECT *, row_number() OVER w AS n, lag(artist_name) OVER w AS name_before, lag(artist_genre) OVER w AS genre_before,
+         lag(artist_image_link) OVER w AS link_before
+  FROM states WINDOW w AS (PARTITION BY artist_id ORDER BY fetched_at)),
+versions AS (
+  SELECT artist_id, fetched_at AS valid_from,
+         lead(fetched_at) OVER (PARTITION BY artist_id ORDER BY fetched_at) AS valid_to,
+         artist_name, artist_genre, artist_image_link, n = 1 AS is_first
+  FROM marked
+  WHERE n = 1 OR artist_name IS DISTINCT FROM name_before OR artist_genre IS DISTINCT FROM genre_before
+        OR artist_image_link IS DISTINCT FROM link_before)
+SELECT v.artist_id, v.valid_from, v.valid_to, v.artist_name, v.artist_genre, v.artist_image_link,
+       count(p.played_at_utc) AS plays
+FROM versions v LEFT JOIN play_log p
+  ON trim(p.artist_id, ' ') = v.artist_id
+  AND (v.is_first OR p.played_at_utc >= v.valid_from AT TIME ZONE 'UTC')
+  AND (v.valid_to IS NULL OR p.played_at_utc < v.valid_to AT TIME ZONE 'UTC')
+GROUP BY ALL
+"""

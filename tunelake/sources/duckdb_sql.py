@@ -195,6 +195,29 @@ UNION ALL
 SELECT DISTINCT poll_id, CAST(NULL AS INTEGER), user_id, 'items_missing' FROM play_polls WHERE items IS NULL
 """
 
+POLL_GAPS = f"""
+WITH {POLL_ITEMS_CTE},
+poll_spans AS (
+  SELECT poll_id, user_id, min(played_at_utc) AS start, max(played_at_utc) AS finish
+  FROM poll_items GROUP BY ALL HAVING min(played_at_utc) IS NOT NULL),
+asked AS (
+  SELECT s.user_id, s.start,
+         bool_or(len(p.items) < 50 AND p.after_ms IS NULL) AS for_all,
+         min(CASE WHEN len(p.items) < 50 THEN p.after_ms END) AS after_ms
+  FROM poll_spans s JOIN play_polls p ON p.poll_id = s.poll_id GROUP BY ALL),
+spans AS (
+  SELECT user_id, start, finish FROM poll_spans
+  UNION ALL SELECT user_id, min(played_at_utc), max(played_at_utc) FROM play_log GROUP BY user_id),
+ordered AS (
+  SELECT user_id, start, max(finish) OVER (PARTITION BY user_id ORDER BY start, finish
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM spans)
+SELECT o.user_id, o.before AS last_play_before, o.start AS first_play_after,
+       NOT coalesce(a.for_all OR a.after_ms * 1000 <= epoch_us(o.before), false) AS may_be_lost
+FROM ordered o LEFT JOIN asked a ON a.user_id = o.user_id AND a.start = o.start
+WHERE o.start > o.before
+"""
+
 # The play log after loading every distinct poll: stored rows plus new first items.
 LOADED_PLAYS_CTE = f"""
 {POLL_ITEMS_CTE},
