@@ -6,10 +6,11 @@ state has no arc for a word, its failure arc adds a backoff weight and leads to
 the shorter context. The root knows every word of the corpus by its count, and spells out
 others letter by letter, so no text is impossible.
 
-Every run of two or three words that occurs at least twice has an arc, so the model grows with
-the corpus. It is never in one place: runs are named by hashes and dealt into parts by them.
-Documents are dealt into blocks, each block asks the parts for just the runs that it holds,
-and the answers are the automaton that its texts are traversed with.
+Every run of two or three words of the corpus has an arc, so the model grows with the corpus.
+It is never in one place: runs are named by hashes and dealt into parts by them. Documents are
+dealt into blocks. Each block tells the parts, once, which runs it holds and how often the
+corpus gains them from it. The parts add up and answer with the counts alone, in the order in
+which the block named its runs, and these are the automaton that its texts are traversed with.
 """
 
 from __future__ import annotations
@@ -19,46 +20,38 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.llm import labelled
 from tunelake.llm import words as w
 from tunelake.llm.shared import keep
 
-#: Least count of runs of two and three words in the model.
-LEAST = 2
 #: Text of one block of documents, and text whose runs make up one part of the model, in bytes.
-BLOCK_BYTES, PART_BYTES = 16 << 20, 8 << 20
-#: Taken off every word count for words not met yet, off every run's count for runs not met
-#: yet, and pseudo-counts of the shorter context.
-DISCOUNT, RUN_DISCOUNT, PRIOR, SPELL_PRIOR = 0.5, 0.75, 20.0, 5.0
+BLOCK_BYTES, PART_BYTES = 16 << 20, 16 << 20
+#: Bytes that name a word, that name a run of words within its part, and of a count.
+WORD_BYTES, RUN_BYTES, COUNT_BYTES = 8, 5, 6
+#: Taken off every word count for words not met yet, and pseudo-counts of the shorter context.
+DISCOUNT, PRIOR, SPELL_PRIOR = 0.5, 20.0, 5.0
 
 #: The hash that stands for the end of a text, and its spelling, a byte that no text holds.
-END = int(w.mix(np.array([1], dtype=np.uint64)).view(np.int64)[0])
+END = w.mix(np.array([1], dtype=np.uint64))[0]
 _END_BYTES = b"\xff"
 
 
-def _tokens(block: w.Block) -> tuple[w.Spans, np.ndarray]:
-    at = w.spans(block, w.NOT_SPACE)
-    return at, w.hashes(block.data, at.start, at.end)
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each distinct word of a task's texts with its count, a few batches at a time."""
     for batch in batches:
         for block in w.blocks(batch.column("text"), BLOCK_BYTES):
-            at, h = _tokens(block)
-            word, first, n = np.unique(h, return_index=True, return_counts=True)
+            at = w.spans(block, w.NOT_SPACE)
+            _, first, n = np.unique(w.hashes(block.data, at.start, at.end), return_index=True, return_counts=True)
             size = at.end[first] - at.start[first]
             letters = w.gather(w.LOWER[block.data], at.start[first], size)
             ends = np.append(0, np.cumsum(size)).astype(np.int32)
-            spelled = pa.Array.from_buffers(pa.binary(), len(word), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
-            names = ["word", "spelled", "n"]
-            if len(word):
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), spelled, pa.array(n)], names)
-            yield pa.RecordBatch.from_arrays([pa.array([END]), pa.array([_END_BYTES]), pa.array([block.hi - block.lo])],
-                                             names)
+            spelled = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
+            if len(n):
+                yield pa.RecordBatch.from_arrays([spelled, pa.array(n)], ["spelled", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([_END_BYTES]), pa.array([block.hi - block.lo])], ["spelled", "n"])
 
 
 @dataclass
@@ -118,121 +111,61 @@ def _count_spelling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _sequence(block: w.Block) -> tuple[np.ndarray, np.ndarray, w.Spans]:
     """Hashes of all tokens, where each text's tokens begin, and spans. Each text gets one more token for its end."""
-    at, h = _tokens(block)
-    return np.insert(h, at.first[1:], np.array([END]).view(np.uint64)[0]), at.first + np.arange(len(at.first)), at
-
-
-def _runs(h: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Of words, pairs and triples: their hashes, those of the words before the last (0: none), and where they begin."""
-    before = np.zeros(len(h), np.uint64)
-    for width in (1, 2, 3):
-        run = h if width == 1 else w.chain(h, width)
-        whole = np.flatnonzero(w.in_one_text(first, width, len(h)))
-        yield run[whole], before[whole], whole
-        before = run
-
-
-def _deal(parts: int, key: np.ndarray, **values: np.ndarray) -> dict[str, pa.Array]:
-    """Sorted hashes, and values of 8 bytes that belong to them, as one row for each part that has any."""
-    part = ((key >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    edges = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(key)]), len(key))
-    ends = pa.py_buffer((edges * 8).astype(np.int32))
-    return {"part": pa.array(part[edges[:-1]].astype(np.int64))} | {
-        name: pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, ends, pa.py_buffer(np.ascontiguousarray(x))])
-        for name, x in {"key": key, **values}.items()}
-
-
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _sums(key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in order, the place of one row of each, and their sums of ``n``."""
-    order = np.argsort(key)
-    key = key[order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
-    return key[first], order[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
-
-
-def _count_runs(parts: int):
-    """The runs of a task's texts with their counts, a block at a time."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in w.blocks(batch.column("text"), BLOCK_BYTES):
-                h, first, _ = _sequence(block)
-                for key, before, _ in _runs(h, first):
-                    key, place, n = _sums(key, np.ones(len(key), np.int64))
-                    yield pa.RecordBatch.from_pydict(_deal(parts, key, before=before[place], n=n))
-
-    return run
-
-
-def _add_up(part: pa.Table) -> pa.Table:
-    """One part's runs with their counts in the whole corpus; words stay whatever their count."""
-    before = _joined(part["before"], np.uint64)
-    key, place, n = _sums(_joined(part["key"], np.uint64), _joined(part["n"], np.int64))
-    before = before[place]
-    stay = (n >= LEAST) | (before == 0)
-    return pa.table({"part": part["part"][:1], "key": [key[stay].tobytes()], "before": [before[stay].tobytes()],
-                     "n": [n[stay].tobytes()]})
-
+    at = w.spans(block, w.NOT_SPACE)
+    return np.insert(w.hashes(block.data, at.start, at.end), at.first[1:], END), at.first + np.arange(len(at.first)), at
 
-def _weigh_contexts(parts: int):
-    """For each context, the discounted counts of a part's runs that continue it."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for before, n in zip(batch.column("before").to_pylist(), batch.column("n").to_pylist(), strict=True):
-                before, n = np.frombuffer(before, np.uint64), np.frombuffer(n, np.int64)
-                key, _, after = _sums(before[before != 0], n[before != 0] - RUN_DISCOUNT)
-                yield pa.RecordBatch.from_pydict(_deal(parts, key, after=after))
 
-    return run
+def _planes(x: np.ndarray, size: int) -> bytes:
+    """The ``size`` low bytes of whole numbers: all lowest bytes first, so that equal high ones compress well."""
+    return x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
 
 
-def _add_contexts(part: pa.Table, contexts: pa.Table) -> pa.Table:
-    key = _joined(part["key"], np.uint64)
-    context, _, weight = _sums(_joined(contexts["key"], np.uint64), _joined(contexts["after"], np.float64))
-    after = np.zeros(len(key))
-    after[np.searchsorted(key, context)] = weight  # a context is at least as frequent as what continues it
-    return part.select(["part", "key", "n"]).append_column("after", pa.array([after.tobytes()]))
+def _numbers(planes: bytes, size: int) -> np.ndarray:
+    out = np.zeros((len(planes) // size, 8), np.uint8)
+    out[:, :size] = np.frombuffer(planes, np.uint8).reshape(size, -1).T
+    return out.view("<u8").ravel()
 
 
 @dataclass
 class Model:
-    """What every task needs to know of the corpus; the runs stay in their parts."""
+    """What every task needs to know of the corpus; the runs stay in their 2 ** ``bits`` parts."""
 
     total: int
     distinct: int
     spelling: Spelling
-    parts: int
+    bits: int
 
     def root(self, count: np.ndarray, spelled: np.ndarray) -> np.ndarray:
         """Log10 probabilities of words without context, from their counts and spelling."""
-        return np.log10((np.maximum(count - DISCOUNT, 0) + DISCOUNT * self.distinct * 10.0 ** spelled) / max(self.total, 1)
-                        ) if self.total else spelled
+        if not self.total:
+            return spelled
+        new = np.log10(DISCOUNT * self.distinct / self.total) + spelled  # of a long word, too small but as a logarithm
+        return np.where(count > 0, np.log10(np.maximum(count - DISCOUNT, DISCOUNT) / self.total + 10 ** new), new)
+
+    def names(self, h: np.ndarray, width: int) -> np.ndarray:
+        """Of each run of ``width`` words: its part, then the bytes that name it there."""
+        return w.chain(h, width) >> np.uint64(64 - 8 * RUN_BYTES - self.bits)
+
+    def parse(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The words of texts and the text of each, and the same of their runs of two and three words."""
+        found = [(h, first) for h, first, _ in map(_sequence, w.blocks(texts))]
+        h = np.concatenate([x for x, _ in found])
+        size = np.concatenate([np.diff(x) for _, x in found])
+        first, text = np.append(0, np.cumsum(size)), np.repeat(np.arange(len(size)), size)
+        inside = [w.in_one_text(first, width, len(h)) for width in (2, 3)]
+        return (h, text, np.concatenate([self.names(h, width)[x] for width, x in zip((2, 3), inside, strict=True)]),
+                np.concatenate([text[:len(x)][x] for x in inside]))
 
 
 @dataclass
 class Automaton:
-    """Runs by hash, in order, with their counts and the discounted counts of what continues them."""
-
-    key: np.ndarray
-    n: np.ndarray
-    after: np.ndarray
+    """The words and runs of a block, in order, with their counts in the corpus."""
 
-    @classmethod
-    def of(cls, answers: pa.Table) -> Automaton:
-        key = _joined(answers["key"], np.uint64)
-        order = np.argsort(key)
-        return cls(key[order], _joined(answers["n"], np.int64)[order], _joined(answers["after"], np.float64)[order])
-
-    def find(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts and continuations of runs, 0 for those not in the model."""
-        if not len(self.key):
-            return np.zeros(len(key), np.int64), np.zeros(len(key))
-        slot = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        known = self.key[slot] == key
-        return np.where(known, self.n[slot], 0), np.where(known, self.after[slot], 0)
+    model: Model
+    words: np.ndarray
+    n_words: np.ndarray
+    runs: np.ndarray
+    n_runs: np.ndarray
 
     def traverse(self, h: np.ndarray, first: np.ndarray, alone: np.ndarray) -> np.ndarray:
         """The log10 probability of every token, from those at the root.
@@ -241,19 +174,17 @@ class Automaton:
         their steps at once: first from the states of one word, then from those of two.
         """
         out = alone.copy()
-        n, after = self.find(h)
+        state = self.n_words[np.searchsorted(self.words, h)]
         for width in (2, 3):
-            run = w.chain(h, width)
             at = np.flatnonzero(w.in_one_text(first, width, len(h)))
-            follows, further = self.find(run)
-            whole = n[at] + PRIOR
-            rest = 1 - after[at] / whole
-            lower = out[at + width - 1]
+            follows = np.zeros(max(0, len(h) - width + 1))
+            follows[at] = self.n_runs[np.searchsorted(self.runs, self.model.names(h, width)[at])]
+            whole, lower = state[at] + PRIOR, out[at + width - 1]
+            step = np.log10(PRIOR / whole) + lower  # the failure arc
             arc = follows[at] > 0
-            step = np.log10(rest) + lower
-            step[arc] = np.log10((follows[at] - RUN_DISCOUNT)[arc] / whole[arc] + rest[arc] * 10 ** lower[arc])
+            step[arc] = np.log10((follows[at][arc] + PRIOR * 10 ** lower[arc]) / whole[arc])
             out[at + width - 1] = step
-            n, after = follows, further
+            state = follows
         return out
 
 
@@ -261,86 +192,92 @@ def _text_bytes(rows: DataFrame) -> int:
     return rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
 
 
-def learn(documents: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the column ``text``, and its runs: their hashes, counts and continuations by part."""
-    vocabulary = keep(documents.mapInArrow(_count_words, "word bigint, spelled binary, n bigint")
-                      .groupBy("word", "spelled").agg(F.sum("n").alias("n")).where("n > 0"), "vocabulary")
+def _learn(texts: DataFrame, bits: int) -> Model:
+    """The size of the corpus and the spelling of its words."""
+    vocabulary = keep(texts.mapInArrow(_count_words, "spelled binary, n bigint").groupBy("spelled")
+                      .agg(F.sum("n").alias("n")).where("n > 0"), "vocabulary")
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    letters = (vocabulary.mapInArrow(_count_spelling, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-               .toArrow())
-    spelling = Spelling.fit(letters["run"].to_numpy(), letters["n"].to_numpy())
-    parts = _text_bytes(documents) // PART_BYTES + 1
-    kind = "part bigint, key binary, before binary, n binary"
-    runs = keep(documents.mapInArrow(_count_runs(parts), kind).groupBy("part").applyInArrow(_add_up, kind), "runs")
-    contexts = runs.select("before", "n").mapInArrow(_weigh_contexts(parts), "part bigint, key binary, after binary")
-    runs = keep(runs.groupBy("part").cogroup(contexts.groupBy("part"))
-                .applyInArrow(_add_contexts, "part bigint, key binary, n binary, after binary"), "model")
-    return Model(size.total, size.distinct, spelling, parts), runs
-
-
-MEASURES = "n_tokens bigint, n_known bigint, base_score double, score double"
-
-
-def _answer(asked: pa.Table, part: pa.Table) -> pa.Table:
-    """What a part knows of the runs that each block asks for."""
-    own = Automaton(*(_joined(part[x], t) for x, t in (("key", np.uint64), ("n", np.int64), ("after", np.float64))))
-    out = []
-    for block, key in zip(asked["block"].to_pylist(), asked["key"].to_pylist(), strict=True):
-        key = np.frombuffer(key, np.uint64)
-        n, after = own.find(key)
-        out.append((block, *(x[n > 0].tobytes() for x in (key, n, after))))
-    return pa.table(dict(zip(("block", "key", "n", "after"), map(list, zip(*out, strict=True)), strict=True)) if out else {
-        "block": pa.array([], pa.int64()), **{x: pa.array([], pa.binary()) for x in ("key", "n", "after")}})
-
-
-def score(documents: DataFrame, model: Model, runs: DataFrame, id_column: str = "doc_id",
-          text_column: str = "text") -> DataFrame:
-    """Every row's id, tokens (its end included), tokens met in learning, and two log10 probabilities.
-
-    ``base_score`` is that of counts alone with 0.1 added to each, ``score`` the automaton's.
-    A null text counts as empty: it has only its end.
+    letters = (vocabulary.select("spelled").mapInArrow(_count_spelling, "run bigint, n bigint").groupBy("run")
+               .agg(F.sum("n").alias("n")).toArrow())
+    return Model(size.total, size.distinct, Spelling.fit(letters["run"].to_numpy(), letters["n"].to_numpy()), bits)
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Answer all blocks that name words and runs of one part with their counts in the corpus."""
+    out = {"block": asked["block"], "part": asked["part"]}
+    for kind, size in (("words", WORD_BYTES), ("runs", RUN_BYTES)):
+        names = [_numbers(x, size) for x in asked[kind].to_pylist()]
+        gained = np.concatenate([_numbers(x, COUNT_BYTES) for x in asked[f"n_{kind}"].to_pylist()])
+        _, which = np.unique(np.concatenate(names), return_inverse=True)
+        total = np.bincount(which, gained)[which].astype(np.uint64) if len(which) else gained
+        out[f"n_{kind}"] = pa.array([_planes(x, COUNT_BYTES) for x in np.split(total, np.cumsum([len(x) for x in names])[:-1])],
+                                    pa.binary())
+    return pa.table(out)
+
+
+MEASURES = "n_tokens bigint, n_known bigint, base_score double, score double, train_tokens bigint"
+
+
+def score(documents: DataFrame, learns: Column | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Score every row's text with a model of the rows for which ``learns`` is true (all by default).
+
+    To score texts with a model of others, pass both in one table. Columns: the id, tokens (the
+    text's end included), tokens met in learning, two log10 probabilities of the text, and the
+    tokens learned from. ``base_score`` is that of counts alone with 0.1 added to each, ``score``
+    the automaton's. A null text counts as empty: it has only its end. Repeated rows are scored,
+    and learned from, each. With nothing to learn from, texts are scored by their letters.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    rows = rows.select("id", "text", F.pmod(F.xxhash64("id", "text"), F.lit(_text_bytes(rows) // BLOCK_BYTES + 1)).alias("block"))
-    kind = rows.schema["id"].dataType.simpleString()
+    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
+                            F.coalesce(F.lit(True) if learns is None else learns, F.lit(False)).alias("learns"))
+    kind, size = rows.schema["id"].dataType.simpleString(), _text_bytes(rows)
+    # Hashes of 64 bits name runs in up to 2 ** 24 parts.
+    model = _learn(rows.where("learns").select("text"), min(24, (size // PART_BYTES).bit_length()))
     shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def ask(part: pa.Table) -> pa.Table:
-        out = []
-        for block in w.blocks(part["text"].combine_chunks(), 2 * BLOCK_BYTES):
-            h, first, _ = _sequence(block)
-            for key, _, _ in _runs(h, first):
-                key = np.sort(key)
-                key = key[np.append(True, key[1:] != key[:-1])[:len(key)]]
-                out.append(pa.table(_deal(shared.value.parts, key)))
-        out = pa.concat_tables(out)
-        return out.append_column("block", pa.array(np.full(len(out), part["block"][0].as_py())))
-
-    def measure(part: pa.Table, answers: pa.Table) -> pa.Table:
-        own, automaton = shared.value, Automaton.of(answers)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(size // BLOCK_BYTES + 1)))
+
+    def ask(block: pa.Table) -> pa.Table:
+        own, learned = shared.value, block["learns"].to_numpy()
+        h, text, runs, run_text = own.parse(block["text"].combine_chunks())
+        parts = np.arange(1 << own.bits, dtype=np.uint64)
+        out = {"block": pa.array(np.full(len(parts), block["block"][0].as_py())), "part": pa.array(parts.astype(np.int64))}
+        for column, names, of, width in (("words", h, text, WORD_BYTES), ("runs", runs, run_text, RUN_BYTES)):
+            name, n = np.unique(names, return_counts=True)
+            other, m = np.unique(names[~learned[of]], return_counts=True)
+            n[np.searchsorted(name, other)] -= m
+            least = parts << np.uint64(64 - own.bits if column == "words" else 8 * RUN_BYTES) if own.bits else parts
+            edges = np.searchsorted(name, least)[1:]
+            out[column] = pa.array([_planes(x, width) for x in np.split(name, edges)], pa.binary())
+            out[f"n_{column}"] = pa.array([_planes(x, COUNT_BYTES) for x in np.split(n, edges)], pa.binary())
+        found = pa.table(out)
+        return found.filter(pa.array([bool(a or b) for a, b in zip(*(found[x].to_pylist() for x in ("words", "runs")), strict=True)]))
+
+    def measure(block: pa.Table, answers: pa.Table) -> pa.Table:
+        own, answers = shared.value, answers.sort_by("part")
+        h, _, runs, _ = own.parse(block["text"].combine_chunks())
+        counts = (np.concatenate([_numbers(x, COUNT_BYTES) for x in answers[c].to_pylist()]).astype(float)
+                  for c in ("n_words", "n_runs"))
+        automaton = Automaton(own, np.unique(h), next(counts), np.unique(runs), next(counts))
         out = []
-        for block in w.blocks(part["text"].combine_chunks()):
-            h, first, at = _sequence(block)
-            n, _ = automaton.find(h)
+        for piece in w.blocks(block["text"].combine_chunks()):
+            h, first, at = _sequence(piece)
             distinct, place, which = np.unique(h, return_index=True, return_inverse=True)
-            # Where the block's words stand; an end has no letters.
+            n = automaton.n_words[np.searchsorted(automaton.words, distinct)]
+            # Where the piece's words stand; an end has no letters.
             begin = np.insert(at.start, at.first[1:], 0)[place]
             length = np.insert(at.end - at.start, at.first[1:], 0)[place]
-            spelled = own.spelling.log10(w.gather(w.LOWER[block.data], begin, length), length)
-            alone = own.root(n[place], spelled)[which]
+            spelled = own.spelling.log10(w.gather(w.LOWER[piece.data], begin, length), length)
             base = np.log10((n + 0.1) / (own.total + 0.1 * (own.distinct + 1)))
             out.append(pa.table({
-                "id": part["id"].slice(block.lo, block.hi - block.lo), "n_tokens": np.diff(first),
-                "n_known": np.add.reduceat((n > 0).astype(np.int64), first[:-1]),
-                "base_score": np.add.reduceat(base, first[:-1]),
-                "score": np.add.reduceat(automaton.traverse(h, first, alone), first[:-1])}))
-        return pa.concat_tables(out) if out else pa.table({x: pa.array([], t) for x, t in (
-            ("id", part["id"].type), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
-            ("score", pa.float64()))})
-
-    asked = rows.groupBy("block").applyInArrow(ask, "part bigint, key binary, block bigint")
-    answers = (asked.groupBy("part").cogroup(runs.groupBy("part"))
-               .applyInArrow(_answer, "block bigint, key binary, n binary, after binary"))
+                "id": block["id"].slice(piece.lo, piece.hi - piece.lo), "n_tokens": np.diff(first),
+                "n_known": np.add.reduceat((n > 0).astype(np.int64)[which], first[:-1]),
+                "base_score": np.add.reduceat(base[which], first[:-1]),
+                "score": np.add.reduceat(automaton.traverse(h, first, own.root(n, spelled)[which]), first[:-1]),
+                "train_tokens": np.full(piece.hi - piece.lo, own.total)}))
+        return pa.concat_tables(out)
+
+    binary = ", ".join(f"{x} binary" for x in ("words", "n_words", "runs", "n_runs"))
+    answers = (rows.groupBy("block").applyInArrow(ask, f"block bigint, part bigint, {binary}").groupBy("part")
+               .applyInArrow(_add_up, "block bigint, part bigint, n_words binary, n_runs binary"))
     return (rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(measure, f"id {kind}, {MEASURES}")
             .withColumnRenamed("id", id_column))
 
@@ -348,7 +285,5 @@ def score(documents: DataFrame, model: Model, runs: DataFrame, id_column: str =
 def evaluate(documents: DataFrame) -> DataFrame:
     """Score every document with a model of those outside the held-out fold (one in ten)."""
     held_out = labelled.fold("doc_id", 10)
-    model, runs = learn(documents.where(~held_out).select(F.col("text").cast("string").alias("text")))
-    return score(documents, model, runs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("bigint").alias("train_tokens"),
-        "base_score", "score")
+    return score(documents, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
