@@ -28,7 +28,7 @@ from tunelake.llm import words as w
 from tunelake.llm.shared import keep
 
 #: Text of one block of documents, and text whose runs make up one part of the model, in bytes.
-BLOCK_BYTES, PART_BYTES = 16 << 20, 16 << 20
+BLOCK_BYTES, PART_BYTES = 8 << 20, 16 << 20
 #: Bytes that name a word, that name a run of words within its part, and of a count.
 WORD_BYTES, RUN_BYTES, COUNT_BYTES = 8, 5, 6
 #: Taken off every word count for words not met yet, and pseudo-counts of the shorter context.
@@ -115,6 +115,12 @@ def _sequence(block: w.Block) -> tuple[np.ndarray, np.ndarray, w.Spans]:
     return np.insert(w.hashes(block.data, at.start, at.end), at.first[1:], END), at.first + np.arange(len(at.first)), at
 
 
+def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens of a block's texts, and where each text's begin."""
+    found = [_sequence(x)[:2] for x in w.blocks(texts.combine_chunks())]
+    return np.concatenate([h for h, _ in found]), np.append(0, np.cumsum(np.concatenate([np.diff(x) for _, x in found])))
+
+
 def _planes(x: np.ndarray, size: int) -> bytes:
     """The ``size`` low bytes of whole numbers: all lowest bytes first, so that equal high ones compress well."""
     return x.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
@@ -146,15 +152,11 @@ class Model:
         """Of each run of ``width`` words: its part, then the bytes that name it there."""
         return w.chain(h, width) >> np.uint64(64 - 8 * RUN_BYTES - self.bits)
 
-    def parse(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The words of texts and the text of each, and the same of their runs of two and three words."""
-        found = [(h, first) for h, first, _ in map(_sequence, w.blocks(texts))]
-        h = np.concatenate([x for x, _ in found])
-        size = np.concatenate([np.diff(x) for _, x in found])
-        first, text = np.append(0, np.cumsum(size)), np.repeat(np.arange(len(size)), size)
-        inside = [w.in_one_text(first, width, len(h)) for width in (2, 3)]
-        return (h, text, np.concatenate([self.names(h, width)[x] for width, x in zip((2, 3), inside, strict=True)]),
-                np.concatenate([text[:len(x)][x] for x in inside]))
+    def runs(self, h: np.ndarray, first: np.ndarray, flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The names of all runs of two and three words in texts, and the flag of each run's first word."""
+        inside = [(width, w.in_one_text(first, width, len(h))) for width in (2, 3)]
+        return (np.concatenate([self.names(h, width)[x] for width, x in inside]),
+                np.concatenate([flags[:len(x)][x] for _, x in inside]))
 
 
 @dataclass
@@ -236,13 +238,16 @@ def score(documents: DataFrame, learns: Column | None = None, id_column: str = "
     rows = rows.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(size // BLOCK_BYTES + 1)))
 
     def ask(block: pa.Table) -> pa.Table:
-        own, learned = shared.value, block["learns"].to_numpy()
-        h, text, runs, run_text = own.parse(block["text"].combine_chunks())
+        own = shared.value
+        h, first = _tokens(block["text"])
+        learned = np.repeat(block["learns"].to_numpy(), np.diff(first))
         parts = np.arange(1 << own.bits, dtype=np.uint64)
         out = {"block": pa.array(np.full(len(parts), block["block"][0].as_py())), "part": pa.array(parts.astype(np.int64))}
-        for column, names, of, width in (("words", h, text, WORD_BYTES), ("runs", runs, run_text, RUN_BYTES)):
-            name, n = np.unique(names, return_counts=True)
-            other, m = np.unique(names[~learned[of]], return_counts=True)
+        for column, width in (("words", WORD_BYTES), ("runs", RUN_BYTES)):
+            if column == "runs":
+                h, learned = own.runs(h, first, learned)
+            name, n = np.unique(h, return_counts=True)
+            other, m = np.unique(h[~learned], return_counts=True)
             n[np.searchsorted(name, other)] -= m
             least = parts << np.uint64(64 - own.bits if column == "words" else 8 * RUN_BYTES) if own.bits else parts
             edges = np.searchsorted(name, least)[1:]
@@ -253,10 +258,10 @@ def score(documents: DataFrame, learns: Column | None = None, id_column: str = "
 
     def measure(block: pa.Table, answers: pa.Table) -> pa.Table:
         own, answers = shared.value, answers.sort_by("part")
-        h, _, runs, _ = own.parse(block["text"].combine_chunks())
+        h, first = _tokens(block["text"])
         counts = (np.concatenate([_numbers(x, COUNT_BYTES) for x in answers[c].to_pylist()]).astype(float)
                   for c in ("n_words", "n_runs"))
-        automaton = Automaton(own, np.unique(h), next(counts), np.unique(runs), next(counts))
+        automaton = Automaton(own, np.unique(h), next(counts), np.unique(own.runs(h, first, h)[0]), next(counts))
         out = []
         for piece in w.blocks(block["text"].combine_chunks()):
             h, first, at = _sequence(piece)
