@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tunelake.llm import near_dups
 from tunelake.llm import words as w
-from tunelake.llm.shared import keep
+from tunelake.llm.shared import keep, restore, squeeze
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -146,8 +146,8 @@ def judge(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
     held = lines.select("place", "page").distinct()
     shared = held.groupBy("place").count().where(F.col("count") > min_line_documents).select("place")
     holders = keep(held.join(shared, "place"), "holders")
-    pages = keep(rows.select(page, "text").join(holders.select("page").distinct(), "page", "left_semi")
-                 .dropDuplicates(["page"]), "pages")
+    pages = keep(restore(squeeze(rows.select(page, "text")).join(holders.select("page").distinct(), "page", "left_semi")
+                         .dropDuplicates(["page"])), "pages")
     groups = near_dups.link(pages, id_column="page").select("page", "component_id")
     boilerplate = (holders.join(groups, "page").select("place", "component_id").distinct()
                    .groupBy("place").count().where(F.col("count") > min_line_documents).select("place"))
