@@ -31,8 +31,11 @@ from tunelake.llm.shared import keep
 BLOCK_BYTES, PART_BYTES = 8 << 20, 16 << 20
 #: Bytes that name a word, that name a run of words within its part, and of a count.
 WORD_BYTES, RUN_BYTES, COUNT_BYTES = 8, 5, 6
-#: Taken off every word count for words not met yet, and pseudo-counts of the shorter context.
-DISCOUNT, PRIOR, SPELL_PRIOR = 0.5, 20.0, 5.0
+#: Taken off every word count for words not met yet, and pseudo-counts of the shorter context in spelling.
+DISCOUNT, SPELL_PRIOR = 0.5, 5.0
+#: Pseudo-counts of the shorter context in runs of two and of three words. A single word is followed
+#: by many others, so what follows it says less.
+PRIOR = {2: 3000.0, 3: 20.0}
 
 #: The hash that stands for the end of a text, and its spelling, a byte that no text holds.
 END = w.mix(np.array([1], dtype=np.uint64))[0]
@@ -181,10 +184,11 @@ class Automaton:
             at = np.flatnonzero(w.in_one_text(first, width, len(h)))
             follows = np.zeros(max(0, len(h) - width + 1))
             follows[at] = self.n_runs[np.searchsorted(self.runs, self.model.names(h, width)[at])]
-            whole, lower = state[at] + PRIOR, out[at + width - 1]
-            step = np.log10(PRIOR / whole) + lower  # the failure arc
+            prior, lower = PRIOR[width], out[at + width - 1]
+            whole = state[at] + prior
+            step = np.log10(prior / whole) + lower  # the failure arc
             arc = follows[at] > 0
-            step[arc] = np.log10((follows[at][arc] + PRIOR * 10 ** lower[arc]) / whole[arc])
+            step[arc] = np.log10((follows[at][arc] + prior * 10 ** lower[arc]) / whole[arc])
             out[at + width - 1] = step
             state = follows
         return out
