@@ -2,10 +2,12 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 
 from tests.builders import docs, polls, track
+from tunelake.operators import similar
 from tunelake.operators.history import artist_history, poll_gaps
 from tunelake.operators.similar import recommend_artists, similar_artists
 from tunelake.schemas import PLAY_LOG
@@ -58,6 +60,21 @@ def test_similar_artists_equal_brute_force_when_many_have_the_same_listeners(spa
     assert got == want
 
 
+def test_similar_artists_in_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 64)
+    rng = random.Random(6)
+    plays = [(user, at(0, i), f"a{i:02}") for i in range(50) for user in {0, *rng.sample(range(1, 30), rng.randint(1, 9))}]
+    log_rows = log(spark, plays)
+    result = similar_artists(log_rows, 3)
+    got = defaultdict(list)
+    for r in result.orderBy("artist_id", "similar_rank").collect():
+        got[r.artist_id].append((r.similar_artist_id, r.common_listeners, int(r.similarity * 10 ** 6)))
+    assert got == {a: rows for a, rows in brute_force(plays, 3).items() if rows}
+    # One listener plays every artist: pairs of artists are counted within tasks, not joined.
+    assert "artist_id < other_id" not in result._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Join Inner, \(\(?user_id", result._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_recommendations_leave_out_what_was_played(spark):
     plays = log(spark, [(u, at(0, i), a) for u, artists in {1: "xy", 2: "xyz", 3: "xyz", 4: "x"}.items()
                         for i, a in enumerate(artists)])

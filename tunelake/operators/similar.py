@@ -3,13 +3,15 @@
 Two artists are alike when the same listeners play both. Only artists with at least two
 listeners can share two, so the long tail of artists that a single listener plays is left out
 before any pair is formed. Artists with exactly the same listeners are one group: pairs are
-counted between groups, and a group's members share one list of candidates. The pairs of a
-listener are therefore those of the different audiences they belong to, not of all artists
-they play, and counts are combined before they are shuffled.
+counted between groups, and a group's members share one list of candidates. Pairs are counted
+inside tasks that each compare two blocks of groups, and only the most similar leave them.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from tunelake.functions.text import trim_spaces
 LEAST_COMMON = 2
 #: A similarity is kept in millionths.
 MILLION = 1_000_000
+#: Listeners of all audiences in one block, about: each has 8 bytes in every task that reads the block.
+BLOCK = 4 << 20
+PAIRS = pa.schema({"artist_id": pa.string(), "other_id": pa.string(), "common_listeners": pa.int64(), "millionths": pa.int64()})
 
 
 def played_artists(play_log: DataFrame) -> DataFrame:
@@ -42,16 +47,73 @@ def _audiences(played: DataFrame) -> DataFrame:
             .select("artist_id", "listeners", F.struct("listeners", "__a", "__b").alias("audience")))
 
 
-def _common_listeners(played: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of audiences, in both directions, with the number of listeners they share."""
+def _nearest(artists: pa.Table, others: pa.Table, n: int) -> pa.Table:
+    """The ``n`` most similar ``others`` of each artist; both have ``artist_id`` and ``listeners`` and are in order of id."""
+    own_size, size = (pc.list_value_length(x["listeners"]).to_numpy().astype(np.int64) for x in (artists, others))
+    own, listed = (pc.list_flatten(x["listeners"]).to_numpy() for x in (artists, others))
+    order = np.argsort(listed, kind="stable")
+    artist_of = np.repeat(np.arange(len(size)), size)[order]
+    users, start, length = np.unique(listed[order], return_index=True, return_counts=True)
+    # A listener of many of the artists is a row of marks, any other one a list of places.
+    broad = np.flatnonzero(length * 8 > len(size))
+
+    def places(of: np.ndarray) -> np.ndarray:
+        count = length[of]
+        return artist_of[np.repeat(start[of] - (np.cumsum(count) - count), count) + np.arange(int(count.sum()))]
+
+    marks = np.zeros((len(broad), len(size)), dtype=np.uint8)
+    marks[np.repeat(np.arange(len(broad)), length[broad]), places(broad)] = 1
+    row = np.full(len(users), -1)
+    row[broad] = np.arange(len(broad))
+
+    slot = np.minimum(np.searchsorted(users, own), max(len(users) - 1, 0))
+    slot = np.where(users[slot] == own, slot, -1)
+    found, end = [], np.cumsum(own_size)
+    for i in range(len(own_size)):
+        fans = slot[end[i] - own_size[i]:end[i]]
+        fans = fans[fans >= 0]
+        marked = row[fans]
+        common = np.bincount(places(fans[marked < 0]), minlength=len(size)) + marks[marked[marked >= 0]].sum(0, dtype=np.int64)
+        if artists is others:
+            common[i] = 0
+        near = np.flatnonzero(common >= LEAST_COMMON)
+        common = common[near]
+        union = own_size[i] + size[near] - common
+        millionths = (common * (2 * MILLION) + union) // (2 * union)
+        if len(near) > n:
+            best = np.flatnonzero(millionths >= np.partition(millionths, -n)[-n])
+            best = best[np.lexsort((near[best], -common[best], -millionths[best]))[:n]]
+            near, common, millionths = near[best], common[best], millionths[best]
+        found.append((np.full(len(near), i), near, common, millionths))
+    i, near, common, millionths = (np.concatenate(x).astype(np.int64) for x in zip(*found, strict=True))
+    return pa.table([artists["artist_id"].take(pa.array(i)), others["artist_id"].take(pa.array(near)), common, millionths], PAIRS)
+
+
+def _near_groups(played: DataFrame, groups: DataFrame, n: int) -> DataFrame:
+    """For each audience, at least its ``n`` most similar others, with the listeners they share.
+
+    Nearly every two popular artists share some listener, so pairs are never written or shuffled.
+    Audiences are dealt into blocks, and each two blocks meet in one task, which counts the pairs
+    of one artist at a time and returns only the best. What is shuffled is each audience's
+    listeners, once per block.
+    """
+    total = groups.agg(F.coalesce(F.sum("listeners"), F.lit(0))).first()[0]
+    blocks = max(total // BLOCK, min(8, total // (BLOCK // 32))) + 1
     # The smallest artist of a group stands for it.
-    members = played.join(groups.select(F.col("leader").alias("artist_id")), "artist_id").select("user_id", "artist_id")
-    other = members.withColumnRenamed("artist_id", "other_id")
-    pairs = (members.join(other, "user_id").where("artist_id < other_id")
-             .groupBy("artist_id", "other_id").agg(F.count(F.lit(1)).alias("common_listeners"))
-             .where(F.col("common_listeners") >= LEAST_COMMON))
-    return pairs.unionByName(pairs.select(F.col("other_id").alias("artist_id"), F.col("artist_id").alias("other_id"),
-                                          "common_listeners"))
+    fans = (played.join(groups.select(F.col("leader").alias("artist_id")), "artist_id")
+            .groupBy("artist_id").agg(F.collect_list("user_id").alias("listeners"))
+            .withColumn("block", F.pmod(F.xxhash64("artist_id"), F.lit(blocks))))
+    met = (fans.withColumn("__met", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+           .withColumn("low", F.least("block", "__met")).withColumn("high", F.greatest("block", "__met")).drop("__met"))
+
+    def compare(both: pa.Table) -> pa.Table:
+        low, high = (both.filter(pc.equal(both["block"], both[x])).sort_by("artist_id") for x in ("low", "high"))
+        if both["low"][0] == both["high"][0]:
+            return _nearest(low, low, n)
+        return pa.concat_tables([_nearest(low, high, n), _nearest(high, low, n)] if len(low) and len(high) else [PAIRS.empty_table()])
+
+    return met.groupBy("low", "high").applyInArrow(
+        compare, "artist_id string, other_id string, common_listeners bigint, millionths bigint")
 
 
 def _numbered(rows: DataFrame, key: str, member: str, n: int, name: str) -> DataFrame:
@@ -76,18 +138,10 @@ def similar_artists(play_log: DataFrame, n: int = 10) -> DataFrame:
                 .join(groups.select("audience", "leader"), "audience")
                 .select(F.col("leader").alias("other_id"), F.col("artist_id").alias("similar_artist_id")))
 
-    size = groups.select("leader", "listeners")
-    union = F.col("own") + F.col("others") - F.col("common_listeners")
-    scored = (_common_listeners(played, groups)
-              .join(size.select(F.col("leader").alias("artist_id"), F.col("listeners").alias("own")), "artist_id")
-              .join(size.select(F.col("leader").alias("other_id"), F.col("listeners").alias("others")), "other_id")
-              .withColumn("__union", union)
-              .withColumn("millionths", F.expr(f"(common_listeners * {2 * MILLION} + __union) div (2 * __union)"))
-              .select("artist_id", "other_id", "common_listeners", "millionths"))
     # Every group brings at least one member, so n groups beside the own one are enough.
-    near = _numbered(scored, "artist_id", "other_id", n, "__rank").drop("__rank")
-    own = size.select(F.col("leader").alias("artist_id"), F.col("leader").alias("other_id"),
-                      F.col("listeners").alias("common_listeners"), F.lit(MILLION).cast("bigint").alias("millionths"))
+    near = _numbered(_near_groups(played, groups, n), "artist_id", "other_id", n, "__rank").drop("__rank")
+    own = groups.select(F.col("leader").alias("artist_id"), F.col("leader").alias("other_id"),
+                        F.col("listeners").alias("common_listeners"), F.lit(MILLION).cast("bigint").alias("millionths"))
     listed = _numbered(near.unionByName(own).join(foremost, "other_id"), "artist_id", "similar_artist_id", n + 1, "__rank")
 
     each = artists.join(groups.select("audience", "leader"), "audience").select("artist_id", "leader")
