@@ -7,6 +7,7 @@ import pytest
 from tests.conftest import data_dir
 from tunelake import jobs
 from tunelake.operators import enrich, reports
+from tunelake.operators.loads import load_saved
 from tunelake.plans.stars import listening_star
 from tunelake.sources.tables import read_table
 
@@ -81,3 +82,15 @@ def test_play_log_is_not_sorted_for_dimensions(spark, name):
     scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line)
     first = next(line for line in reversed(lines[:scan]) if "Aggregate(" in line)
     assert "HashAggregate(" in first and "ObjectHash" not in first
+
+
+def test_saved_items_are_shuffled_once(spark):
+    pages = read_table(spark, os.path.join(data_dir(), "sf0.001"), "library_pages")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(load_saved(pages).state)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The items by listener; the other two hold one small row for each snapshot.
+    assert text.count("Exchange hashpartitioning(") == 3

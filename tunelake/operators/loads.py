@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tunelake.operators.keys import keep_first
 from tunelake.sources.catalog import genre_rows, image_rows, lookup_latest, played_artist_ids
-from tunelake.sources.library import kept_pages, latest_snapshot_pages, page_items
+from tunelake.sources.library import landed_items, latest_items
 from tunelake.sources.polls import PLAY_COLUMNS, loadable, poll_items
 
 PLAY_KEY = ["user_id", "played_at_utc"]
@@ -75,15 +75,18 @@ def load_saved(pages: DataFrame) -> SavedLoad:
     The snapshot is assembled up to its first empty page. Items without a track id, track
     name or first-artist name are quarantined. A track listed twice keeps its first
     position. Tracks missing from the latest snapshot disappear.
+
+    Items are shuffled once, by listener, and sorted only after that. Those of retried pages
+    fall to the rule of one row per track.
     """
-    items = page_items(kept_pages(latest_snapshot_pages(pages)))
+    items = landed_items(pages)
     ok = (F.col("track_id").isNotNull() & F.col("track_name").isNotNull()
           & F.col("artist_name").isNotNull())
-    good = items.where(ok)
+    good = latest_items(items.where(ok).repartition("user_id"), pages)
     state = keep_first(good, ["user_id", "track_id"], [F.col("page_offset"), F.col("item_pos")],
                        carry=[c for c in SAVED_COLUMNS if c not in ("user_id", "track_id")])
     return SavedLoad(state.select(*SAVED_COLUMNS),
-                     items.where(~ok).select(
+                     latest_items(items.where(~ok), pages).distinct().select(
                          "user_id", "snapshot_at", "page_offset", "item_pos", "track_id",
                          "track_name", "artist_name"))
 

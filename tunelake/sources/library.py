@@ -26,11 +26,10 @@ def kept_pages(pages: DataFrame) -> DataFrame:
             .drop("__cut"))
 
 
-def page_items(pages: DataFrame) -> DataFrame:
-    """One row per item of each distinct page, with flat track columns.
+def landed_items(pages: DataFrame) -> DataFrame:
+    """One row per item of each landed page, with flat track columns; a retried page's items come again.
 
-    Retried pages are identical rows, so identical item rows are collapsed after the
-    explode. Columns keep the landed text untrimmed.
+    Columns keep the landed text untrimmed.
     """
     exploded = pages.select(
         "user_id", "snapshot_at", "page_offset",
@@ -38,7 +37,7 @@ def page_items(pages: DataFrame) -> DataFrame:
     )
     track = F.col("item.track")
     first_artist = F.get(track["artists"], 0)
-    flat = exploded.select(
+    return exploded.select(
         "user_id", "snapshot_at", "page_offset",
         F.col("item_pos").cast("int").alias("item_pos"),
         F.col("item.added_at").alias("added_at_text"),
@@ -54,7 +53,13 @@ def page_items(pages: DataFrame) -> DataFrame:
         track["popularity"].alias("popularity"),
         instant_to_utc(F.col("snapshot_at")).alias("last_updated_datetime_utc"),
     )
-    return flat.distinct()
+
+def page_items(pages: DataFrame) -> DataFrame:
+    """One row per item of each distinct page.
+
+    Retried pages are identical rows, so identical item rows are collapsed after the explode.
+    """
+    return landed_items(pages).distinct()
 
 
 FLAT_SAVED_COLUMNS = [
@@ -83,7 +88,16 @@ def assemble_saved_pages(pages: DataFrame) -> DataFrame:
                     F.col("added_at_text").alias("added_at"), "track_id"))
 
 
-def latest_snapshot_pages(pages: DataFrame) -> DataFrame:
-    """Only the pages of each listener's latest snapshot."""
-    latest = pages.groupBy("user_id").agg(F.max("snapshot_at").alias("snapshot_at"))
-    return pages.join(latest, SNAPSHOT, "left_semi")
+def latest_items(items: DataFrame, pages: DataFrame) -> DataFrame:
+    """Those of the ``items`` of ``pages`` that stand in their listener's latest snapshot, up to its first empty page.
+
+    What is joined to the items is one small row per listener, by the listener alone, so items
+    that lie together by listener stay so.
+    """
+    empty = F.col("items").isNull() | (F.size("items") == 0)
+    last = (pages.groupBy(*SNAPSHOT).agg(F.min(F.when(empty, F.col("page_offset"))).alias("cut"))
+            .groupBy("user_id").agg(F.max(F.struct("snapshot_at", "cut")).alias("__last")))
+    return (items.join(last, "user_id")
+            .where((F.col("snapshot_at") >= F.col("__last.snapshot_at"))
+                   & (F.col("__last.cut").isNull() | (F.col("page_offset") < F.col("__last.cut"))))
+            .drop("__last"))
