@@ -18,7 +18,7 @@ from tunelake.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    model = toxicity.learn(labelled.sample(docs, labels, "toxic", toxicity.MAX_ROWS))
+    model = toxicity.learn(labelled.every(docs, labels, "toxic"))
     rows = docs.select(F.struct(*docs.columns).alias("document"), "text")
     return toxicity.score(rows, model, id_column="document").where("score < 0.5").select("document.*")
 

@@ -241,6 +241,15 @@ def test_classifiers_on_held_out_rows(spark):
     assert labelled.sample(docs, labels, "toxic", 50).count() == 50
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    docs = spark.range(26_000).selectExpr("id AS doc_id", "concat('word ', id % 7) AS text")
+    labels = spark.range(26_000).selectExpr("id AS doc_id", "cast(id % 7 = 0 AS int) AS toxic")
+    learn, read = toxicity.learn, []
+    monkeypatch.setattr(toxicity, "learn", lambda rows: read.append(rows.count()) or learn(rows))
+    found = toxicity.classify(docs, labels)
+    assert read == [found.where("NOT held_out").count()] and read[0] > 20_000
+
+
 def plain_model(tokens: list[list[bytes]]):
     """The log10 probability of a text's tokens by plain counting, an end being the byte 255."""
     words = Counter(x for t in tokens for x in t)

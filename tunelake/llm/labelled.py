@@ -1,4 +1,4 @@
-"""A bounded sample of labelled documents, and the fold kept out of learning."""
+"""Labelled documents to learn from, all or a bounded sample, and the fold kept out of learning."""
 
 from __future__ import annotations
 
@@ -12,15 +12,29 @@ def fold(id_column: str, folds: int) -> Column:
     return F.coalesce(number == 0, F.lit(False))
 
 
+def _labels(labels: DataFrame, label: str, folds: int, id_column: str) -> DataFrame:
+    """Labelled ids outside the held-out fold. An id with several labels counts as 1 if any is."""
+    return (labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull() & ~fold(id_column, folds))
+            .groupBy(F.col(id_column).alias("labelled_id")).agg(F.max(label).cast("int").alias("label")))
+
+
+def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return documents.select(F.col(id_column).alias("labelled_id"), F.col(text_column).cast("string").alias("text"))
+
+
+def every(documents: DataFrame, labels: DataFrame, label: str, folds: int = 5, id_column: str = "doc_id",
+          text_column: str = "text") -> DataFrame:
+    """``text`` and ``label`` (0 or 1) of all labelled documents outside the held-out fold."""
+    return (_texts(documents, id_column, text_column).join(_labels(labels, label, folds, id_column), "labelled_id")
+            .select("text", "label"))
+
+
 def sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int, folds: int = 5,
            id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``text`` and ``label`` (0 or 1) of at most ``max_rows`` labelled ids outside the held-out fold.
+    """``text`` and ``label`` of at most ``max_rows`` labelled ids outside the held-out fold.
 
     Ids are picked by hash, so the choice is even and repeatable. Their list is what gets
-    broadcast; it never exceeds ``max_rows``. An id with several labels counts as 1 if any is.
+    broadcast; it never exceeds ``max_rows``.
     """
-    picked = (labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull() & ~fold(id_column, folds))
-              .groupBy(F.col(id_column).alias("labelled_id")).agg(F.max(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_rows))
-    texts = documents.select(F.col(id_column).alias("labelled_id"), F.col(text_column).cast("string").alias("text"))
-    return texts.join(F.broadcast(picked), "labelled_id").select("text", "label")
+    picked = _labels(labels, label, folds, id_column).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_rows)
+    return _texts(documents, id_column, text_column).join(F.broadcast(picked), "labelled_id").select("text", "label")

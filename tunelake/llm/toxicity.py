@@ -34,8 +34,8 @@ SUBSTITUTED, REPEATED, SKIPPED, IGNORED = 1.0, 0.7, 0.7, 12.0
 #: Longest token, in bytes, that is read as one word. Longer ones are links, lists and the like, or one
 #: letter many times: they are read in the parts between their separators.
 LONG = 40
-#: Labelled documents to learn from, at most.
-MAX_ROWS = 20_000
+#: Distinct words that a task gathers before it counts their letters.
+GATHERED = 200_000
 
 _RUN = re.compile(r"(.)\1{2,}")
 _SEPARATORS = re.compile(rf"[^\w{re.escape(''.join(LOOKALIKES))}]+|_+")
@@ -213,14 +213,24 @@ class Model:
 
 
 def _spelling(rows: DataFrame) -> Spelling:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(found: Counter[str]) -> pa.RecordBatch:
         words: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                words.update(x for x in map(_bare, (text or "").split()) if x.isalpha())
+        for word, n in found.items():
+            if (bare := _bare(word)).isalpha():
+                words[bare] += n
         total = spell_counts(words)
-        yield pa.RecordBatch.from_pydict({"gram": pa.array(list(total), pa.string()),
-                                          "n": pa.array(list(total.values()), pa.int64())})
+        return pa.RecordBatch.from_pydict({"gram": pa.array(list(total), pa.string()),
+                                           "n": pa.array(list(total.values()), pa.int64())})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                found.update((text.as_py() or "").split())
+                if len(found) > GATHERED:
+                    yield count(found)
+                    found.clear()
+        yield count(found)
 
     found = rows.mapInArrow(run, "gram string, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).collect()
     return Spelling({r.gram: r.n for r in found})
@@ -231,7 +241,7 @@ def _bare(word: str) -> str:
 
 
 def learn(rows: DataFrame, min_share: float = 0.005, min_odds: float = 2.2) -> Model:
-    """Learn spelling and telling words from ``text`` and ``label`` rows: pass a bounded sample.
+    """Learn spelling and telling words from all ``text`` and ``label`` rows.
 
     A telling word stands in at least ``min_share`` of the toxic texts, which bounds the number
     of such words. Its weight is the lower end of its log odds, by two standard errors, and is
@@ -289,13 +299,12 @@ def score(documents: DataFrame, model: Model, id_column: str = "doc_id", text_co
     return rows.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_column)
 
 
-def classify(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = MAX_ROWS,
-             threshold: float = 0.5) -> DataFrame:
+def classify(documents: DataFrame, labels: DataFrame, label: str = "toxic", threshold: float = 0.5) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document.
 
-    Learns from at most ``max_rows`` labelled documents outside the held-out fold.
+    Learns from every labelled document outside the held-out fold.
     """
-    model = learn(labelled.sample(documents, labels, label, max_rows))
+    model = learn(labelled.every(documents, labels, label))
     return score(documents, model).select(
         "doc_id", labelled.fold("doc_id", 5).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
