@@ -84,6 +84,26 @@ def test_recommendations_leave_out_what_was_played(spark):
         (1, 1, "z", "Zed"), (4, 1, "y", None), (4, 2, "z", "Zed")]
 
 
+def test_recommendations_equal_brute_force_beside_a_listener_of_everything(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK", 64)
+    rng = random.Random(7)
+    plays = [(user, at(0, i), f"a{i:02}") for i in range(40) for user in {0, *rng.sample(range(1, 25), rng.randint(1, 8))}]
+    near, own, want = brute_force(plays), defaultdict(set), {}
+    for user, _, artist in plays:
+        own[user].add(artist)
+    for user, artists in own.items():
+        score = defaultdict(int)
+        for artist in artists:
+            for other, _, share in near[artist]:
+                score[other] += share
+        best = sorted((-n, x) for x, n in score.items() if x not in artists)[:10]
+        want |= {(user, k): (x, -n) for k, (n, x) in enumerate(best, 1)}
+    names = spark.createDataFrame([], "artist_id string, artist_name string, artist_genre string")
+    rows = recommend_artists(log(spark, plays), similar_artists(log(spark, plays)), names).collect()
+    assert {(r.user_id, r.recommended_rank): (r.artist_id, int(r.score * 10 ** 6)) for r in rows} == want
+    assert 0 not in {r.user_id for r in rows}
+
+
 def test_versions_take_the_plays_of_their_time(spark):
     states = docs(spark, [("a", "Ann", ["pop"], [], at(10, 30)), ("a", "Ann", ["pop"], [], at(11)),
                           ("a", "Ann", [], [], at(12, 15)), ("a", "Ann", ["pop"], [], at(12, 45)), ("b", "Bo", [], [], at(1))])
