@@ -84,6 +84,13 @@ def test_recommendations_leave_out_what_was_played(spark):
         (1, 1, "z", "Zed"), (4, 1, "y", None), (4, 2, "z", "Zed")]
 
 
+def test_candidates_of_a_listener_are_never_shuffled(spark):
+    plays = log(spark, [(user, at(0, i), a) for user in range(3) for i, a in enumerate("xyz")])
+    names = spark.createDataFrame([], "artist_id string, artist_name string, artist_genre string")
+    result = recommend_artists(plays, similar_artists(plays), names)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[user_id#\d+L?, similar_artist_id#\d+\]", result)
+
+
 def test_recommendations_equal_brute_force_beside_a_listener_of_everything(spark, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK", 64)
     rng = random.Random(7)

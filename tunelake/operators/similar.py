@@ -5,6 +5,8 @@ listeners can share two, so the long tail of artists that a single listener play
 before any pair is formed. Artists with exactly the same listeners are one group: pairs are
 counted between groups, and a group's members share one list of candidates. Pairs are counted
 inside tasks that each compare two blocks of groups, and only the most similar leave them.
+Recommendations are added up in the same way: each task has a block of listeners and the similar
+artists of all that they played, and only the best leave it.
 """
 
 from __future__ import annotations
@@ -26,10 +28,28 @@ BLOCK = 4 << 20
 PAIRS = pa.schema({"artist_id": pa.string(), "other_id": pa.string(), "common_listeners": pa.int64(), "millionths": pa.int64()})
 
 
+def _plays(play_log: DataFrame) -> DataFrame:
+    return (play_log.select("user_id", trim_spaces("artist_id").alias("artist_id"))
+            .where(F.col("user_id").isNotNull() & (F.col("artist_id") != "")))
+
+
 def played_artists(play_log: DataFrame) -> DataFrame:
     """Each listener with each artist they played, once."""
-    return (play_log.select("user_id", trim_spaces("artist_id").alias("artist_id"))
-            .where(F.col("user_id").isNotNull() & (F.col("artist_id") != "")).distinct())
+    return _plays(play_log).distinct()
+
+
+def _blocks(play_log: DataFrame, least: int) -> int:
+    """How many blocks to deal listeners and their artists into: ``least``, if there are enough to share out, or more.
+
+    The pairs are counted approximately, which shuffles none of them.
+    """
+    pairs = _plays(play_log).agg(F.approx_count_distinct(F.xxhash64("user_id", "artist_id"))).first()[0]
+    return max(pairs // BLOCK, min(least - 1, pairs // (BLOCK // 32))) + 1
+
+
+def _places(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The places of several runs, one run after another."""
+    return np.repeat(start - (np.cumsum(length) - length), length) + np.arange(int(length.sum()))
 
 
 def _audiences(played: DataFrame) -> DataFrame:
@@ -58,8 +78,7 @@ def _nearest(artists: pa.Table, others: pa.Table, n: int) -> pa.Table:
     broad = np.flatnonzero(length * 8 > len(size))
 
     def places(of: np.ndarray) -> np.ndarray:
-        count = length[of]
-        return artist_of[np.repeat(start[of] - (np.cumsum(count) - count), count) + np.arange(int(count.sum()))]
+        return artist_of[_places(start[of], length[of])]
 
     marks = np.zeros((len(broad), len(size)), dtype=np.uint8)
     marks[np.repeat(np.arange(len(broad)), length[broad]), places(broad)] = 1
@@ -89,7 +108,7 @@ def _nearest(artists: pa.Table, others: pa.Table, n: int) -> pa.Table:
     return pa.table([artists["artist_id"].take(pa.array(i)), others["artist_id"].take(pa.array(near)), common, millionths], PAIRS)
 
 
-def _near_groups(played: DataFrame, groups: DataFrame, n: int) -> DataFrame:
+def _near_groups(played: DataFrame, groups: DataFrame, blocks: int, n: int) -> DataFrame:
     """For each audience, at least its ``n`` most similar others, with the listeners they share.
 
     Nearly every two popular artists share some listener, so pairs are never written or shuffled.
@@ -97,8 +116,6 @@ def _near_groups(played: DataFrame, groups: DataFrame, n: int) -> DataFrame:
     of one artist at a time and returns only the best. What is shuffled is each audience's
     listeners, once per block.
     """
-    total = groups.agg(F.coalesce(F.sum("listeners"), F.lit(0))).first()[0]
-    blocks = max(total // BLOCK, min(8, total // (BLOCK // 32))) + 1
     # The smallest artist of a group stands for it.
     fans = (played.join(groups.select(F.col("leader").alias("artist_id")), "artist_id")
             .groupBy("artist_id").agg(F.collect_list("user_id").alias("listeners"))
@@ -139,7 +156,7 @@ def similar_artists(play_log: DataFrame, n: int = 10) -> DataFrame:
                 .select(F.col("leader").alias("other_id"), F.col("artist_id").alias("similar_artist_id")))
 
     # Every group brings at least one member, so n groups beside the own one are enough.
-    near = _numbered(_near_groups(played, groups, n), "artist_id", "other_id", n, "__rank").drop("__rank")
+    near = _numbered(_near_groups(played, groups, _blocks(play_log, 6), n), "artist_id", "other_id", n, "__rank").drop("__rank")
     own = groups.select(F.col("leader").alias("artist_id"), F.col("leader").alias("other_id"),
                         F.col("listeners").alias("common_listeners"), F.lit(MILLION).cast("bigint").alias("millionths"))
     listed = _numbered(near.unionByName(own).join(foremost, "other_id"), "artist_id", "similar_artist_id", n + 1, "__rank")
@@ -153,18 +170,66 @@ def similar_artists(play_log: DataFrame, n: int = 10) -> DataFrame:
         (F.col("millionths").cast("decimal(20,0)") / F.lit(MILLION)).cast("decimal(7,6)").alias("similarity"))
 
 
+def _recommend(played: pa.Table, near: pa.Table, n: int) -> pa.Table:
+    """The ``n`` best artists of each listener of a block, from lists of the artists similar to each played one."""
+    others, millionths = (pc.list_flatten(near[x]) for x in ("others", "millionths"))
+    users = pc.unique(played["user_id"])
+    ids = pc.unique(pa.chunked_array([*played["artist_id"].chunks, *others.chunks], pa.string()))
+    ids = ids.take(pc.sort_indices(ids))  # numbers are in order of id
+
+    def number(values: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+        return pc.index_in(values, value_set=known).to_numpy().astype(np.int64)
+
+    start, length = np.zeros(len(ids), dtype=np.int64), np.zeros(len(ids), dtype=np.int64)
+    at, size = number(near["played_id"], ids), pc.list_value_length(near["others"]).to_numpy().astype(np.int64)
+    start[at], length[at] = np.cumsum(size) - size, size
+    other, share = number(others, ids), millionths.to_numpy()
+
+    own = np.sort(number(played["user_id"], users) * len(ids) + number(played["artist_id"], ids))
+    user, artist = np.divmod(own, len(ids))
+    # Whole listeners, a few at a time.
+    last = np.flatnonzero(np.append(np.diff(user), 1)) + 1
+    part = np.cumsum(length[artist])[last - 1] // (BLOCK // 2)
+    edges = [0, *last[np.flatnonzero(np.append(np.diff(part), 1))].tolist()]
+    found = []
+    for lo, hi in zip(edges, edges[1:], strict=False):
+        some = artist[lo:hi]
+        places = _places(start[some], length[some])
+        offered, which = np.unique(np.repeat(user[lo:hi], length[some]) * len(ids) + other[places], return_inverse=True)
+        score = np.bincount(which, share[places], len(offered)).astype(np.int64)
+        new = ~np.isin(offered, own[lo:hi], assume_unique=True)
+        who, what = np.divmod(offered[new], len(ids))
+        order = np.lexsort((what, -score[new], who))
+        who, what, score = who[order], what[order], score[new][order]
+        rank = np.arange(len(who)) - np.searchsorted(who, who) + 1
+        found.append([x[rank <= n] for x in (who, rank, what, score)])
+    who, rank, what, score = (np.concatenate(x) for x in zip(*found, strict=True))
+    return pa.table({"user_id": users.take(pa.array(who)), "recommended_rank": pa.array(rank, pa.int32()),
+                     "artist_id": ids.take(pa.array(what)), "millionths": score})
+
+
 def recommend_artists(play_log: DataFrame, similar: DataFrame, artists: DataFrame, n: int = 10) -> DataFrame:
     """For every listener, ``n`` artists they have never played, by likeness to those they play.
 
     An artist's score is the sum of its similarity to each artist that the listener played. A
-    listener brings at most as many rows as they have artists with similar ones.
+    listener has several candidates for every artist they played, so candidates are never
+    shuffled: listeners are dealt into blocks, and each block gets the similar artists of those it
+    played, once.
     """
-    played = played_artists(play_log)
-    scores = (played.join(similar.select("artist_id", "similar_artist_id", "similarity"), "artist_id")
-              .groupBy("user_id", F.col("similar_artist_id").alias("artist_id"))
-              .agg(F.sum("similarity").cast("decimal(20,6)").alias("score"))
-              .join(played, ["user_id", "artist_id"], "left_anti"))
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "artist_id")
-    best = scores.withColumn("recommended_rank", F.row_number().over(order)).where(F.col("recommended_rank") <= n)
+    blocks = _blocks(play_log, 8)
+    played = played_artists(play_log).withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)))
+    kind = played.schema["user_id"].dataType.simpleString()
+    listed = similar.groupBy("artist_id").agg(F.collect_list(F.struct(
+        "similar_artist_id", (F.col("similarity") * MILLION).cast("bigint").alias("millionths"))).alias("near"))
+    near = (played.select("block", "artist_id").distinct().join(listed, "artist_id")
+            .select(F.col("block").alias("for_block"), F.col("artist_id").alias("played_id"),
+                    F.col("near.similar_artist_id").alias("others"), F.col("near.millionths").alias("millionths")))
+
+    def recommend(own: pa.Table, lists: pa.Table) -> pa.Table:
+        return _recommend(own, lists, n)
+
+    best = played.groupBy("block").cogroup(near.groupBy("for_block")).applyInArrow(
+        recommend, f"user_id {kind}, recommended_rank int, artist_id string, millionths bigint")
     return (best.join(artists.select("artist_id", "artist_name", "artist_genre"), "artist_id", "left")
-            .select("user_id", "recommended_rank", "artist_id", "artist_name", "artist_genre", "score"))
+            .select("user_id", "recommended_rank", "artist_id", "artist_name", "artist_genre",
+                    (F.col("millionths").cast("decimal(20,0)") / F.lit(MILLION)).cast("decimal(20,6)").alias("score")))
