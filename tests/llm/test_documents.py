@@ -223,6 +223,15 @@ def test_without_labels_every_document_is_scored(spark):
         assert module.classify(docs.limit(0), labels).count() == 0
 
 
+def test_labelled_texts_are_joined_once_for_all_readers(spark):
+    docs = documents(spark, ["fine words", None, *made_up(18)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(15)] + [(99, 1), (None, 1)], "doc_id bigint, toxic int")
+    found = labelled.every(docs, labels, "toxic")
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    want = [(r.text, r.doc_id % 2) for r in docs.where("doc_id < 15").where(~labelled.fold("doc_id", 5)).collect()]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
+
+
 def test_classifiers_on_held_out_rows(spark):
     """A made-up insult marks toxic texts, sometimes disguised; doubled words mark bad quality."""
     pick, rows = random.Random(6), []

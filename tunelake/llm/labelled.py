@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.llm.shared import keep, restore, squeeze
+
 
 def fold(id_column: str, folds: int) -> Column:
     """Whether a row belongs to the held-out fold: one document in ``folds``, by its id."""
@@ -24,9 +26,14 @@ def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def every(documents: DataFrame, labels: DataFrame, label: str, folds: int = 5, id_column: str = "doc_id",
           text_column: str = "text") -> DataFrame:
-    """``text`` and ``label`` (0 or 1) of all labelled documents outside the held-out fold."""
-    return (_texts(documents, id_column, text_column).join(_labels(labels, label, folds, id_column), "labelled_id")
-            .select("text", "label"))
+    """``text`` and ``label`` (0 or 1) of all labelled documents outside the held-out fold.
+
+    Texts are compressed on their way to their labels, and written once for all who read the result.
+    """
+    texts = _texts(documents, id_column, text_column).where(F.col("labelled_id").isNotNull() & ~fold("labelled_id", folds))
+    # Labels grow with the documents, so they are never broadcast.
+    found = squeeze(texts).join(_labels(labels, label, folds, id_column).hint("merge"), "labelled_id")
+    return keep(restore(found.select("text", "label")), "labelled")
 
 
 def sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int, folds: int = 5,
