@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -293,6 +294,23 @@ def plain_model(tokens: list[list[bytes]]):
     return words, total, score
 
 
+def test_adding_up_runs_needs_little_memory():
+    names = [np.arange(k, 100_000, 5, dtype=np.uint64) for k in range(5)] * 2
+    words = [x[:9] for x in names]
+    asked = pa.table({"block": np.arange(10), "part": np.zeros(10, np.int64)} | {
+        column: pa.chunked_array([pa.array([lm._planes(x, size) for x in numbers], pa.binary())]) for column, numbers, size in (
+            ("words", words, lm.WORD_BYTES), ("n_words", words, lm.COUNT_BYTES),
+            ("runs", names, lm.RUN_BYTES), ("n_runs", names, lm.COUNT_BYTES))})
+    tracemalloc.start()
+    try:
+        found = lm._add_up(asked)
+        assert tracemalloc.get_traced_memory()[1] < 65 * 200_000
+    finally:
+        tracemalloc.stop()
+    for column, numbers in (("n_words", words), ("n_runs", names)):
+        assert [lm._numbers(x, lm.COUNT_BYTES).tolist() for x in found[column].to_pylist()] == [(2 * x).tolist() for x in numbers]
+
+
 @pytest.mark.parametrize("part_bytes", [lm.PART_BYTES, 4096])
 def test_language_model(spark, monkeypatch, part_bytes):
     """Every column equals plain counting, with the model in one part and block or in many."""

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from tunelake.llm import words as w
 from tunelake.llm.shared import keep
 
 #: Text of one block of documents, and text whose runs make up one part of the model, in bytes.
-BLOCK_BYTES, PART_BYTES = 8 << 20, 16 << 20
+BLOCK_BYTES, PART_BYTES = 8 << 20, 8 << 20
 #: Bytes that name a word, that name a run of words within its part, and of a count.
 WORD_BYTES, RUN_BYTES, COUNT_BYTES = 8, 5, 6
 #: Taken off every word count for words not met yet, and pseudo-counts of the shorter context in spelling.
@@ -135,6 +136,17 @@ def _numbers(planes: bytes, size: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _joined(planes: pa.ChunkedArray, size: int) -> np.ndarray:
+    """The numbers of several rows, one row after another, without a second copy of them all."""
+    out = np.empty(pc.sum(pc.binary_length(planes)).as_py() // size, dtype=np.uint64)
+    at = 0
+    for row in planes:
+        found = _numbers(row.as_py(), size)
+        out[at:at + len(found)] = found
+        at += len(found)
+    return out
+
+
 @dataclass
 class Model:
     """What every task needs to know of the corpus; the runs stay in their 2 ** ``bits`` parts."""
@@ -212,12 +224,10 @@ def _add_up(asked: pa.Table) -> pa.Table:
     """Answer all blocks that name words and runs of one part with their counts in the corpus."""
     out = {"block": asked["block"], "part": asked["part"]}
     for kind, size in (("words", WORD_BYTES), ("runs", RUN_BYTES)):
-        names = [_numbers(x, size) for x in asked[kind].to_pylist()]
-        gained = np.concatenate([_numbers(x, COUNT_BYTES) for x in asked[f"n_{kind}"].to_pylist()])
-        _, which = np.unique(np.concatenate(names), return_inverse=True)
-        total = np.bincount(which, gained)[which].astype(np.uint64) if len(which) else gained
-        out[f"n_{kind}"] = pa.array([_planes(x, COUNT_BYTES) for x in np.split(total, np.cumsum([len(x) for x in names])[:-1])],
-                                    pa.binary())
+        ends = np.cumsum(pc.binary_length(asked[kind]).to_numpy() // size)
+        _, which = np.unique(_joined(asked[kind], size), return_inverse=True)
+        total = np.bincount(which, _joined(asked[f"n_{kind}"], COUNT_BYTES))[which] if len(which) else np.zeros(0)
+        out[f"n_{kind}"] = pa.array([_planes(x, COUNT_BYTES) for x in np.split(total, ends[:-1])], pa.binary())
     return pa.table(out)
 
 
@@ -263,8 +273,7 @@ def score(documents: DataFrame, learns: Column | None = None, id_column: str = "
     def measure(block: pa.Table, answers: pa.Table) -> pa.Table:
         own, answers = shared.value, answers.sort_by("part")
         h, first = _tokens(block["text"])
-        counts = (np.concatenate([_numbers(x, COUNT_BYTES) for x in answers[c].to_pylist()]).astype(float)
-                  for c in ("n_words", "n_runs"))
+        counts = (_joined(answers[c], COUNT_BYTES).astype(float) for c in ("n_words", "n_runs"))
         automaton = Automaton(own, np.unique(h), next(counts), np.unique(own.runs(h, first, h)[0]), next(counts))
         out = []
         for piece in w.blocks(block["text"].combine_chunks()):
