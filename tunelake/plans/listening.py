@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake import DEFAULT_TZ
-from tunelake.operators import clean, enrich, loads, reports, star
+from tunelake.operators import clean, enrich, loads, reports, star, timed
 from tunelake.operators.constraints import ARTIST_PREVIEW_RULES, check_constraints
 from tunelake.operators.validate import validate_items
 from tunelake.plans.store import TableStore
@@ -118,15 +118,11 @@ def rebuild_listening(store: TableStore, tz: str = DEFAULT_TZ) -> None:
 
 
 def refresh_previews(store: TableStore, hits: DataFrame, n: int = 3) -> None:
-    """Reload the top songs and artists and both preview tables from the current star.
+    """Reload both preview tables from the current top songs and artists.
 
     The tables are emptied first, so after the refresh they hold exactly the new batch.
     A listener's artist previews that use one track twice are reported beside them.
     """
-    fact, tracks, artists, albums = (store.read(t) for t in
-                                     ("fact_plays", "dim_tracks", "dim_artists", "dim_albums"))
-    store.replace("top_songs", reports.top_songs(fact, tracks, artists, albums))
-    store.replace("top_artists", reports.top_artists(fact, tracks, artists))
     songs, top = store.read("top_songs"), store.read("top_artists")
     song_batch = enrich.enrich_top_songs(songs, hits)
     artist_batch = enrich.enrich_top_artists(enrich.top_song_per_artist(top, songs, n), hits)
@@ -144,13 +140,27 @@ PUBLISHED = ["play_log", "genre_store", "image_store", "silver_plays", "silver_g
              "silver_images", *GOLD, "song_previews", "artist_previews", *REPORTS]
 
 
-def refresh_reports(store: TableStore) -> None:
-    """Write the reports that build on the star, the top songs and artists, and the previews."""
-    fact, tracks, artists = (store.read(t) for t in ("fact_plays", "dim_tracks", "dim_artists"))
-    store.replace("listening_by_day", reports.listening_by_day(fact, tracks))
-    store.replace("listening_overall", reports.listening_overall(fact, tracks))
-    store.replace("monthly_genres", reports.monthly_genres(fact, tracks, artists))
-    store.replace("monthly_genre_artists", reports.monthly_genre_artists(fact, tracks, artists))
+def refresh_reports(store: TableStore, hits: DataFrame, n: int = 3) -> None:
+    """Write all reports and both preview tables from the rebuilt star.
+
+    Plays get the length of their track once, for all reports, and are added up by artist once
+    for the three reports that need it.
+    """
+    silver = store.read("silver_plays")
+    tracks, artists, albums = (store.read(t) for t in ("dim_tracks", "dim_artists", "dim_albums"))
+    store.replace("mixed_track_lengths", timed.mixed_lengths(silver, tracks))
+    plays = timed.timed_plays(silver, store.read("mixed_track_lengths"))
+    store.replace("top_songs", timed.top_songs(plays, tracks, artists, albums))
+    store.replace("listening_by_day", timed.listening_by_day(plays))
+    store.replace("listening_overall", timed.listening_overall(plays))
+    months = timed.artist_months(plays).persist()
+    try:
+        store.replace("top_artists", timed.top_artists(months, artists))
+        store.replace("monthly_genres", timed.monthly_genres(months, artists))
+        store.replace("monthly_genre_artists", timed.monthly_genre_artists(months, artists))
+    finally:
+        months.unpersist()
+    refresh_previews(store, hits, n)
     store.replace("top_songs_with_previews",
                   reports.top_songs_with_previews(store.read("top_songs"), store.read("song_previews")))
     store.replace("top_artists_with_previews",
@@ -168,7 +178,6 @@ def listening_refresh(store: TableStore, polls: DataFrame, docs: DataFrame, hits
     refresh_artists(store, docs)
     with store.together():
         rebuild_listening(store, tz)
-        refresh_previews(store, hits, n)
-        refresh_reports(store)
+        refresh_reports(store, hits, n)
     store.publish(PUBLISHED, database=database)
     return store.read("top_artists_with_previews")

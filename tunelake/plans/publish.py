@@ -23,8 +23,7 @@ def publish_reports(store: TableStore, hits: DataFrame, pages: DataFrame, tz: st
     """
     with store.together():
         listening.rebuild_listening(store, tz)
-        listening.refresh_previews(store, hits)
-        listening.refresh_reports(store)
+        listening.refresh_reports(store, hits)
         saved.load_library(store, pages)
         saved.rebuild_saved(store, tz)
     store.publish(REPORTS)

@@ -34,6 +34,8 @@ from tunelake.session import list_children, read_text, remove_own, write_text
 
 _RECORD = re.compile(r"^(\d{10})\.json$")
 PART = "_part"
+#: Ids are random letters and digits, which only a codec with an entropy coder makes smaller.
+CODEC = "zstd"
 #: Files have levels: 0 for appends, one more for each time they were merged, and this for whole parts.
 WHOLE = 9
 
@@ -151,9 +153,9 @@ class TableStore:
         self._made.add(folder)
         if layout.part:
             rows = df.withColumn(PART, F.expr(layout.part)).hint("rebalance", F.col(PART))
-            rows.sortWithinPartitions(PART, *layout.order).write.partitionBy(PART).parquet(path)
+            rows.sortWithinPartitions(PART, *layout.order).write.partitionBy(PART).parquet(path, compression=CODEC)
         else:
-            df.write.parquet(path)
+            df.write.parquet(path, compression=CODEC)
         folders = [c for c in list_children(self.spark, path) if c.startswith(f"{PART}=")]
         if checked and (folders or not layout.part):  # Spark observes nothing where no row can be
             broken = [f"{name} not_null:{c}: {n}" for c, n in (nulls.get if layout.required else {}).items() if n]
