@@ -8,6 +8,7 @@ import pytest
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 from tunelake.operators import clean, reports, timed
+from tunelake.operators.loads import load_saved
 from tunelake.plans.stars import listening_star
 from tunelake.schemas import TABLES
 from tunelake.sources.tables import read_table
@@ -58,9 +59,12 @@ def test_kept_rows_are_not_shuffled_again(spark):
     silver = clean.clean_plays(read_table(spark, root, "play_log"))
     plays = timed.timed_plays(silver, timed.mixed_lengths(silver, silver.limit(0)))
     months = timed.artist_months(plays).persist()
+    library = load_saved(read_table(spark, root, "library_pages")).state.persist()
     try:
-        assert months.count()
-        text = months.groupBy("user_id", "artist_id").count()._jdf.queryExecution().executedPlan().toString()
-        assert "Exchange" not in text.split("InMemoryTableScan")[0]
+        assert months.count() and library.count()
+        outside = [df._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+                   for df in (months.groupBy("user_id", "artist_id").count(), clean.clean_saved(library))]
+        assert not any("Exchange" in text for text in outside)
     finally:
         months.unpersist()
+        library.unpersist()

@@ -24,8 +24,8 @@ def publish_reports(store: TableStore, hits: DataFrame, pages: DataFrame, tz: st
     with store.together():
         listening.rebuild_listening(store, tz)
         listening.refresh_reports(store, hits)
-        saved.load_library(store, pages)
-        saved.rebuild_saved(store, tz)
+        with saved.loaded_library(store, pages) as library:
+            saved.rebuild_saved(store, library, tz)
     store.publish(REPORTS)
     return functools.reduce(DataFrame.unionByName, [
         store.read(name).agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"),
