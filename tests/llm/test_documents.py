@@ -378,3 +378,10 @@ def test_empty_tables(spark):
     for found in (bpe.round_trip(empty, path), line_rules.judge(empty), near_dups.link(empty), licences.scan(empty),
                   packing.pack(packing.pieces(empty, path)), lm.evaluate(empty)):
         assert found.count() == 0
+
+
+def test_runs_are_found_as_a_plain_search_finds_them():
+    wanted = np.random.default_rng(0).integers(0, 500, 2000).astype(np.uint64)
+    names = lm._distinct(wanted)
+    assert names.tolist() == sorted(set(wanted.tolist())) and lm._distinct(wanted[:0]).tolist() == []
+    assert names[lm._places(names, wanted)].tolist() == wanted.tolist()

@@ -147,6 +147,20 @@ def _joined(planes: pa.ChunkedArray, size: int) -> np.ndarray:
     return out
 
 
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """The distinct numbers, in order. Sorting takes a fraction of the time of a hash table, as most runs occur once."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
+
+
+def _places(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted number stands among ordered ones. Looked up in order, neighbours share the processor's cache."""
+    order = np.argsort(wanted)
+    out = np.empty(len(wanted), dtype=np.int64)
+    out[order] = np.searchsorted(names, wanted[order])
+    return out
+
+
 @dataclass
 class Model:
     """What every task needs to know of the corpus; the runs stay in their 2 ** ``bits`` parts."""
@@ -191,11 +205,11 @@ class Automaton:
         their steps at once: first from the states of one word, then from those of two.
         """
         out = alone.copy()
-        state = self.n_words[np.searchsorted(self.words, h)]
+        state = self.n_words[_places(self.words, h)]
         for width in (2, 3):
             at = np.flatnonzero(w.in_one_text(first, width, len(h)))
             follows = np.zeros(max(0, len(h) - width + 1))
-            follows[at] = self.n_runs[np.searchsorted(self.runs, self.model.names(h, width)[at])]
+            follows[at] = self.n_runs[_places(self.runs, self.model.names(h, width)[at])]
             prior, lower = PRIOR[width], out[at + width - 1]
             whole = state[at] + prior
             step = np.log10(prior / whole) + lower  # the failure arc
@@ -274,7 +288,7 @@ def score(documents: DataFrame, learns: Column | None = None, id_column: str = "
         own, answers = shared.value, answers.sort_by("part")
         h, first = _tokens(block["text"])
         counts = (_joined(answers[c], COUNT_BYTES).astype(float) for c in ("n_words", "n_runs"))
-        automaton = Automaton(own, np.unique(h), next(counts), np.unique(own.runs(h, first, h)[0]), next(counts))
+        automaton = Automaton(own, _distinct(h), next(counts), _distinct(own.runs(h, first, h)[0]), next(counts))
         out = []
         for piece in w.blocks(block["text"].combine_chunks()):
             h, first, at = _sequence(piece)
