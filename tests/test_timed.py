@@ -7,10 +7,11 @@ import pytest
 
 from tests.compare import spark_rows
 from tests.conftest import data_dir
-from tunelake.operators import clean, reports, timed
-from tunelake.operators.loads import load_saved
+from tunelake.operators import clean, reports, star, timed
+from tunelake.operators.loads import load_saved, new_items
 from tunelake.plans.stars import listening_star
 from tunelake.schemas import TABLES
+from tunelake.sources.polls import poll_items
 from tunelake.sources.tables import read_table
 
 
@@ -68,3 +69,23 @@ def test_kept_rows_are_not_shuffled_again(spark):
     finally:
         months.unpersist()
         library.unpersist()
+
+
+def test_mixed_lengths_need_only_the_sets_of_attributes(spark):
+    silver = clean.clean_plays(made_up_log(spark))
+    tracks = star.dim_tracks(silver)
+    found = timed.mixed_lengths(star.candidates(silver, "track_id", star.TRACK_ATTRIBUTES), tracks)
+    assert [r[0] for r in spark_rows(found)] == ["t1", "t2"]
+    assert spark_rows(found) == spark_rows(timed.mixed_lengths(silver, tracks))
+
+
+def test_kept_poll_items_are_not_shuffled_again(spark):
+    root = os.path.join(data_dir(), "sf0.001")
+    items = poll_items(read_table(spark, root, "play_polls")).persist()
+    try:
+        assert items.count()
+        none = read_table(spark, root, "play_log").limit(0)
+        text = new_items(none, items)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in text.split("InMemoryTableScan")[0]
+    finally:
+        items.unpersist()

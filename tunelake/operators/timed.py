@@ -17,7 +17,10 @@ LENGTH = "song_duration_sec"
 
 
 def mixed_lengths(silver_plays: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The tracks whose plays don't all have one length, with that of the dimension."""
+    """The tracks whose plays don't all have one length, with that of the dimension.
+
+    Instead of plays, one row for each set of a track's attributes will do.
+    """
     missing = F.count_if(F.col(LENGTH).isNull())
     mixed = (silver_plays.where(F.col("track_id").isNotNull()).groupBy("track_id")
              .agg(F.min(LENGTH).alias("least"), F.max(LENGTH).alias("most"), missing.alias("missing"), F.count("*").alias("n"))

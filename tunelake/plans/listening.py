@@ -106,13 +106,21 @@ def refresh_artists(store: TableStore, docs: DataFrame) -> None:
 
 
 def rebuild_listening(store: TableStore, tz: str = DEFAULT_TZ) -> None:
-    """Overwrite the silver tables and the listening star from bronze."""
+    """Overwrite the silver tables and the listening star from bronze.
+
+    The tracks' few sets of attributes also tell which tracks have plays of several lengths.
+    """
     store.replace("silver_plays", clean.clean_plays(store.read("play_log"), tz))
     store.replace("silver_genres", clean.clean_genres(store.read("genre_store"), tz))
     store.replace("silver_images", clean.clean_images(store.read("image_store"), tz))
     silver = store.read("silver_plays")
     store.replace("fact_plays", star.fact_plays(silver))
-    store.replace("dim_tracks", star.dim_tracks(silver))
+    found = star.candidates(silver, "track_id", star.TRACK_ATTRIBUTES).persist()
+    try:
+        store.replace("dim_tracks", star.survivors(found, "track_id", star.TRACK_ATTRIBUTES))
+        store.replace("mixed_track_lengths", timed.mixed_lengths(found, store.read("dim_tracks")))
+    finally:
+        found.unpersist()
     store.replace("dim_albums", star.dim_albums(silver))
     store.replace("dim_artists", star.dim_artists(store.read("silver_genres"), store.read("silver_images")))
 
@@ -121,9 +129,14 @@ def refresh_previews(store: TableStore, hits: DataFrame, n: int = 3) -> None:
     """Reload both preview tables from the current top songs and artists.
 
     The tables are emptied first, so after the refresh they hold exactly the new batch.
-    A listener's artist previews that use one track twice are reported beside them.
+    A listener's artist previews that use one track twice are reported beside them. The first
+    artists are stored before songs are looked up for them: Spark then knows how few they are, and
+    need not shuffle every song.
     """
-    songs, top = store.read("top_songs"), store.read("top_artists")
+    songs = store.read("top_songs")
+    store.replace("leading_artists", reports.rank_artists(store.read("top_artists"), n).select(
+        "user_id", "artist_id", "artist_name", reports.MINUTES))
+    top = store.read("leading_artists")
     song_batch = enrich.enrich_top_songs(songs, hits)
     artist_batch = enrich.enrich_top_artists(enrich.top_song_per_artist(top, songs, n), hits)
     empty_songs = song_batch.limit(0)
@@ -148,7 +161,6 @@ def refresh_reports(store: TableStore, hits: DataFrame, n: int = 3) -> None:
     """
     silver = store.read("silver_plays")
     tracks, artists, albums = (store.read(t) for t in ("dim_tracks", "dim_artists", "dim_albums"))
-    store.replace("mixed_track_lengths", timed.mixed_lengths(silver, tracks))
     plays = timed.timed_plays(silver, store.read("mixed_track_lengths"))
     store.replace("top_songs", timed.top_songs(plays, tracks, artists, albums))
     store.replace("listening_by_day", timed.listening_by_day(plays))

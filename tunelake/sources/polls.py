@@ -20,9 +20,9 @@ def poll_items(polls: DataFrame) -> DataFrame:
     """One row per item of each distinct poll, with the flat play columns and the raw
     fields that loading and validation need.
 
-    Redelivered polls are identical rows, so identical item rows are collapsed with a
-    keyed aggregate after the explode (a hash aggregate with map-side combine). An empty
-    or NULL items list gives no rows.
+    Redelivered polls are identical rows, so identical item rows are collapsed after the
+    explode. Items are shuffled by listener and instant for that, so loads and checks by this
+    key can use the rows where they lie. An empty or NULL items list gives no rows.
     """
     exploded = polls.select(
         "poll_id", "user_id", "polled_at",
@@ -49,7 +49,7 @@ def poll_items(polls: DataFrame) -> DataFrame:
         F.col("polled_at"),
         instant_to_utc(F.col("polled_at")).alias("last_updated_datetime_utc"),
     ).withColumn("played_date_utc", F.to_date("played_at_utc"))
-    return flat.distinct()
+    return flat.repartition("user_id", "played_at_utc").distinct()
 
 
 def flatten_plays(polls: DataFrame) -> DataFrame:
